@@ -121,29 +121,33 @@ def classify(
     model: DataFrame,
     idf_scope: Sequence[str] | None = ("corp",),
     flags: DataFrame | None = None,
+    idf: DataFrame | None = None,
+    keys: Sequence[str] = ("article_id", "corp", "time"),
     num_buckets: int = text.NUM_BUCKETS,
 ) -> DataFrame:
     """Per article: prediction and, when lexicon flags are given, its E/S/G occurrence counts e, s, g.
 
-    tokenized has article_id, corp, time and tokens. idf_scope names the columns the batch idf is
-    fitted over (per company by default); None uses the training idf, so a prediction depends on the
-    article alone. One shuffle groups token rows by article after a map-side partial sum."""
+    tokenized has the key columns and tokens. idf_scope names the columns the batch idf is fitted
+    over (per company by default); None uses the training idf, so a prediction depends on the article
+    alone. A precomputed idf (scope columns, bucket, idf) may be passed instead of fitting one. One
+    shuffle groups token rows by article, after a map-side partial sum."""
     pi0, pi1 = class_priors(model)
     if idf_scope is None:
         scope: list[str] = []
         weights = token_weights(model, None, scope)
     else:
         scope = list(idf_scope)
-        idf = features.idf_fit(tokenized, scope=scope, num_buckets=num_buckets).where(F.col("df") > 0)
+        if idf is None:
+            idf = features.idf_fit(tokenized, scope=scope, num_buckets=num_buckets).where(F.col("df") > 0)
         weights = token_weights(model, idf, scope)
-    occ = tokenized.select("article_id", "corp", "time", F.explode_outer("tokens").alias("token"))
+    occ = tokenized.select(*keys, F.explode_outer("tokens").alias("token"))
     occ = occ.withColumn("bucket", text.bucket("token", num_buckets))
     occ = occ.join(weights, [*scope, "bucket"], "left")
     sums = [F.sum("w0").alias("w0"), F.sum("w1").alias("w1")]
     if flags is not None:
         occ = occ.join(flags, occ["token"] == flags["term"], "left")
         sums += [F.sum(F.coalesce(c, F.lit(0))).cast("bigint").alias(c) for c in ("e", "s", "g")]
-    per_article = occ.groupBy("article_id", "corp", "time").agg(*sums)
+    per_article = occ.groupBy(*keys).agg(*sums)
     s0 = F.lit(pi0) + F.coalesce("w0", F.lit(0.0))
     s1 = F.lit(pi1) + F.coalesce("w1", F.lit(0.0))
     out = per_article.withColumn("prediction", F.when(s1 > s0, 1).otherwise(0).cast("int"))
