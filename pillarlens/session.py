@@ -63,3 +63,30 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+_shipped: dict[int, str] = {}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per SparkContext.
+
+    Operators that run Python in tasks (page parsing, noun extraction, streaming state) call this;
+    it zips the installed package and adds it with ``addPyFile``, as ``--py-files`` would."""
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc) if sc._jsc is not None else id(sc)
+    if key in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="pillarlens-pyfiles-")
+    archive = os.path.join(out_dir, "pillarlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join("pillarlens", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _shipped[key] = archive
