@@ -125,3 +125,53 @@ GROUP BY g.corp, g.time
 
 def with_ctes(*fragments: str) -> str:
     return "WITH " + ",\n".join(f.strip().rstrip(",") for f in fragments)
+
+
+def scoring_ctes(source: str, scope: str) -> str:
+    """Scoring articles and their tokens from a news relation, deduplicated per (scope, summary)."""
+    return f"""
+nn_kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {scope}, summary ORDER BY article_id) AS rn
+    FROM ({source}) WHERE summary IS NOT NULL) WHERE rn = 1),
+arts AS (
+  SELECT article_id, corp, time, news, title, summary, ingested_at FROM nn_kept
+  WHERE time IS NOT NULL AND news IS NOT NULL AND title IS NOT NULL AND summary <> ''),
+arts_tok AS (
+  SELECT article_id, corp, time, t, {BUCKET.format(t='t')} AS bucket
+  FROM (SELECT article_id, corp, time, unnest(regexp_extract_all(summary, '{TOKEN_RE}')) AS t FROM arts))
+"""
+
+
+def batch_predictions(scope: str) -> str:
+    """Predictions with an idf fitted per batch, the batch being the scope columns (e.g. corp, time)."""
+    cols = [c.strip() for c in scope.split(",")]
+    on = " AND ".join(f"w.{c} = t.{c}" for c in cols)
+    sel = ", ".join(f"d.{c}" for c in cols)
+    return f"""
+b_m AS (SELECT {scope}, count(*) AS m FROM arts GROUP BY {scope}),
+b_df AS (SELECT {scope}, bucket, count(DISTINCT article_id) AS df FROM arts_tok GROUP BY {scope}, bucket),
+b_idf AS (SELECT {sel}, d.bucket, ln((b_m.m + 1.0) / (d.df + 1.0)) AS idf FROM b_df d JOIN b_m USING ({scope})),
+b_w AS (
+  SELECT i.*, i.idf * t0.theta AS w0, i.idf * t1.theta AS w1
+  FROM b_idf i JOIN model t0 ON t0.bucket = i.bucket AND t0.label = 0
+  JOIN model t1 ON t1.bucket = i.bucket AND t1.label = 1),
+b_sc AS (
+  SELECT a.article_id, a.corp, a.time, coalesce(sum(w.w0), 0) AS s0, coalesce(sum(w.w1), 0) AS s1
+  FROM arts a LEFT JOIN arts_tok t ON t.article_id = a.article_id
+  LEFT JOIN b_w w ON {on} AND w.bucket = t.bucket
+  GROUP BY a.article_id, a.corp, a.time),
+pred AS (
+  SELECT article_id, corp, time,
+         CASE WHEN (SELECT max(pi) FROM model WHERE label = 1) + s1 > (SELECT max(pi) FROM model WHERE label = 0) + s0
+              THEN 1 ELSE 0 END AS prediction
+  FROM b_sc)
+"""
+
+
+def calendar_grid(first: str, last: str) -> str:
+    return f"""
+grid AS (
+  SELECT c.corp, strftime(g.d, '%Y%m') AS time
+  FROM companies c CROSS JOIN generate_series(DATE '{first[:4]}-{first[4:]}-01', DATE '{last[:4]}-{last[4:]}-01', INTERVAL 1 MONTH) g(d))
+"""
