@@ -74,55 +74,71 @@ def _contributions(model: DataFrame, lexicon: DataFrame, max_terms: int = 100_00
     """Per-article prediction (training idf) and E/S/G occurrence counts as row expressions.
 
     With the training idf an article's score needs only its own tokens, so the 100 weights per class
-    and the keyword lists become literals: no join and no aggregate per article in the stream."""
+    and the keyword lists become literals: no join and no aggregate per article in the stream. Each
+    token is hashed once; only the sign of score1 - score0 matters, so one weight difference per
+    bucket suffices. Tokens are first matched against all keywords at once (a hash-set lookup), and
+    the few matches are then split by pillar."""
     pi0, pi1 = bayes.class_priors(model)
     w = bayes.token_weights(model, None, []).orderBy("bucket").collect()
-    w0 = F.array(*[F.lit(float(r["w0"])) for r in w])
-    w1 = F.array(*[F.lit(float(r["w1"])) for r in w])
+    diff = F.lit([float(r["w1"]) - float(r["w0"]) for r in w])
     terms = tokens.lexicon_terms(lexicon)
     if terms.limit(max_terms + 1).count() > max_terms:
         raise ValueError("lexicon too large to inline into the streaming plan")
     by_pillar = {p: [r["term"] for r in terms.where(F.col("pillar") == p).collect()] for p in tokens.PILLARS}
+    every = sorted({t for members in by_pillar.values() for t in members})
     toks = text.tokens("summary")
-
-    def score(weights):
-        return F.aggregate(toks, F.lit(0.0), lambda acc, t: acc + F.element_at(weights, text.bucket(t) + 1))
+    buckets = F.transform(toks, lambda t: text.bucket(t))
+    margin = F.aggregate(buckets, F.lit(pi1 - pi0), lambda acc, b: acc + F.element_at(diff, b + 1))
+    matched = F.filter(toks, lambda t: t.isin(*every)) if every else F.array().cast("array<string>")
 
     def count(pillar):
         members = by_pillar[pillar]
         if not members:
             return F.lit(0).cast("long")
-        return F.size(F.filter(toks, lambda t: t.isin(*members))).cast("long")
+        return F.size(F.filter(matched, lambda t: t.isin(*members))).cast("long")
 
-    prediction = F.when(F.lit(pi1) + score(w1) > F.lit(pi0) + score(w0), 1).otherwise(0)
+    prediction = F.when(margin > 0, 1).otherwise(0)
     return prediction, count("E"), count("S"), count("G")
 
 
-def _deltas(keeper: tuple, sign: int, corp: str) -> dict:
-    _aid, time, valid, pred, e, s, g = keeper
-    row = {"corp": corp, "time": time, **{c: 0 for c in COUNTERS}}
-    if not valid:
-        return row
-    side = "g" if pred == 1 else "b"
-    row["e" + side], row["s" + side], row["g" + side] = sign * e, sign * s, sign * g
-    return row
+def _deltas(keeper: tuple, sign: int) -> list[int]:
+    _aid, _time, valid, pred, e, s, g = keeper
+    out = [0] * 6
+    if valid:
+        side = 0 if pred == 1 else 1
+        out[side], out[2 + side], out[4 + side] = sign * e, sign * s, sign * g
+    return out
+
+
+DELTA_COLUMNS = [c.split()[0] for c in DELTA_SCHEMA.split(", ")]
 
 
 def _keeper_updates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the smallest article_id per (corp, summary); emit count deltas when the keeper changes."""
-    corp = key[0]
-    pdf = pd.concat(list(batches), ignore_index=True)
-    best = pdf.sort_values("article_id").iloc[0]
-    new = (int(best.article_id), best.time, bool(best.valid), int(best.prediction), int(best.e), int(best.s), int(best.g))
+    new = None
+    for pdf in batches:
+        ids = pdf["article_id"].to_numpy()
+        i = int(ids.argmin())
+        cand = (
+            int(ids[i]), pdf["time"].iat[i], bool(pdf["valid"].iat[i]), int(pdf["prediction"].iat[i]),
+            int(pdf["e"].iat[i]), int(pdf["s"].iat[i]), int(pdf["g"].iat[i]),
+        )
+        if new is None or cand[0] < new[0]:
+            new = cand
+    if new is None:
+        return
     rows = []
     if state.exists:
         old = tuple(state.get)
         if new[0] >= old[0]:
             return
-        rows.append(_deltas(old, -1, corp))
-    rows.append(_deltas(new, 1, corp))
+        rows.append((old[1], _deltas(old, -1)))
+    rows.append((new[1], _deltas(new, 1)))
     state.update(new)
-    yield pd.DataFrame(rows, columns=[c.split()[0] for c in DELTA_SCHEMA.split(", ")])
+    cols = {"corp": [key[0]] * len(rows), "time": [t for t, _ in rows]}
+    for j, name in enumerate(COUNTERS):
+        cols[name] = [d[j] for _, d in rows]
+    yield pd.DataFrame(cols, columns=DELTA_COLUMNS)
 
 
 def run_monthly_scores(
