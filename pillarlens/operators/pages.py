@@ -159,6 +159,9 @@ def crawled_articles(items: DataFrame, scope: tuple[str, ...] = ("corp",)) -> Da
     Crawl order is the page's fetched_at, then item_pos, then page_id."""
     from pillarlens.operators.articles import keep_first
 
+    # One shuffle by crawl window: the end-page aggregate and the join back both reuse it, so every
+    # page is parsed once.
+    items = items.repartition("crawl_id", "corp", "ds")
     stops = page_stop(items)
     kept = kept_items(items, stops).select(
         "page_id", "item_pos", "corp", "time", "ds", "start", "news", "title", "summary", "fetched_at"

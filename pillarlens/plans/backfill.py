@@ -77,3 +77,32 @@ BACKFILL_SCORES_MODEL_IDF_SQL = (
     )
     + sql_fragments.COUNTERS_SELECT
 )
+
+
+def pillar_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, year and pillar: keyword occurrences in positive and negative news and the positive share.
+
+    Built on the backfill counters; the share is null for a year without occurrences of the pillar."""
+    from pyspark.sql import functions as F
+
+    frame = backfill_frame(spark, data_dir)
+    yearly = frame.groupBy("corp", "year").agg(*[F.sum(c).alias(c) for c in ["eg", "eb", "sg", "sb", "gg", "gb"]])
+    pillars = F.array(*[
+        F.struct(F.lit(p.upper()).alias("pillar"), F.col(p + "g").alias("n_pos"), F.col(p + "b").alias("n_neg"))
+        for p in ("e", "s", "g")
+    ])
+    long = yearly.select("corp", "year", F.inline(pillars))
+    total = F.col("n_pos") + F.col("n_neg")
+    return long.select(
+        "corp", "year", "pillar", F.col("n_pos").cast("bigint").alias("n_pos"), F.col("n_neg").cast("bigint").alias("n_neg"),
+        F.when(total > 0, F.col("n_pos") / total).alias("pos_share"),
+    )
+
+
+PILLAR_SENTIMENT_SHARE_SQL = f"""
+WITH s AS ({BACKFILL_SCORES_SQL}),
+y AS (SELECT corp, year, sum(eg) AS eg, sum(eb) AS eb, sum(sg) AS sg, sum(sb) AS sb, sum(gg) AS gg, sum(gb) AS gb FROM s GROUP BY corp, year)
+SELECT corp, year, 'E' AS pillar, eg::BIGINT AS n_pos, eb::BIGINT AS n_neg, CASE WHEN eg + eb > 0 THEN eg / (eg + eb) END AS pos_share FROM y
+UNION ALL SELECT corp, year, 'S', sg::BIGINT, sb::BIGINT, CASE WHEN sg + sb > 0 THEN sg / (sg + sb) END FROM y
+UNION ALL SELECT corp, year, 'G', gg::BIGINT, gb::BIGINT, CASE WHEN gg + gb > 0 THEN gg / (gg + gb) END FROM y
+"""

@@ -189,3 +189,14 @@ SELECT g.corp, g.time, count(a.article_id)::BIGINT AS n_articles
 FROM grid g LEFT JOIN arts a ON a.corp = g.corp AND a.time = g.time
 GROUP BY g.corp, g.time
 """
+
+
+def publisher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring articles per publisher, company and month, to watch how concentrated coverage is."""
+    arts = articles.scoring_articles(_news(spark, data_dir))
+    return arts.groupBy("corp", "time", "news").agg(F.count("*").alias("n_articles"))
+
+
+PUBLISHER_COUNTS_SQL = q.with_ctes(q.SCORING_ARTICLES) + """
+SELECT corp, time, news, count(*)::BIGINT AS n_articles FROM arts GROUP BY corp, time, news
+"""
