@@ -92,3 +92,15 @@ def test_corp_files_scan_by_slug(spark, scratch):
     companies = spark.createDataFrame([("에이", "acme"), ("비", "beta")], "corp string, slug string")
     got = sorted(tuple(r) for r in csv_io.scan_corp_files(spark, f"{scratch}/files", companies).collect())
     assert got == [("비", "201503", "n", "t", "w"), ("에이", "201501", "n", "t", " x\ty"), ("에이", "201502", "n", "t", "z")]
+
+
+def test_analyzer_hook(spark):
+    class SplitAnalyzer:
+        """A stand-in analyser for the test: every white-space word longer than one character is a noun."""
+
+        def nouns(self, text):
+            return [w for w in text.split() if len(w) > 1]
+
+    arts = spark.createDataFrame([(1, "c", "ab c de"), (1, "c", "ab c de"), (2, "c", None)], "article_id long, corp string, summary string")
+    got = {r["article_id"]: r["nouns"] for r in nouns.analyzer_nouns(arts, SplitAnalyzer).collect()}
+    assert got == {1: ["ab", "de"]}
