@@ -86,7 +86,7 @@ def duplicate_summaries(raw: DataFrame) -> DataFrame:
     )
 
 
-def validation_reason(companies: DataFrame | None = None) -> Column:
+def validation_reason() -> Column:
     """The first failing check of an article; null when it passes. Needs a ``_known_corp`` column."""
     any_null = F.lit(False)
     for c in ARTICLE_FIELDS:

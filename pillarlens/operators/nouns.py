@@ -49,8 +49,6 @@ def analyzer_nouns(articles: DataFrame, analyzer_factory, carry: tuple[str, ...]
     analyzer_factory is a picklable callable returning an object with ``nouns(text) -> list[str]`` (for
     example a Korean analyser). One analyser is built per partition and applied to each distinct
     article's summary in Arrow batches."""
-    import pandas as pd
-
     from pillarlens.session import ship_package
 
     ship_package(articles.sparkSession)

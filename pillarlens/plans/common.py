@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pillarlens import session
 from pillarlens.functions import text
@@ -38,11 +37,8 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     """Write df as Parquet and return the written table, so callers read the result instead of recomputing it."""
     w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        # Replace the whole table, whatever the session's partition overwrite default.
+        w = w.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     w.parquet(path)
     out = df.sparkSession.read.schema(df.schema).parquet(path)
     return out.select(*df.columns)
-
-
-def ordered(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])

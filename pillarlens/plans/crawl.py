@@ -60,7 +60,7 @@ def page_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_history_crawl(spark: SparkSession, pages_df: DataFrame, out_path: str) -> DataFrame:
     """Articles of all stored pages, deduplicated per company over its history, replacing the table at out_path."""
     arts = pages.crawled_articles(pages.extract_items(pages_df), scope=("corp",)).select(*ARTICLE_COLUMNS)
-    arts.write.mode("overwrite").partitionBy("corp").parquet(out_path)
+    arts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("corp").parquet(out_path)
     return pages_df.sparkSession.read.schema(ARTICLE_TABLE).parquet(out_path).select(*ARTICLE_COLUMNS)
 
 

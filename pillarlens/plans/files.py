@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pillarlens import schemas, session
 from pillarlens.operators import reports
@@ -54,11 +53,6 @@ def append_twice_and_read(spark: SparkSession, rows: DataFrame, path: str) -> Da
     return csv_io.read_csv(spark, path, SCORE_FILE, header=True)
 
 
-def month_scores(latest: DataFrame, month: str) -> DataFrame:
-    """The current score rows of one yyyyMM month."""
-    return latest.where(F.concat("year", "month") == month)
-
-
 def latest_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_scores(read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "companies"))
 

@@ -71,13 +71,16 @@ def monthly_increment(spark: SparkSession, data_dir: str, as_of: _dt.date | str
     return run_monthly_increment(spark, data_dir, as_of, session.work_path(spark, "monthly_scores"))
 
 
-def replay_frame(spark: SparkSession, data_dir: str, months: list[str], model: DataFrame, delay_days: int) -> DataFrame:
+def replay_frame(
+    spark: SparkSession, data_dir: str, months: list[str], model: DataFrame, delay_days: int, flags: DataFrame | None = None
+) -> DataFrame:
     """The monthly runs of several months in one plan: each month sees rows delivered by its own run date."""
     news = read_table(spark, data_dir, "news_nouns").where(F.col("time").isin(*months))
     run_date = F.date_add(F.add_months(calendar.month_start("time"), 1), delay_days).cast("timestamp")
     news = news.where(F.col("ingested_at") < run_date)
     grid = scores.company_months(common.companies(spark, data_dir), months[0], months[-1]).where(F.col("time").isin(*months))
-    return batch_scores(news, model, common.lexicon_flags(spark, data_dir), grid)
+    flags = flags if flags is not None else common.lexicon_flags(spark, data_dir)
+    return batch_scores(news, model, flags, grid)
 
 
 def finished_months(spark: SparkSession, ledger_path: str) -> set[str]:
@@ -106,9 +109,10 @@ def run_monthly_replay(
     done = finished_months(spark, ledger)
     todo = [m for m in calendar.calendar_months(first, last) if m not in done]
     model = model if model is not None else common.trained_model(spark, data_dir)
+    flags = common.lexicon_flags(spark, data_dir)
     for i in range(0, len(todo), months_per_run):
         group = todo[i : i + months_per_run]
-        write_months(replay_frame(spark, data_dir, group, model, delay_days), table_path)
+        write_months(replay_frame(spark, data_dir, group, model, delay_days, flags), table_path)
         spark.createDataFrame([(m,) for m in group], "time string").write.mode("append").parquet(ledger)
     return read_scores(spark, table_path)
 

@@ -56,15 +56,6 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{base}/pillarlens/{leaf}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, None for other file systems."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 _shipped: dict[int, str] = {}
 
 

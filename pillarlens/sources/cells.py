@@ -23,7 +23,9 @@ def create_table(spark: SparkSession, path: str, families: Sequence[str]) -> Non
     spark.createDataFrame([(f,) for f in families], "family string").coalesce(1).write.mode("overwrite").parquet(
         f"{path}/families"
     )
-    spark.createDataFrame([], WRITES_SCHEMA).write.mode("overwrite").partitionBy("batch").parquet(f"{path}/writes")
+    spark.createDataFrame([], WRITES_SCHEMA).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "batch"
+    ).parquet(f"{path}/writes")
 
 
 def families(spark: SparkSession, path: str) -> list[str]:
@@ -52,4 +54,4 @@ def compact(spark: SparkSession, path: str, into_batch: int) -> None:
     """Fold every batch into one new batch (a checkpoint cuts the lineage to the files being replaced)."""
     writes = spark.read.schema(WRITES_SCHEMA).parquet(f"{path}/writes").drop("batch")
     resolved = cell_ops.resolve(writes).withColumn("batch", F.lit(into_batch).cast("bigint")).checkpoint()
-    resolved.write.mode("overwrite").partitionBy("batch").parquet(f"{path}/writes")
+    resolved.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch").parquet(f"{path}/writes")

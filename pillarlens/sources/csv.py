@@ -47,7 +47,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     """Write df as UTF-8 CSV with the common options; no index column is ever added."""
     w = df.write.mode(mode).options(**COMMON).option("header", header)
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        w = w.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     w.csv(path)
 
 

@@ -3,7 +3,6 @@
 import codecs
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from pillarlens import schemas
 from pillarlens.operators import cells as cell_ops
@@ -104,3 +103,15 @@ def test_analyzer_hook(spark):
     arts = spark.createDataFrame([(1, "c", "ab c de"), (1, "c", "ab c de"), (2, "c", None)], "article_id long, corp string, summary string")
     got = {r["article_id"]: r["nouns"] for r in nouns.analyzer_nouns(arts, SplitAnalyzer).collect()}
     assert got == {1: ["ab", "de"]}
+
+
+def test_recreating_cell_table_clears_old_batches(spark, scratch):
+    cell_store.create_table(spark, scratch, ["rating"])
+    w = cell_ops.rating_writes(spark.createDataFrame([(1, "1", "10", "4.0")], schemas.RATING_CELLS))
+    cell_store.load(spark, scratch, w, batch=3)
+    cell_store.create_table(spark, scratch, ["rating"])
+    assert cell_store.read(spark, scratch).count() == 0
+    cell_store.load(spark, scratch, w, batch=1)
+    cell_store.load(spark, scratch, w, batch=2)
+    cell_store.compact(spark, scratch, into_batch=5)
+    assert [r["batch"] for r in spark.read.parquet(f"{scratch}/writes").select("batch").distinct().collect()] == [5]

@@ -4,7 +4,6 @@ import hashlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from pillarlens.functions import labels, text
 
