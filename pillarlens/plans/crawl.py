@@ -127,3 +127,33 @@ SELECT corp, strftime(d, '%Y%m') AS time, strftime(d, '%Y.%m.01') AS ds, strftim
 UNION ALL
 SELECT corp, strftime(d, '%Y%m'), strftime(d, '%Y.%m.16'), strftime(last_day(d), '%Y.%m.%d') FROM m
 """
+
+
+def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawler health per crawl run: pages fetched, refused and repeated, pages kept before the end page,
+    and complete items on kept pages.
+
+    Fetch counts come from the page table alone (no page text read); kept pages and items come from the
+    parsed usable pages, aggregated per window first and then per run."""
+    pages_df = _pages(spark, data_dir)
+    fetches = pages_df.groupBy("crawl_id", "corp").agg(
+        F.count("*").alias("n_fetches"),
+        F.sum((F.col("status") != 200).cast("int")).cast("bigint").alias("n_refused"),
+    )
+    items = pages.extract_items(pages_df).repartition("crawl_id", "corp", "ds")
+    stops = pages.page_stop(items)
+    kept = pages.kept_items(items, stops).groupBy("crawl_id", "corp").agg(F.count("*").alias("n_items_kept"))
+    per_run = stops.groupBy("crawl_id", "corp").agg(
+        F.count("*").alias("n_windows"),
+        F.sum(F.col("complete").cast("int")).cast("bigint").alias("n_windows_complete"),
+        F.sum("pages").cast("bigint").alias("n_usable_pages"),
+        F.sum("kept_pages").cast("bigint").alias("n_kept_pages"),
+    )
+    out = fetches.join(per_run, ["crawl_id", "corp"], "left").join(kept, ["crawl_id", "corp"], "left")
+    counts = ["n_windows", "n_windows_complete", "n_usable_pages", "n_kept_pages", "n_items_kept"]
+    out = out.fillna(0, subset=counts)
+    return out.select(
+        "crawl_id", "corp", "n_fetches", "n_refused",
+        (F.col("n_fetches") - F.col("n_refused") - F.col("n_usable_pages")).alias("n_repeated"),
+        *counts,
+    )

@@ -71,3 +71,17 @@ def test_month_crawl_replaces_only_its_month(spark, scratch):
     again = sorted(r["page_id"] for r in crawl.run_month_crawl(spark, df, "202101", out).collect())
     assert first == again == [2, 2]
     assert spark.read.parquet(out).where("time = '202102'").count() == 2
+
+
+def test_crawl_run_summary_counts(spark, scratch):
+    import os
+
+    df = _pages(spark)
+    folder = os.path.join(scratch, "tables")
+    df.write.parquet(os.path.join(folder, "search_pages.parquet"))
+    got = {r["crawl_id"]: r for r in crawl.crawl_run_summary(spark, folder).collect()}
+    a = got[7]
+    assert (a["n_fetches"], a["n_refused"], a["n_repeated"], a["n_usable_pages"], a["n_kept_pages"], a["n_items_kept"]) == (5, 1, 1, 3, 1, 2)
+    assert (a["n_windows"], a["n_windows_complete"]) == (1, 1)
+    b = got[9]
+    assert (b["n_windows_complete"], b["n_kept_pages"], b["n_items_kept"]) == (0, 1, 2)
