@@ -68,7 +68,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     key = id(sc._jsc) if sc._jsc is not None else id(sc)
-    if key in _shipped:
+    if key in _shipped or "pillarlens" in sc.getConf().get("spark.submit.pyFiles", ""):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="pillarlens-pyfiles-")

@@ -53,3 +53,34 @@ def test_pillar_counts_and_cells_restart(spark, small_dir, scratch):
     got = oracle.rows_of_spark(cell_stream.run_cell_upsert(spark, glob2, table, ck2))
     want = oracle.rows_of_spark(cells.load_rating_cells(spark, small_dir))
     assert not any(oracle.multiset_diff(got, want))
+
+
+def test_monthly_scores_restart_equals_model_idf_backfill(spark, small_dir, scratch):
+    from pillarlens.plans import backfill, common
+    from pillarlens.streaming import news as ns
+
+    news = read_table(spark, small_dir, "news_nouns")
+    model = common.trained_model(spark, small_dir)
+    lex = read_table(spark, small_dir, "lexicon")
+    land, out, ck = (os.path.join(scratch, p) for p in ("land", "out", "ck"))
+    glob = _land(news, "ingested_at", land, 4, range(2))
+    ns.run_monthly_scores(spark, glob, model, lex, out, ck)
+    _land(news, "ingested_at", land, 4, range(2, 4))
+    ns.run_monthly_scores(spark, glob, model, lex, out, ck)
+    got = oracle.rows_of_spark(ns.read_monthly_scores(spark, out, read_table(spark, small_dir, "companies")))
+    want = oracle.rows_of_spark(backfill.backfill_frame(spark, small_dir, model=model, idf_scope=None))
+    assert not any(oracle.multiset_diff(got, want))
+
+
+def test_page_intake_restart_equals_history_crawl(spark, small_dir, scratch):
+    from pillarlens.plans import crawl
+    from pillarlens.streaming import pages as ps
+
+    pages_df = read_table(spark, small_dir, "search_pages")
+    land, out, ck = (os.path.join(scratch, p) for p in ("land", "out", "ck"))
+    glob = _land(pages_df, "fetched_at", land, 3, range(1))
+    ps.run_extract_articles(spark, glob, out, ck)
+    _land(pages_df, "fetched_at", land, 3, range(1, 3))
+    got = oracle.rows_of_spark(ps.run_extract_articles(spark, glob, out, ck))
+    want = oracle.rows_of_spark(crawl.run_history_crawl(spark, pages_df, os.path.join(scratch, "batch")))
+    assert not any(oracle.multiset_diff(got, want))
