@@ -51,6 +51,18 @@ def run_preprocess(spark: SparkSession, data_dir: str, out_path: str) -> DataFra
     return reduced
 
 
+def run_preprocess_labelled(spark: SparkSession, labelled_raw: DataFrame, noun_dict: DataFrame, out_path: str) -> DataFrame:
+    """Noun-reduce a hand-labelled article file and write it as one CSV with a header, label kept.
+
+    Training reads this file by column name, so unlike the per-company scoring files it has a header."""
+    reduced = nouns.extract_nouns(labelled_raw, nouns.dictionary(noun_dict), carry=("time", "news", "title", "label"))
+    kept = reduced.where(F.size("nouns") > 0).select(
+        "article_id", "time", "news", "title", text.join_nouns("nouns").alias("summary"), "label"
+    )
+    csv_io.write_csv(kept.select("time", "news", "title", "summary", "label"), out_path, header=True)
+    return kept
+
+
 def preprocess_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noun-reduction job: preprocessed articles, also written as headerless CSV per company."""
     return run_preprocess(spark, data_dir, session.work_path(spark, "preprocess_nouns"))

@@ -115,3 +115,18 @@ def test_recreating_cell_table_clears_old_batches(spark, scratch):
     cell_store.load(spark, scratch, w, batch=2)
     cell_store.compact(spark, scratch, into_batch=5)
     assert [r["batch"] for r in spark.read.parquet(f"{scratch}/writes").select("batch").distinct().collect()] == [5]
+
+
+def test_labelled_preprocess_writes_header_and_label(spark, scratch):
+    from pillarlens.plans import preprocess
+
+    d = spark.createDataFrame([("환경", 1), ("주주", 1)], "noun string, freq long")
+    raw = spark.createDataFrame(
+        [(1, "202101", "n", "t", "환경을 주주가", "1"), (2, "202101", "n", "t", "날씨", "0"), (3, "202101", "n", "t", None, "1")],
+        "article_id long, time string, news string, title string, summary string, label string",
+    )
+    out = f"{scratch}/labelled"
+    kept = preprocess.run_preprocess_labelled(spark, raw, d, out).collect()
+    assert [(r["article_id"], r["summary"], r["label"]) for r in kept] == [(1, " 환경 주주", "1")]
+    back = csv_io.read_csv(spark, out, "time string, news string, title string, summary string, label string").collect()
+    assert [(r["summary"], r["label"]) for r in back] == [(" 환경 주주", "1")]
