@@ -23,13 +23,16 @@ def idf_fit(tokenized: DataFrame, scope: Sequence[str] = ("corp",), num_buckets:
     """idf = ln((m + 1) / (df + 1)) per scope and bucket, every bucket listed, no minimum frequency.
 
     m counts every article of the scope (those without tokens too); df counts articles with the
-    bucket. Both are partial aggregates: map tasks send at most one row per scope and bucket."""
+    bucket. One partial aggregate gives both: each article contributes its distinct buckets plus a
+    marker bucket -1, whose count is m. Map tasks send at most one row per scope and bucket."""
     scope = list(scope)
-    m = tokenized.groupBy(*scope).agg(F.count("*").alias("m"))
     present = F.array_distinct(F.transform("tokens", lambda t: text.bucket(t, num_buckets)))
-    df_ = tokenized.select(*scope, F.explode(present).alias("bucket")).groupBy(*scope, "bucket").agg(
-        F.count("*").alias("df")
+    marked = F.concat(F.array(F.lit(-1)), present)
+    counts = tokenized.select(*scope, F.explode(marked).alias("bucket")).groupBy(*scope, "bucket").agg(
+        F.count("*").alias("n")
     )
+    m = counts.where(F.col("bucket") == -1).select(*scope, F.col("n").alias("m"))
+    df_ = counts.where(F.col("bucket") >= 0).select(*scope, "bucket", F.col("n").alias("df"))
     grid = m.select(*scope, "m", F.explode(F.sequence(F.lit(0), F.lit(num_buckets - 1))).alias("bucket"))
     out = grid.join(df_, [*scope, "bucket"], "left").withColumn("df", F.coalesce("df", F.lit(0)).cast("bigint"))
     return out.select(
