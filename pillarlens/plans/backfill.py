@@ -62,7 +62,7 @@ def backfill_scores_model_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_backfill(spark, data_dir, session.work_path(spark, "backfill_scores_model_idf"), idf_scope=None)
 
 
-# Reference statements (DuckDB) for the two backfills.
+# DuckDB statements of what the two backfills return.
 BACKFILL_SCORES_SQL = (
     sql_fragments.with_ctes(
         sql_fragments.SCORING_ARTICLES, sql_fragments.TRAINED_MODEL, sql_fragments.BATCH_PREDICTIONS,

@@ -146,7 +146,7 @@ def _monthly_sql(source: str, first: str, last: str) -> str:
     ) + q.COUNTERS_SELECT
 
 
-# Reference statements (DuckDB): the monthly run for as_of 2020-01-08 (month 201912), and the replay
+# DuckDB statements of what the jobs return: the monthly run for as_of 2020-01-08 (month 201912), and the replay
 # where each month sees the rows delivered before the 8th of the following month.
 MONTHLY_INCREMENT_SQL = _monthly_sql(
     "SELECT * FROM news_nouns WHERE time = '201912' AND ingested_at < TIMESTAMPTZ '2020-01-08 00:00:00+00'",
