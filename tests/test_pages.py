@@ -5,6 +5,7 @@ import datetime as dt
 from pillarlens.operators import pages
 from pillarlens.plans import crawl
 
+# Made-up result pages for the tests.
 PAGE_1 = """<ul class="list_news">
   <li><a class="info press">P1</a><a class="news_tit">T1</a><a class="api_txt_lines">x <mark>y</mark> &amp; z</a></li>
   <li><a class="info">P2</a><a class="news_tit">T2</a></li>

@@ -20,6 +20,7 @@ def _lexicon(spark):
 
 
 def _fixture_a(spark):
+    # Made-up articles and sentiments for the test.
     rows = [
         (1, "a", "202101", "n", "t", "환경 환경 기준", 1),
         (2, "a", "202101", "n", "t", "인권 주주 환경오염", 0),
