@@ -66,3 +66,9 @@ def calendar_months(first: str = FIRST_MONTH, last: str = LAST_MONTH) -> list[st
         out.append(f"{y:04d}{m:02d}")
         y, m = y + (m == 12), m % 12 + 1
     return out
+
+
+def utc_midnight(day: str | Column) -> Column:
+    """00:00 UTC at the start of a date, whatever the session time zone."""
+    d = _col(day)
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))

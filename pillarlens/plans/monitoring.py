@@ -48,8 +48,8 @@ def late_arrivals(spark: SparkSession, data_dir: str, grace_days: int = 7) -> Da
     arts = tokens.distinct_articles(_news(spark, data_dir).select("article_id", "corp", "time", "ingested_at"))
     arts = arts.where(calendar.is_valid_month("time"))
     next_start = F.add_months(calendar.month_start("time"), 1)
-    close = F.date_add(next_start, grace_days).cast("timestamp")
-    lag_days = F.floor((F.unix_micros("ingested_at") - F.unix_micros(next_start.cast("timestamp"))) / F.lit(86_400_000_000))
+    close = calendar.utc_midnight(F.date_add(next_start, grace_days))
+    lag_days = F.floor((F.unix_micros("ingested_at") - F.unix_micros(calendar.utc_midnight(next_start))) / F.lit(86_400_000_000))
     return arts.groupBy("corp", "time").agg(
         F.count("*").alias("n_articles"),
         F.sum((F.col("ingested_at") >= close).cast("int")).cast("bigint").alias("n_late"),
@@ -127,8 +127,8 @@ WITH a AS (
   WHERE regexp_full_match(time, '[0-9]{6}') AND substr(time, 5, 2)::INT BETWEEN 1 AND 12),
 b AS (SELECT *, (strptime(time || '01', '%Y%m%d') + INTERVAL 1 MONTH) AS nxt FROM a)
 SELECT corp, time, count(*)::BIGINT AS n_articles,
-  count(*) FILTER (WHERE ingested_at >= (nxt + INTERVAL 7 DAY)::TIMESTAMPTZ)::BIGINT AS n_late,
-  max(floor((epoch_us(ingested_at) - epoch_us(nxt::TIMESTAMPTZ)) / 86400000000.0))::BIGINT AS max_lag_days
+  count(*) FILTER (WHERE ingested_at >= timezone('UTC', nxt + INTERVAL 7 DAY))::BIGINT AS n_late,
+  max(floor((epoch_us(ingested_at) - epoch_us(timezone('UTC', nxt))) / 86400000000.0))::BIGINT AS max_lag_days
 FROM b GROUP BY corp, time
 """
 

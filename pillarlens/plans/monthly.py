@@ -40,10 +40,8 @@ def monthly_frame(spark: SparkSession, data_dir: str, as_of: _dt.date | str, mod
     """Score rows of month M = previous_month(as_of) for every company, from rows delivered before as_of."""
     as_of = _as_date(as_of)
     month = calendar.previous_month(as_of)
-    cutoff = _dt.datetime(as_of.year, as_of.month, as_of.day)
-    news = read_table(spark, data_dir, "news_nouns").where(
-        (F.col("time") == month) & (F.col("ingested_at") < F.lit(cutoff).cast("timestamp"))
-    )
+    cutoff = calendar.utc_midnight(F.lit(as_of))
+    news = read_table(spark, data_dir, "news_nouns").where((F.col("time") == month) & (F.col("ingested_at") < cutoff))
     model = model if model is not None else common.trained_model(spark, data_dir)
     grid = scores.company_months(common.companies(spark, data_dir), month, month)
     return batch_scores(news, model, common.lexicon_flags(spark, data_dir), grid)
@@ -76,7 +74,7 @@ def replay_frame(
 ) -> DataFrame:
     """The monthly runs of several months in one plan: each month sees rows delivered by its own run date."""
     news = read_table(spark, data_dir, "news_nouns").where(F.col("time").isin(*months))
-    run_date = F.date_add(F.add_months(calendar.month_start("time"), 1), delay_days).cast("timestamp")
+    run_date = calendar.utc_midnight(F.date_add(F.add_months(calendar.month_start("time"), 1), delay_days))
     news = news.where(F.col("ingested_at") < run_date)
     grid = scores.company_months(common.companies(spark, data_dir), months[0], months[-1]).where(F.col("time").isin(*months))
     flags = flags if flags is not None else common.lexicon_flags(spark, data_dir)
@@ -155,7 +153,7 @@ MONTHLY_INCREMENT_SQL = _monthly_sql(
 MONTHLY_REPLAY_SQL = _monthly_sql(
     "SELECT * FROM news_nouns WHERE regexp_full_match(time, '[0-9]{6}') AND substr(time, 5, 2)::INT BETWEEN 1 AND 12 "
     "AND time BETWEEN '201501' AND '202110' "
-    "AND ingested_at < (strptime(time || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 7 DAY)::TIMESTAMPTZ",
+    "AND ingested_at < timezone('UTC', strptime(time || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 7 DAY)",
     "201501", "202110",
 )
 

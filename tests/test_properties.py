@@ -76,3 +76,16 @@ def test_approximate_sketches_within_bounds(spark, small_dir):
     assert top and all(v >= 0.009 for v in top.values())
     q = monitoring.approx_summary_length_quantiles(spark, small_dir).collect()
     assert all(r["q50"] <= r["q90"] <= r["q99"] for r in q)
+
+
+def test_cutoffs_do_not_depend_on_session_time_zone(spark, small_dir):
+    want = sorted(tuple(r) for r in monitoring.late_arrivals(spark, small_dir).collect())
+    model = common.trained_model(spark, small_dir)
+    want_month = sorted(tuple(r) for r in monthly.monthly_frame(spark, small_dir, "2020-01-08", model).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        got = sorted(tuple(r) for r in monitoring.late_arrivals(spark, small_dir).collect())
+        got_month = sorted(tuple(r) for r in monthly.monthly_frame(spark, small_dir, "2020-01-08", model).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want and got_month == want_month
