@@ -115,30 +115,22 @@ DELTA_COLUMNS = [c.split()[0] for c in DELTA_SCHEMA.split(", ")]
 
 def _keeper_updates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the smallest article_id per (corp, summary); emit count deltas when the keeper changes."""
-    new = None
-    for pdf in batches:
-        ids = pdf["article_id"].to_numpy()
-        i = int(ids.argmin())
-        cand = (
-            int(ids[i]), pdf["time"].iat[i], bool(pdf["valid"].iat[i]), int(pdf["prediction"].iat[i]),
-            int(pdf["e"].iat[i]), int(pdf["s"].iat[i]), int(pdf["g"].iat[i]),
-        )
-        if new is None or cand[0] < new[0]:
-            new = cand
-    if new is None:
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if pdf.empty:
         return
+    i = int(pdf["article_id"].to_numpy().argmin()) if len(pdf) > 1 else 0
+    r = pdf.iloc[i]
+    new = (int(r["article_id"]), r["time"], bool(r["valid"]), int(r["prediction"]), int(r["e"]), int(r["s"]), int(r["g"]))
     rows = []
     if state.exists:
         old = tuple(state.get)
         if new[0] >= old[0]:
             return
-        rows.append((old[1], _deltas(old, -1)))
-    rows.append((new[1], _deltas(new, 1)))
+        rows.append((key[0], old[1], *_deltas(old, -1)))
+    rows.append((key[0], new[1], *_deltas(new, 1)))
     state.update(new)
-    cols = {"corp": [key[0]] * len(rows), "time": [t for t, _ in rows]}
-    for j, name in enumerate(COUNTERS):
-        cols[name] = [d[j] for _, d in rows]
-    yield pd.DataFrame(cols, columns=DELTA_COLUMNS)
+    yield pd.DataFrame.from_records(rows, columns=DELTA_COLUMNS)
 
 
 def run_monthly_scores(
