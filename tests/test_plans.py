@@ -26,3 +26,13 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     )
     filtered = _plan(features.filter_period(spark, small_dir, "201907"))
     assert "PushedFilters: [IsNotNull(time), EqualTo(time,201907)]" in filtered
+
+
+def test_backfill_plan_does_not_grow_with_months(spark, small_dir):
+    model = common.trained_model(spark, small_dir)
+
+    def shape(first, last):
+        plan = backfill.backfill_frame(spark, small_dir, model=model, first=first, last=last)._jdf.queryExecution().sparkPlan().toString()
+        return {n: plan.count(n) for n in ("Exchange", "Scan parquet", "HashAggregate", "SortAggregate")}
+
+    assert shape("201501", "201501") == shape("201501", "202110")
