@@ -71,12 +71,13 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SpanHasher:
-    """Hashes of any spans of one byte buffer."""
+    """Hashes of any spans of one byte buffer, or of 64-bit values that stand for characters."""
 
     def __init__(self, data: np.ndarray, lower: bool = False):
         power, self._inverse = _power_tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((_LOWER_BYTE if lower else _BYTE)[data] * power[: len(data)], out=self._sums[1:])
+        values = data if data.dtype == np.uint64 else (_LOWER_BYTE if lower else _BYTE)[data]
+        np.cumsum(values * power[: len(data)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
