@@ -152,11 +152,3 @@ def classify(
     s1 = F.lit(pi1) + F.coalesce("w1", F.lit(0.0))
     out = per_article.withColumn("prediction", F.when(s1 > s0, 1).otherwise(0).cast("int"))
     return out.drop("w0", "w1")
-
-
-def accuracy(scored: DataFrame) -> DataFrame:
-    """n_rows, n_correct and accuracy = n_correct / n_rows over rows with label and prediction."""
-    return scored.agg(
-        F.count("*").alias("n_rows"),
-        F.sum((F.col("label") == F.col("prediction")).cast("int")).cast("bigint").alias("n_correct"),
-    ).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))

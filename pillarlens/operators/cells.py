@@ -14,8 +14,8 @@ CELL_KEY = ["row_key", "family", "qualifier"]
 def rating_writes(rating_cells: DataFrame, family: str = "rating") -> DataFrame:
     """Cell writes of the rating load file: row key user_id, qualifier item_id, value the rating as stored.
 
-    Rows with a null rating write nothing; exact duplicate rows are one write."""
-    rows = rating_cells.where(F.col("rating").isNotNull()).distinct()
+    Rows with a null rating write nothing."""
+    rows = rating_cells.where(F.col("rating").isNotNull())
     return rows.select(
         F.col("user_id").alias("row_key"), F.lit(family).alias("family"), F.col("item_id").alias("qualifier"),
         F.col("rating").alias("value"), F.col("seq"),

@@ -41,27 +41,3 @@ def extract_nouns(articles: DataFrame, nouns: DataFrame, carry: tuple[str, ...]
         F.array_sort(F.collect_list(F.when(F.col("noun").isNotNull(), F.struct("wpos", "noun")))).alias("ps")
     )
     return per_article.select(*keys, F.transform("ps", lambda p: p["noun"]).alias("nouns"))
-
-
-def analyzer_nouns(articles: DataFrame, analyzer_factory, carry: tuple[str, ...] = ("corp",)) -> DataFrame:
-    """Nouns from a morphological analyser instead of the dictionary stand-in.
-
-    analyzer_factory is a picklable callable returning an object with ``nouns(text) -> list[str]`` (for
-    example a Korean analyser). One analyser is built per partition and applied to each distinct
-    article's summary in Arrow batches."""
-    from pillarlens.session import ship_package
-
-    ship_package(articles.sparkSession)
-    keys = ["article_id", *carry]
-    arts = articles.where(F.col("summary").isNotNull()).dropDuplicates(["article_id"]).select(*keys, "summary")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in arts.schema.fields if f.name != "summary")
-    schema += ", nouns array<string>"
-
-    def run(batches):
-        analyzer = analyzer_factory()
-        for pdf in batches:
-            out = pdf[keys].copy()
-            out["nouns"] = [list(analyzer.nouns(t)) for t in pdf["summary"]]
-            yield out
-
-    return arts.mapInPandas(run, schema)

@@ -11,6 +11,8 @@ from pillarlens.functions import calendar
 from pillarlens.schemas import COUNTERS
 
 LATEST_COLUMNS = ["corp", "slug", "year", "month", *COUNTERS, "written_at"]
+# The score table also keeps the log row that a score came from, which decides between equal times.
+STORED_COLUMNS = [*LATEST_COLUMNS, "log_id"]
 
 
 def padded_month(month: str = "month"):
@@ -26,17 +28,17 @@ def latest_scores(log: DataFrame, companies: DataFrame) -> DataFrame:
     keyed = log.withColumn("month", padded_month())
     packed = F.struct("written_at", "log_id", *COUNTERS)
     latest = keyed.groupBy("slug", "year", "month").agg(F.max(packed).alias("k"))
-    flat = latest.select("slug", "year", "month", *[F.col(f"k.{c}").alias(c) for c in [*COUNTERS, "written_at"]])
+    flat = latest.select("slug", "year", "month", *[F.col(f"k.{c}").alias(c) for c in [*COUNTERS, "written_at", "log_id"]])
     names = companies.select("slug", "corp")
-    return flat.join(names, "slug", "left").select(*LATEST_COLUMNS)
+    return flat.join(names, "slug", "left").select(*STORED_COLUMNS)
 
 
 def merge_scores(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert score rows by (slug, year, month): the row with the later written_at wins."""
+    """Upsert score rows by (slug, year, month): the row with the later written_at wins, ties to the larger log_id."""
     rows = updates if current is None else current.unionByName(updates)
-    packed = F.struct("written_at", *[c for c in LATEST_COLUMNS if c not in ("slug", "year", "month", "written_at")])
+    packed = F.struct("written_at", "log_id", *[c for c in ("corp", *COUNTERS)])
     merged = rows.groupBy("slug", "year", "month").agg(F.max(packed).alias("k"))
-    return merged.select("slug", "year", "month", "k.*").select(*LATEST_COLUMNS)
+    return merged.select("slug", "year", "month", "k.*").select(*STORED_COLUMNS)
 
 
 def yearly_trend(latest: DataFrame) -> DataFrame:
@@ -75,12 +77,6 @@ def scores_long(latest: DataFrame) -> DataFrame:
     )
 
 
-def score_series(scores: DataFrame) -> DataFrame:
-    """Each score row with a first-of-month date; month is left-padded to two digits."""
-    date = F.to_date(F.concat(F.col("year").cast("string"), F.lpad(F.col("month").cast("string"), 2, "0"), F.lit("01")), "yyyyMMdd")
-    return scores.select("log_id", date.alias("date"), *COUNTERS)
-
-
 def scores_to_cells(latest: DataFrame, metrics: Sequence[str] = ("EG", "EB")) -> DataFrame:
     """One cell per score row and metric: key slug + METRIC + yyyyMM, family METRIC_frequency, qualifier yyyyMM."""
     metrics = [m.upper() for m in metrics]

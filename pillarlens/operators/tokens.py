@@ -15,10 +15,6 @@ def distinct_articles(news: DataFrame) -> DataFrame:
     return news.distinct()
 
 
-def with_tokens(df: DataFrame, source: str = "summary", name: str = "tokens") -> DataFrame:
-    return df.withColumn(name, text.tokens(source))
-
-
 def tokenize(news: DataFrame) -> DataFrame:
     """Tokens of each distinct article with a non-null summary: article_id, corp, time, tokens."""
     arts = distinct_articles(news.where(F.col("summary").isNotNull()).select("article_id", "corp", "time", "summary"))

@@ -43,11 +43,8 @@ def run_backfill(
     """Train (or load from model_path when it holds a model), score, and replace the score table at out_path."""
     model = None
     if model_path:
-        try:
-            model = bayes.load(spark, model_path)
-            model.limit(1).collect()
-        except Exception:
-            model = common.trained_model(spark, data_dir, model_path)
+        saved = session.path_exists(spark, model_path)
+        model = bayes.load(spark, model_path) if saved else common.trained_model(spark, data_dir, model_path)
     frame = backfill_frame(spark, data_dir, model, idf_scope, first, last)
     return common.write_and_read(frame, out_path, partition_by=["year"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pillarlens import session
 from pillarlens.functions import calendar
-from pillarlens.operators import crawl, pages
+from pillarlens.operators import articles, crawl, pages, scores
 from pillarlens.plans import common
 from pillarlens.sources.tables import read_table
 
@@ -73,7 +73,9 @@ def run_month_crawl(spark: SparkSession, pages_df: DataFrame, month: str, out_pa
     """Articles of one month's pages, deduplicated within company and month; replaces that month only."""
     month_pages = pages_df.where(F.col("time") == month)
     arts = pages.crawled_articles(pages.extract_items(month_pages), scope=("corp", "time")).select(*ARTICLE_COLUMNS)
-    arts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("time", "corp").parquet(out_path)
+    # The month's folder is replaced as a whole, so a company without articles this time keeps none from before.
+    month_path = f"{out_path.rstrip('/')}/time={month}"
+    arts.drop("time").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("corp").parquet(month_path)
     table = pages_df.sparkSession.read.schema(ARTICLE_TABLE).parquet(out_path)
     return table.where(F.col("time") == month).select(*ARTICLE_COLUMNS)
 
@@ -96,6 +98,22 @@ def _done_windows(items: DataFrame) -> DataFrame:
     return stops.where(F.col("complete")).select("corp", "ds").distinct()
 
 
+def company_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and month: windows crawled and completed, pages kept, and articles that reached scoring.
+
+    Shows where gaps in the crawl become gaps in the scores. A window crawled twice counts once; its pages add up."""
+    month = F.regexp_replace(F.substring("ds", 1, 7), r"\.", "")
+    stops = page_stop(spark, data_dir).groupBy("corp", month.alias("time")).agg(
+        F.countDistinct("ds").alias("windows_crawled"),
+        F.countDistinct(F.when(F.col("complete"), F.col("ds"))).alias("windows_done"),
+        F.sum("kept_pages").cast("long").alias("pages_kept"),
+    )
+    news = articles.scoring_articles(read_table(spark, data_dir, "news_nouns"), scope=("corp",))
+    scored = news.groupBy("corp", "time").agg(F.count("*").alias("n_articles"))
+    grid = scores.company_months(common.companies(spark, data_dir))
+    return grid.join(stops, ["corp", "time"], "left").join(scored, ["corp", "time"], "left").fillna(0)
+
+
 def crawl_resume_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows whose paging never reached an end page, with the last fetched offset and the next one to fetch."""
     pages_df = _pages(spark, data_dir)

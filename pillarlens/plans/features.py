@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pillarlens.functions import calendar, text
 from pillarlens.operators import articles, bayes, features, scores, sizing, tokens
 from pillarlens.plans import common, sql_fragments as q
 from pillarlens.sources.tables import read_table
@@ -56,6 +57,22 @@ def top_lexicon_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return ranked.select("corp", "pillar", "rank", "term", "n")
 
 
+def lexicon_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every keyword per pillar and year over all companies, and its share of the pillar's in that year.
+
+    Tokens are matched and counted before anything is shuffled; keywords that never occur give 0."""
+    arts = articles.scoring_articles(_news(spark, data_dir), scope=("corp",))
+    months = scores.company_months(common.companies(spark, data_dir))
+    inside = arts.join(sizing.broadcast_if_small(months), ["corp", "time"], "left_semi")
+    found = inside.select(F.substring("time", 1, 4).alias("year"), F.explode(text.tokens("summary")).alias("term"))
+    keywords = _terms(spark, data_dir).select("pillar", "term")
+    counts = found.join(F.broadcast(keywords.select("term").distinct()), "term", "left_semi").groupBy("term", "year").agg(F.count("*").alias("n"))
+    years = F.explode(F.array(*[F.lit(str(y)) for y in range(int(calendar.FIRST_MONTH[:4]), int(calendar.LAST_MONTH[:4]) + 1)]))
+    every = keywords.withColumn("year", years).join(counts, ["term", "year"], "left").fillna(0, ["n"])
+    total = F.sum("n").over(Window.partitionBy("pillar", "year"))
+    return every.select("pillar", "term", "year", "n", F.when(total > 0, F.col("n") / total).alias("share"))
+
+
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed term counts in 100 buckets per scoring article."""
     return features.hashing_tf(common.scoring_tokens(_news(spark, data_dir)))

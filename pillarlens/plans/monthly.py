@@ -81,12 +81,12 @@ def replay_frame(
     return batch_scores(news, model, flags, grid)
 
 
-def finished_months(spark: SparkSession, ledger_path: str) -> set[str]:
-    """Months the replay has already written (a small list read to the driver)."""
-    try:
-        return {r["time"] for r in spark.read.schema("time string").parquet(ledger_path).collect()}
-    except Exception:
+def finished_months(spark: SparkSession, table_path: str) -> set[str]:
+    """Months that the score table already holds (a small list read to the driver)."""
+    if not session.path_exists(spark, table_path):
         return set()
+    months = read_scores(spark, table_path).select(F.concat("year", "month").alias("time")).distinct()
+    return {r["time"] for r in months.collect()}
 
 
 def run_monthly_replay(
@@ -101,17 +101,15 @@ def run_monthly_replay(
 ) -> DataFrame:
     """Rebuild the score history month by month in ascending order, resumable after a stop.
 
-    Months are processed in groups of months_per_run; each group replaces its months' partitions and
-    is then recorded in a ledger beside the table, so a restart skips the months already written."""
-    ledger = f"{table_path.rstrip('/')}_months"
-    done = finished_months(spark, ledger)
+    Months are processed in groups of months_per_run. Every company has a row in every month, so a month's
+    partition in the table shows that it is finished, and a restart goes on with the months that have none."""
+    done = finished_months(spark, table_path)
     todo = [m for m in calendar.calendar_months(first, last) if m not in done]
     model = model if model is not None else common.trained_model(spark, data_dir)
     flags = common.lexicon_flags(spark, data_dir)
     for i in range(0, len(todo), months_per_run):
         group = todo[i : i + months_per_run]
         write_months(replay_frame(spark, data_dir, group, model, delay_days, flags), table_path)
-        spark.createDataFrame([(m,) for m in group], "time string").write.mode("append").parquet(ledger)
     return read_scores(spark, table_path)
 
 

@@ -16,7 +16,7 @@ from pillarlens.sources.tables import read_table
 
 LATEST_SCHEMA = (
     "corp string, slug string, eg bigint, eb bigint, sg bigint, sb bigint, gg bigint, gb bigint, "
-    "written_at timestamp, year string, month string"
+    "written_at timestamp, log_id bigint, year string, month string"
 )
 
 
@@ -29,15 +29,10 @@ def upsert_score_table(spark: SparkSession, path: str, updates: DataFrame) -> Da
 
     Only the (year, month) partitions the updates touch are read and rewritten; the merged rows are
     checkpointed first, since the job replaces the very files it reads."""
-    existing = None
-    try:
-        existing = spark.read.schema(LATEST_SCHEMA).parquet(path)
-        existing.limit(1).collect()
-    except Exception:
-        existing = None
+    existing = spark.read.schema(LATEST_SCHEMA).parquet(path) if session.path_exists(spark, path) else None
     touched = updates.select("year", "month").distinct()
-    current = None if existing is None else existing.join(touched, ["year", "month"], "left_semi").select(*reports.LATEST_COLUMNS)
-    merged = reports.merge_scores(current, updates.select(*reports.LATEST_COLUMNS)).checkpoint()
+    current = None if existing is None else existing.join(touched, ["year", "month"], "left_semi").select(*reports.STORED_COLUMNS)
+    merged = reports.merge_scores(current, updates.select(*reports.STORED_COLUMNS)).checkpoint()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path)
     return spark.read.schema(LATEST_SCHEMA).parquet(path).select(*reports.LATEST_COLUMNS)
 

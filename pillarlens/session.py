@@ -43,6 +43,8 @@ def checkpoint_base(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="pillarlens-checkpoint-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     sc.setCheckpointDir(local)
@@ -56,6 +58,12 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{base}/pillarlens/{leaf}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether path exists in the file system it names. Any other trouble with it is raised, not taken for absence."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 _shipped: dict[int, str] = {}
 
 

@@ -59,22 +59,17 @@ def write_article_files(df: DataFrame, path: str, header: bool = False, with_lab
     write_csv(df.select(*cols), path, header=header, partition_by=["corp"])
 
 
-def read_article_files(spark: SparkSession, path: str) -> DataFrame:
-    """The headerless per-company files written by ``write_article_files``, with corp from the folder name."""
-    schema = T.StructType([*schemas.ARTICLE_FILE.fields, T.StructField("corp", T.StringType(), True)])
-    return read_csv(spark, path, schema, header=False).select("corp", "time", "news", "title", "summary")
-
-
 def scan_corp_files(spark: SparkSession, folder: str, companies: DataFrame, name_column: str = "slug") -> DataFrame:
-    """One headerless article file per company, named ``<name>.csv``, read in a single scan.
+    """Headerless article files named ``<name>.csv``, or ``<name>-<number>.csv`` for further ones, read in a single scan.
 
     Columns are named by position; the company comes from the file name through the companies table
-    (name_column says whether files carry the slug or the display name)."""
+    (name_column says whether files carry the slug or the display name). A file of no known company fails the job."""
     files = read_csv_positional(spark, f"{folder.rstrip('/')}/*.csv").withColumn(
-        "_name", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
+        "_name", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(?:-\d+)?\.csv$", 1)
     )
     names = sizing.broadcast_if_small(companies.select(F.col(name_column).alias("_name"), "corp"))
-    return files.join(names, "_name").select("corp", "time", "news", "title", "summary")
+    unknown = F.raise_error(F.concat(F.lit("article file of an unknown company: "), F.col("_name")))
+    return files.join(names, "_name", "left").select(F.coalesce("corp", unknown).alias("corp"), "time", "news", "title", "summary")
 
 
 def append_scores(df: DataFrame, path: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pillarlens import schemas
+from pillarlens import schemas, session
 from pillarlens.operators import cells as cell_ops
 from pillarlens.sources import cells as cell_store
 from pillarlens.streaming import runner
@@ -15,9 +15,7 @@ def run_cell_upsert(spark: SparkSession, landing: str, table: str, checkpoint: s
 
     A micro-batch is stored as the cell table's batch of the same id, so a batch replayed after a
     failure replaces its own earlier attempt instead of adding to it."""
-    try:
-        cell_store.families(spark, table)
-    except Exception:
+    if not session.path_exists(spark, table):
         cell_store.create_table(spark, table, ["rating"])
     stream = runner.file_stream(spark, landing, schemas.RATING_CELLS, files_per_batch)
 

@@ -85,11 +85,9 @@ def _append_new_articles(out: str):
         spark = batch.sparkSession
         cand = batch.withColumn("digest", F.sha2("summary", 256))
         first = keep_first(cand, ["corp", "digest"], ["fetched_at", "item_pos", "page_id"]).drop("fetched_at")
-        try:
+        if session.path_exists(spark, out):
             prior = spark.read.schema(OUTPUT).parquet(out).where(F.col("batch") < batch_id).select("corp", "digest")
             first = first.join(prior, ["corp", "digest"], "left_anti")
-        except Exception:
-            pass
         first.withColumn("batch", F.lit(batch_id).cast("long")).select(*[c.split()[0] for c in OUTPUT.split(", ")]).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
@@ -108,7 +106,5 @@ def run_extract_articles(spark: SparkSession, landing: str, out: str, checkpoint
         _release, RELEASED, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
     )
     runner.run_until_caught_up(released.writeStream.outputMode("append").foreachBatch(_append_new_articles(out)), checkpoint)
-    try:
-        return spark.read.schema(OUTPUT).parquet(out).select(*ARTICLE_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], OUTPUT).select(*ARTICLE_COLUMNS)
+    found = spark.read.schema(OUTPUT).parquet(out) if session.path_exists(spark, out) else spark.createDataFrame([], OUTPUT)
+    return found.select(*ARTICLE_COLUMNS)

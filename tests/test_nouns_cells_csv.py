@@ -2,7 +2,9 @@
 
 import codecs
 import datetime as dt
+import os
 
+import pytest
 
 from pillarlens import schemas
 from pillarlens.operators import cells as cell_ops
@@ -49,8 +51,7 @@ def test_rating_cells_latest_write_wins(spark, scratch):
 
 
 def test_unknown_family_fails(spark, scratch):
-    import pytest
-
+    
     cell_store.create_table(spark, scratch, ["rating"])
     bad = spark.createDataFrame([("k", "other", "q", "v", 1)], "row_key string, family string, qualifier string, value string, seq long")
     with pytest.raises(Exception, match="unknown column family"):
@@ -81,8 +82,6 @@ def test_article_csv_round_trip_keeps_values(spark, scratch):
 
 
 def test_corp_files_scan_by_slug(spark, scratch):
-    import os
-
     os.makedirs(f"{scratch}/files")
     with open(f"{scratch}/files/acme.csv", "w") as fh:
         fh.write('201501,n,t," x\ty"\n201502,n,t,z\n')
@@ -93,16 +92,16 @@ def test_corp_files_scan_by_slug(spark, scratch):
     assert got == [("비", "201503", "n", "t", "w"), ("에이", "201501", "n", "t", " x\ty"), ("에이", "201502", "n", "t", "z")]
 
 
-def test_analyzer_hook(spark):
-    class SplitAnalyzer:
-        """A stand-in analyser for the test: every white-space word longer than one character is a noun."""
-
-        def nouns(self, text):
-            return [w for w in text.split() if len(w) > 1]
-
-    arts = spark.createDataFrame([(1, "c", "ab c de"), (1, "c", "ab c de"), (2, "c", None)], "article_id long, corp string, summary string")
-    got = {r["article_id"]: r["nouns"] for r in nouns.analyzer_nouns(arts, SplitAnalyzer).collect()}
-    assert got == {1: ["ab", "de"]}
+def test_further_files_and_unknown_companies(spark, scratch):
+    os.makedirs(f"{scratch}/files")
+    for name in ("acme", "acme-1", "other"):
+        with open(f"{scratch}/files/{name}.csv", "w") as fh:
+            fh.write(f"201501,n,t,{name}\n")
+    companies = spark.createDataFrame([("A", "acme"), ("O", "other")], "corp string, slug string")
+    got = sorted((r.corp, r.summary) for r in csv_io.scan_corp_files(spark, f"{scratch}/files", companies).collect())
+    assert got == [("A", "acme"), ("A", "acme-1"), ("O", "other")]
+    with pytest.raises(Exception, match="unknown company"):
+        csv_io.scan_corp_files(spark, f"{scratch}/files", companies.filter("slug = 'acme'")).collect()
 
 
 def test_recreating_cell_table_clears_old_batches(spark, scratch):

@@ -57,7 +57,7 @@ def test_replay_resumes_after_a_stop(spark, small_dir, scratch):
     model = common.trained_model(spark, small_dir)
     table = os.path.join(scratch, "replay")
     monthly.run_monthly_replay(spark, small_dir, table, last="201506", model=model, months_per_run=3)
-    assert monthly.finished_months(spark, table + "_months") == {f"2015{m:02d}" for m in range(1, 7)}
+    assert monthly.finished_months(spark, table) == {f"2015{m:02d}" for m in range(1, 7)}
     resumed = monthly.run_monthly_replay(spark, small_dir, table, last="201512", model=model, months_per_run=4)
     fresh = monthly.run_monthly_replay(spark, small_dir, os.path.join(scratch, "fresh"), last="201512", model=model, months_per_run=12)
     assert sorted(tuple(r) for r in resumed.collect()) == sorted(tuple(r) for r in fresh.collect())
