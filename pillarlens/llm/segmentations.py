@@ -122,16 +122,17 @@ class Lattices:
         self.weights[bare, 0] = BYTE_WEIGHT * (1 + (code > 127) + (code > 2047) + (code > 65535))
         sums = np.full((len(size), width + LATTICE + 1), -np.inf, np.float32)
         sums[:, width] = 0
-        self.shares = np.empty((n, width), np.float32)
+        self.shares = np.ones((n, width), np.float32)
         for p, k in enumerate(reach, 1):
             if not k:
                 break
             at = slice(self.base[p], self.base[p] + k)
-            paths = self.weights[at] + sums[:k, p : p + width][:, ::-1]
+            longest = min(p, width)
+            paths = self.weights[at, :longest] + sums[:k, width + p - longest : width + p][:, ::-1]
             top = paths.max(axis=1, keepdims=True)
             share = np.cumsum(np.exp(paths - top), axis=1)
             sums[:k, width + p] = top[:, 0] + np.log(share[:, -1])
-            self.shares[at] = share / share[:, -1:]
+            self.shares[at, :longest] = share / share[:, -1:]
         self.total = sums[np.arange(len(size)), width + size]
 
     def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +144,7 @@ class Lattices:
         while len(at):
             node = self.base[left] + word
             chance = (wordhash.mix(seeds[at] + np.uint64(step)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-            pick = (self.shares[node] <= chance[:, None]).sum(axis=1)
+            pick = (self.shares[node] > chance[:, None]).argmax(axis=1)
             logs[at] += self.weights[node, pick]
             left = left - pick - 1
             pieces[self.starts[at] + left] = self.ids[node, pick]
