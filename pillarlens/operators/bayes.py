@@ -7,24 +7,26 @@ With x the TF-IDF value, N training rows, N_c of class c, K buckets and smoothin
     predict(d) = argmax_c (pi[c] + sum_b x[d,b] * theta[c,b]), ties to class 0
 
 Because x[d,b] = tf[d,b] * idf[b], S[c,b] = idf[b] * (token occurrences of bucket b in class c), and an
-article's score is a sum over its token occurrences of idf[b(t)] * theta[c,b(t)]. Training and scoring
-are therefore a handful of partial aggregates and joins to a 200-row model table: no vectors, no
-per-row Python and nothing proportional to the data on the driver.
+article's score is a sum over its token occurrences of idf[b(t)] * theta[c,b(t)]. Training is therefore a
+handful of partial aggregates, and scoring an expression over an article's own tokens and an array of 100
+weights: no vectors, no per-row Python and nothing proportional to the data on the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pillarlens.functions import text
 from pillarlens.functions.labels import label_to_int
-from pillarlens.operators import features
+from pillarlens.operators import features, sizing
 
 CLASSES = (0, 1)
 MODEL_COLUMNS = ["label", "bucket", "pi", "theta", "idf"]
+# Scopes whose weights are sent to every executor, at most; each takes about 1 kB.
+MAX_BROADCAST_GROUPS = 20_000
 
 
 def training_rows(labelled: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     """The model table saved by ``save``, with the training idf joined back on."""
     model = spark.read.schema("label int, bucket int, pi double, theta double, idf double").parquet(f"{path}/model")
     idf = spark.read.schema("bucket int, idf double").parquet(f"{path}/idf")
-    return model.drop("idf").join(idf, "bucket").select(*MODEL_COLUMNS)
+    return model.drop("idf").join(F.broadcast(idf), "bucket").select(*MODEL_COLUMNS)
 
 
 def class_priors(model: DataFrame) -> tuple[float, float]:
@@ -102,53 +104,53 @@ def class_weights(model: DataFrame) -> DataFrame:
     )
 
 
-def token_weights(model: DataFrame, idf: DataFrame | None, scope: Sequence[str]) -> DataFrame:
-    """Per (scope, bucket): w_c = idf x theta[c]. With idf None the training idf is used (no scope)."""
-    weights = F.broadcast(class_weights(model))
-    if idf is None:
-        return weights.select(
-            "bucket",
-            (F.col("train_idf") * F.col("theta0")).alias("w0"),
-            (F.col("train_idf") * F.col("theta1")).alias("w1"),
-        )
-    return idf.join(weights, "bucket").select(
-        *scope, "bucket", (F.col("idf") * F.col("theta0")).alias("w0"), (F.col("idf") * F.col("theta1")).alias("w1")
+def bucket_margins(
+    model: DataFrame, idf: DataFrame | None, scope: Sequence[str], num_buckets: int = text.NUM_BUCKETS
+) -> DataFrame:
+    """One row per scope with the array ``margins``: what a token of each bucket adds to class 1 over class 0.
+
+    With idf None the training idf is used (no scope). Buckets that idf does not list add nothing."""
+    weights = class_weights(model)
+    rows = weights.withColumnRenamed("train_idf", "idf") if idf is None else idf.join(F.broadcast(weights), "bucket")
+    margin = F.struct("bucket", F.col("idf") * (F.col("theta1") - F.col("theta0")))
+    per_scope = rows.groupBy(*scope).agg(F.map_from_entries(F.collect_list(margin)).alias("m"))
+    buckets = F.sequence(F.lit(0), F.lit(num_buckets - 1))
+    margins = F.transform(buckets, lambda b: F.coalesce(F.try_element_at("m", b), F.lit(0.0)))
+    return per_scope.select(*scope, margins.alias("margins"))
+
+
+def prediction(prior: float, margins: Column, num_buckets: int = text.NUM_BUCKETS) -> Column:
+    """1 or 0 from an article's ``tokens``: the sign of the prior plus the margins of their buckets, ties to 0."""
+    total = F.aggregate(
+        "tokens", F.lit(prior), lambda acc, t: acc + F.coalesce(F.get(margins, text.bucket(t, num_buckets)), F.lit(0.0))
     )
+    return F.when(total > 0, 1).otherwise(0).cast("int")
 
 
 def classify(
     tokenized: DataFrame,
     model: DataFrame,
     idf_scope: Sequence[str] | None = ("corp",),
-    flags: DataFrame | None = None,
     idf: DataFrame | None = None,
-    keys: Sequence[str] = ("article_id", "corp", "time"),
+    groups: DataFrame | None = None,
     num_buckets: int = text.NUM_BUCKETS,
 ) -> DataFrame:
-    """Per article: prediction and, when lexicon flags are given, its E/S/G occurrence counts e, s, g.
-
-    tokenized has the key columns and tokens. idf_scope names the columns the batch idf is fitted
-    over (per company by default); None uses the training idf, so a prediction depends on the article
-    alone. A precomputed idf (scope columns, bucket, idf) may be passed instead of fitting one. One
-    shuffle groups token rows by article, after a map-side partial sum."""
+    """tokenized (any columns and ``tokens``) with the predicted class of each row.
+
+    idf_scope names the columns the batch idf is fitted over (per company by default); None uses the
+    training idf, so a prediction depends on the article alone. A precomputed idf (scope columns,
+    bucket, idf) may be passed instead of fitting one. An article is scored where it lies, from its
+    scope's array of weights: no token is shuffled. groups is a cheap table that holds every value of
+    the scope columns; when it shows few of them, the arrays are broadcast, and otherwise adaptive
+    execution decides."""
     pi0, pi1 = class_priors(model)
-    if idf_scope is None:
-        scope: list[str] = []
-        weights = token_weights(model, None, scope)
-    else:
-        scope = list(idf_scope)
-        if idf is None:
-            idf = features.idf_fit(tokenized, scope=scope, num_buckets=num_buckets).where(F.col("df") > 0)
-        weights = token_weights(model, idf, scope)
-    occ = tokenized.select(*keys, F.explode_outer("tokens").alias("token"))
-    occ = occ.withColumn("bucket", text.bucket("token", num_buckets))
-    occ = occ.join(weights, [*scope, "bucket"], "left")
-    sums = [F.sum("w0").alias("w0"), F.sum("w1").alias("w1")]
-    if flags is not None:
-        occ = occ.join(flags, occ["token"] == flags["term"], "left")
-        sums += [F.sum(F.coalesce(c, F.lit(0))).cast("bigint").alias(c) for c in ("e", "s", "g")]
-    per_article = occ.groupBy(*keys).agg(*sums)
-    s0 = F.lit(pi0) + F.coalesce("w0", F.lit(0.0))
-    s1 = F.lit(pi1) + F.coalesce("w1", F.lit(0.0))
-    out = per_article.withColumn("prediction", F.when(s1 > s0, 1).otherwise(0).cast("int"))
-    return out.drop("w0", "w1")
+    scope = list(idf_scope or ())
+    if idf_scope is not None and idf is None:
+        idf = features.idf_fit(tokenized, scope=scope, num_buckets=num_buckets)
+    weights = bucket_margins(model, idf, scope, num_buckets)
+    if not scope:
+        return tokenized.withColumn("prediction", prediction(pi1 - pi0, F.lit(weights.first()["margins"]), num_buckets))
+    if groups is not None and sizing.is_small(groups.select(*scope).distinct(), MAX_BROADCAST_GROUPS):
+        weights = F.broadcast(weights)
+    scored = tokenized.join(weights, scope, "left")
+    return scored.select(*tokenized.columns, prediction(pi1 - pi0, F.col("margins"), num_buckets).alias("prediction"))

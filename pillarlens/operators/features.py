@@ -23,21 +23,22 @@ def idf_fit(tokenized: DataFrame, scope: Sequence[str] = ("corp",), num_buckets:
     """idf = ln((m + 1) / (df + 1)) per scope and bucket, every bucket listed, no minimum frequency.
 
     m counts every article of the scope (those without tokens too); df counts articles with the
-    bucket. One partial aggregate gives both: each article contributes its distinct buckets plus a
-    marker bucket -1, whose count is m. Map tasks send at most one row per scope and bucket."""
+    bucket. Each article contributes its distinct buckets plus a marker bucket -1, whose count is m.
+    Map tasks send at most one row per scope and bucket, and a scope's counts then meet in one row,
+    so the articles are read once."""
     scope = list(scope)
     present = F.array_distinct(F.transform("tokens", lambda t: text.bucket(t, num_buckets)))
     marked = F.concat(F.array(F.lit(-1)), present)
     counts = tokenized.select(*scope, F.explode(marked).alias("bucket")).groupBy(*scope, "bucket").agg(
         F.count("*").alias("n")
     )
-    m = counts.where(F.col("bucket") == -1).select(*scope, F.col("n").alias("m"))
-    df_ = counts.where(F.col("bucket") >= 0).select(*scope, "bucket", F.col("n").alias("df"))
-    grid = m.select(*scope, "m", F.explode(F.sequence(F.lit(0), F.lit(num_buckets - 1))).alias("bucket"))
-    out = grid.join(df_, [*scope, "bucket"], "left").withColumn("df", F.coalesce("df", F.lit(0)).cast("bigint"))
-    return out.select(
-        *scope, "bucket", "m", "df", F.log((F.col("m") + 1) / (F.col("df") + 1)).alias("idf")
+    by_bucket = F.map_from_entries(F.collect_list(F.struct("bucket", "n")))
+    per_scope = counts.groupBy(*scope).agg(by_bucket.alias("n")).withColumn("m", F.try_element_at("n", F.lit(-1)))
+    rows = per_scope.where(F.col("m").isNotNull()).select(
+        *scope, F.explode(F.sequence(F.lit(0), F.lit(num_buckets - 1))).alias("bucket"), "m", "n"
     )
+    rows = rows.withColumn("df", F.coalesce(F.try_element_at("n", F.col("bucket")), F.lit(0)).cast("bigint"))
+    return rows.select(*scope, "bucket", "m", "df", F.log((F.col("m") + 1) / (F.col("df") + 1)).alias("idf"))
 
 
 def tfidf(tf: DataFrame, idf: DataFrame, scope: Sequence[str] = ("corp",)) -> DataFrame:

@@ -17,17 +17,24 @@ def company_months(companies: DataFrame, first: str = calendar.FIRST_MONTH, last
     return companies.select("corp", F.explode(calendar.months_between_inclusive(first, last)).alias("time"))
 
 
-def monthly_counters(classified: DataFrame, grid: DataFrame) -> DataFrame:
-    """Six counters per grid row (corp, time) from per-article predictions and e, s, g counts.
-
-    Occurrences are summed over the articles of the company and month: eg are E-term occurrences in
-    articles predicted 1, eb in those predicted 0, and so on. Months absent from the grid count
-    nowhere; grid rows without articles give zeros."""
+def keyword_counts(classified: DataFrame, flags: DataFrame, copies: str | None = None) -> DataFrame:
+    """Six counters per (corp, time): eg are E-term occurrences in articles predicted 1, eb in those predicted 0, and so on.
+
+    classified has corp, time, prediction and tokens; flags has each keyword's e, s and g. An article counts once, or
+    as often as its column copies says (negative to take it back). Only keywords go on to the sums, which begin where
+    the articles lie."""
+    n = F.col(copies) if copies else F.lit(1)
+    found = classified.select("corp", "time", "prediction", n.alias("n"), F.explode("tokens").alias("term")).join(flags, "term")
     sums = [
-        F.sum(F.when(F.col("prediction") == cls, F.col(flag)).otherwise(0)).cast("bigint").alias(name)
+        F.sum(F.when(F.col("prediction") == cls, F.col(flag) * F.col("n")).otherwise(0)).cast("bigint").alias(name)
         for name, (flag, cls) in COUNTER_SPEC.items()
     ]
-    counted = classified.where(calendar.is_valid_month("time")).groupBy("corp", "time").agg(*sums)
+    return found.groupBy("corp", "time").agg(*sums)
+
+
+def monthly_counters(classified: DataFrame, flags: DataFrame, grid: DataFrame) -> DataFrame:
+    """The keyword counters of every grid row (corp, time); rows without articles give zeros, other months count nowhere."""
+    counted = keyword_counts(classified.where(calendar.is_valid_month("time")), flags)
     out = grid.join(counted, ["corp", "time"], "left").fillna(0, subset=COUNTERS)
     return out.select(
         "corp", calendar.year_of("time").alias("year"), calendar.month_of("time").alias("month"), *COUNTERS

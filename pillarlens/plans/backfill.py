@@ -1,8 +1,8 @@
 """Train-and-backfill: classify every company's whole history and count E/S/G keywords per month.
 
 One plan covers all companies and months. The shuffles are the summary dedup, one partial aggregate
-for document frequencies per company and bucket, one per-article sum of token weights and keyword
-flags, and the final (corp, month) aggregate; the lexicon and the 100-bucket weights are broadcast."""
+for document frequencies per company and bucket, and the final (corp, month) aggregate of keyword
+occurrences; the lexicon and each company's array of 100 weights are broadcast."""
 
 from __future__ import annotations
 
@@ -25,10 +25,10 @@ def backfill_frame(
 ) -> DataFrame:
     """The score rows (corp, year, month, eg, eb, sg, sb, gg, gb) as a lazy plan."""
     model = model if model is not None else common.trained_model(spark, data_dir)
-    tokenized = common.scoring_tokens(read_table(spark, data_dir, "news_nouns"))
-    classified = bayes.classify(tokenized, model, idf_scope=idf_scope, flags=common.lexicon_flags(spark, data_dir))
+    news = read_table(spark, data_dir, "news_nouns")
+    classified = bayes.classify(common.scoring_tokens(news), model, idf_scope=idf_scope, groups=news)
     grid = scores.company_months(common.companies(spark, data_dir), first, last)
-    return scores.monthly_counters(classified, grid)
+    return scores.monthly_counters(classified, common.lexicon_flags(spark, data_dir), grid)
 
 
 def run_backfill(

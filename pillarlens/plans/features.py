@@ -93,7 +93,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def nb_predict(spark: SparkSession, data_dir: str, model: DataFrame | None = None) -> DataFrame:
     """Positive (1) or negative (0) per scoring article, with the company's own batch idf."""
     model = model if model is not None else common.trained_model(spark, data_dir)
-    out = bayes.classify(common.scoring_tokens(_news(spark, data_dir)), model)
+    news = _news(spark, data_dir)
+    out = bayes.classify(common.scoring_tokens(news), model, groups=news)
     return out.select("article_id", "corp", "time", "prediction")
 
 

@@ -32,8 +32,8 @@ def batch_scores(news: DataFrame, model: DataFrame, flags: DataFrame, grid: Data
     scope = ("corp", "time")
     arts = articles.scoring_articles(news, scope=scope)
     tokenized = arts.select("article_id", "corp", "time", text.tokens("summary").alias("tokens"))
-    classified = bayes.classify(tokenized, model, idf_scope=scope, flags=flags)
-    return scores.monthly_counters(classified, grid)
+    classified = bayes.classify(tokenized, model, idf_scope=scope, groups=news)
+    return scores.monthly_counters(classified, flags, grid)
 
 
 def monthly_frame(spark: SparkSession, data_dir: str, as_of: _dt.date | str, model: DataFrame | None = None) -> DataFrame:

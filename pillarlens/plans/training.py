@@ -47,9 +47,9 @@ def evaluate(spark: SparkSession, labelled: DataFrame, model: DataFrame) -> Data
     rows = articles.drop_null_any(labelled, ["time", "news", "title", "summary", "label"])
     rows = rows.withColumn("label_int", label_to_int("label")).where(F.col("label_int").isin(0, 1))
     rows = rows.withColumn("tokens", text.tokens("summary"))
-    idf = features.idf_fit(rows, scope=()).where(F.col("df") > 0)
+    idf = features.idf_fit(rows, scope=())
     distinct = rows.groupBy("article_id", "label_int", "tokens").agg(F.count("*").alias("n_copies"))
-    pred = bayes.classify(distinct, model, idf_scope=(), idf=idf, keys=("article_id", "label_int", "n_copies"))
+    pred = bayes.classify(distinct, model, idf_scope=(), idf=idf)
     return pred.agg(
         F.sum("n_copies").cast("bigint").alias("n_rows"),
         F.sum(F.when(F.col("prediction") == F.col("label_int"), F.col("n_copies")).otherwise(0)).cast("bigint").alias("n_correct"),
@@ -68,8 +68,8 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     train_and_save(spark, data_dir, path)
     later = spark.newSession()
     loaded = bayes.load(later, path)
-    tokenized = common.scoring_tokens(read_table(later, data_dir, "news_nouns"))
-    return bayes.classify(tokenized, loaded).select("article_id", "corp", "time", "prediction")
+    news = read_table(later, data_dir, "news_nouns")
+    return bayes.classify(common.scoring_tokens(news), loaded, groups=news).select("article_id", "corp", "time", "prediction")
 
 
 CAST_LABEL_SQL = f"SELECT article_id, label, {q.LABEL_INT} AS label_int FROM labelled_news"

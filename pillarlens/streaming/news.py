@@ -65,72 +65,30 @@ def run_pillar_term_counts(
     return snap.where(F.col("n") > 0)
 
 
-KEEPER_STATE = "article_id long, time string, valid boolean, prediction int, e long, s long, g long"
-DELTA_SCHEMA = "corp string, time string, " + ", ".join(f"{c} long" for c in COUNTERS)
+KEEPER_STATE = "article_id long, time string, valid boolean"
+MOVE_COLUMNS = ["corp", "time", "summary", "copies"]
+MOVE_SCHEMA = "corp string, time string, summary string, copies int"
 SCORE_SNAPSHOT = "corp string, time string, " + ", ".join(f"{c} long" for c in COUNTERS)
 
 
-def _contributions(model: DataFrame, lexicon: DataFrame, max_terms: int = 100_000):
-    """Per-article prediction (training idf) and E/S/G occurrence counts as row expressions.
-
-    With the training idf an article's score needs only its own tokens, so the 100 weights per class
-    and the keyword lists become literals: no join and no aggregate per article in the stream. Each
-    token is hashed once; only the sign of score1 - score0 matters, so one weight difference per
-    bucket suffices. Tokens are first matched against all keywords at once (a hash-set lookup), and
-    the few matches are then split by pillar."""
-    pi0, pi1 = bayes.class_priors(model)
-    w = bayes.token_weights(model, None, []).orderBy("bucket").collect()
-    diff = F.lit([float(r["w1"]) - float(r["w0"]) for r in w])
-    terms = tokens.lexicon_terms(lexicon)
-    if terms.limit(max_terms + 1).count() > max_terms:
-        raise ValueError("lexicon too large to inline into the streaming plan")
-    by_pillar = {p: [r["term"] for r in terms.where(F.col("pillar") == p).collect()] for p in tokens.PILLARS}
-    every = sorted({t for members in by_pillar.values() for t in members})
-    toks = text.tokens("summary")
-    buckets = F.transform(toks, lambda t: text.bucket(t))
-    margin = F.aggregate(buckets, F.lit(pi1 - pi0), lambda acc, b: acc + F.element_at(diff, b + 1))
-    matched = F.filter(toks, lambda t: t.isin(*every)) if every else F.array().cast("array<string>")
-
-    def count(pillar):
-        members = by_pillar[pillar]
-        if not members:
-            return F.lit(0).cast("long")
-        return F.size(F.filter(matched, lambda t: t.isin(*members))).cast("long")
-
-    prediction = F.when(margin > 0, 1).otherwise(0)
-    return prediction, count("E"), count("S"), count("G")
-
-
-def _deltas(keeper: tuple, sign: int) -> list[int]:
-    _aid, _time, valid, pred, e, s, g = keeper
-    out = [0] * 6
-    if valid:
-        side = 0 if pred == 1 else 1
-        out[side], out[2 + side], out[4 + side] = sign * e, sign * s, sign * g
-    return out
-
-
-DELTA_COLUMNS = [c.split()[0] for c in DELTA_SCHEMA.split(", ")]
-
-
 def _keeper_updates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the smallest article_id per (corp, summary); emit count deltas when the keeper changes."""
+    """Keep the smallest article_id per (corp, summary); when it changes, move the text from the old month to the new."""
     frames = list(batches)
     pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if pdf.empty:
         return
-    i = int(pdf["article_id"].to_numpy().argmin()) if len(pdf) > 1 else 0
-    r = pdf.iloc[i]
-    new = (int(r["article_id"]), r["time"], bool(r["valid"]), int(r["prediction"]), int(r["e"]), int(r["s"]), int(r["g"]))
-    rows = []
+    r = pdf.iloc[int(pdf["article_id"].to_numpy().argmin()) if len(pdf) > 1 else 0]
+    new = (int(r["article_id"]), r["time"], bool(r["valid"]))
+    changes = [(new, 1)]
     if state.exists:
         old = tuple(state.get)
         if new[0] >= old[0]:
             return
-        rows.append((key[0], old[1], *_deltas(old, -1)))
-    rows.append((key[0], new[1], *_deltas(new, 1)))
+        changes.append((old, -1))
     state.update(new)
-    yield pd.DataFrame.from_records(rows, columns=DELTA_COLUMNS)
+    moves = [(key[0], time, r["summary"], copies) for (_, time, valid), copies in changes if valid]
+    if moves:
+        yield pd.DataFrame.from_records(moves, columns=MOVE_COLUMNS)
 
 
 def run_monthly_scores(
@@ -140,29 +98,34 @@ def run_monthly_scores(
     """Continuous E/S/G counters per (corp, month) over a news stream, late rows included.
 
     Keyed state per (corp, summary digest) holds the current dedup keeper; a smaller article_id
-    arriving later moves the summary's counts to its own month. Each micro-batch folds the count
-    deltas into a snapshot of the score table (company x month sized)."""
+    arriving later moves the summary's counts to its own month. Each micro-batch classifies the texts
+    that came or moved, counts their keywords like the batch job, and folds the counts into a snapshot
+    of the score table (company x month sized)."""
     session.ship_package(spark)
     runner.use_rocksdb_state(spark)
-    prediction, e, s, g = _contributions(model, lexicon)
+    pi0, pi1 = bayes.class_priors(model)
+    margins = bayes.bucket_margins(model, None, []).first()["margins"]
+    flags = sizing.broadcast_if_small(tokens.lexicon_flags(tokens.lexicon_terms(lexicon)))
     stream = runner.file_stream(spark, landing, schemas.NEWS_NOUNS, files_per_batch)
     valid = F.col("time").isNotNull() & F.col("news").isNotNull() & F.col("title").isNotNull() & (F.col("summary") != "")
     rows = stream.where(F.col("summary").isNotNull()).select(
-        "corp", F.sha2("summary", 256).alias("digest"), "article_id", "time", valid.alias("valid"),
-        prediction.alias("prediction"), e.alias("e"), s.alias("s"), g.alias("g"),
+        "corp", F.sha2("summary", 256).alias("digest"), "article_id", "time", valid.alias("valid"), "summary"
     )
-    deltas = rows.groupBy("corp", "digest").applyInPandasWithState(
-        _keeper_updates, DELTA_SCHEMA, KEEPER_STATE, "append", GroupStateTimeout.NoTimeout
+    moves = rows.groupBy("corp", "digest").applyInPandasWithState(
+        _keeper_updates, MOVE_SCHEMA, KEEPER_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         def update(previous: DataFrame | None) -> DataFrame:
-            rows = batch if previous is None else previous.unionByName(batch)
+            arts = batch.withColumn("tokens", text.tokens("summary"))
+            classified = arts.withColumn("prediction", bayes.prediction(pi1 - pi0, F.lit(margins)))
+            rows = scores.keyword_counts(classified, flags, copies="copies")
+            rows = rows if previous is None else previous.unionByName(rows)
             return rows.groupBy("corp", "time").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTERS])
 
         runner.write_snapshot(batch.sparkSession, out, SCORE_SNAPSHOT, batch_id, update)
 
-    runner.run_until_caught_up(deltas.writeStream.outputMode("append").foreachBatch(merge), checkpoint)
+    runner.run_until_caught_up(moves.writeStream.outputMode("append").foreachBatch(merge), checkpoint)
 
 
 def read_monthly_scores(spark: SparkSession, out: str, companies: DataFrame,

@@ -36,3 +36,20 @@ def test_backfill_plan_does_not_grow_with_months(spark, small_dir):
         return {n: plan.count(n) for n in ("Exchange", "Scan parquet", "HashAggregate", "SortAggregate")}
 
     assert shape("201501", "201501") == shape("201501", "202110")
+
+
+def test_scoring_shuffles_no_tokens_when_tables_look_large(spark, small_dir):
+    """Without Spark's own broadcasts, as with inputs of unknown size, tokens still meet weights and keywords in place."""
+    model = common.trained_model(spark, small_dir)
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = [spark.conf.get(n, None) for n in names]
+    for n in names:
+        spark.conf.set(n, "-1")
+    try:
+        plan = _plan(backfill.backfill_frame(spark, small_dir, model=model))
+    finally:
+        for n, value in zip(names, before, strict=True):
+            spark.conf.unset(n) if value is None else spark.conf.set(n, value)
+    merged = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert all("time#" in line and "term#" not in line and "bucket#" not in line for line in merged)
+    assert plan.count("BroadcastHashJoin") >= 3

@@ -40,14 +40,11 @@ def test_keyword_counters_with_given_sentiment(spark):
     assert sorted(r["article_id"] for r in arts.collect()) == [1, 2, 5, 6, 7]
     tok = arts.withColumn("tokens", text.tokens("summary"))
     flags = tokens.lexicon_flags(tokens.lexicon_terms(_lexicon(spark)))
-    occ = tok.select("article_id", "corp", "time", F.col("sentiment").alias("prediction"), F.explode("tokens").alias("t"))
-    per_article = occ.join(flags, occ["t"] == flags["term"], "left").groupBy("article_id", "corp", "time", "prediction").agg(
-        *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("e", "s", "g")]
-    )
+    classified = tok.withColumnRenamed("sentiment", "prediction")
     companies = spark.createDataFrame([("a",), ("b",)], "corp string")
     grid = scores.company_months(companies, "202101", "202103")
     got = {(r["corp"], r["year"] + r["month"]): tuple(r[c] for c in ["eg", "eb", "sg", "sb", "gg", "gb"])
-           for r in scores.monthly_counters(per_article, grid).collect()}
+           for r in scores.monthly_counters(classified, flags, grid).collect()}
     assert got == {
         ("a", "202101"): (3, 0, 1, 1, 1, 1), ("a", "202102"): (0,) * 6, ("a", "202103"): (0, 1, 0, 1, 0, 2),
         ("b", "202101"): (0, 3, 0, 1, 0, 1), ("b", "202102"): (0,) * 6, ("b", "202103"): (0,) * 6,
