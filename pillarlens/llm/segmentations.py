@@ -34,6 +34,8 @@ RARE = 1e-4
 # Text whose words are weighed together. More text repeats more words, but takes more memory.
 BATCH_BYTES = 2 << 20
 NONE = -(1 << 30)
+# Leaves the 20 leading bits of a hash.
+LEADING = np.uint64(44)
 
 
 class Vocabulary:
@@ -46,21 +48,31 @@ class Vocabulary:
         pieces = [self.processor.id_to_piece(i) for i in ids]
         self.first_byte = self.processor.piece_to_id("<0x00>")
         self.longest = max(map(len, pieces))
-        codes = char_codes("".join(pieces))
-        ends = np.cumsum([len(p) for p in pieces])
-        hashes = wordhash.SpanHasher(char_values(codes))(np.concatenate([[0], ends[:-1]]), ends)
+        hasher = wordhash.SpanHasher(char_values(char_codes("".join(pieces))))
+        sizes = np.array([len(p) for p in pieces])
+        starts = np.cumsum(sizes) - sizes
+        hashes = np.zeros(len(pieces), np.uint64)
+        for length in range(1, self.longest + 1):
+            hashes[sizes == length] = hasher.runs(length)[starts[sizes == length]]
         order = np.argsort(hashes)
         weight = 1 / (3.0 - np.array([self.processor.get_score(i) for i in ids]))
-        self.hashes, self.ids = hashes[order], np.array(ids, np.int32)[order]
+        self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        self.ids = np.array(ids, np.int32)[order]
         self.weights = np.log(weight / weight.sum())[order].astype(np.float32)
-        self._maybe = np.zeros(1 << 22, bool)
-        self._maybe[self.hashes >> np.uint64(42)] = True
+        # Place of the first hash with given leading bits, and the most hashes that share those bits.
+        leading, first, shared = np.unique(hashes[order] >> LEADING, return_index=True, return_counts=True)
+        self._first = np.full(1 << 20, -1, np.int32)
+        self._first[leading] = first
+        self._shared = int(shared.max())
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are pieces, and their places in this table."""
-        at = np.flatnonzero(self._maybe[hashes >> np.uint64(42)])
-        place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
-        known = self.hashes[place] == hashes[at]
+        place = self._first[hashes >> LEADING]
+        at = np.flatnonzero(place >= 0)
+        place, hashes = place[at], hashes[at]
+        for _ in range(self._shared - 1):
+            place += self.hashes[place] < hashes
+        known = self.hashes[place] == hashes
         return at[known], place[known]
 
     def decode(self, ids: bytes) -> str:
@@ -99,25 +111,33 @@ class Lattices:
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         self.word, begin, size = rank[same], self.starts[one][order], self.sizes[one][order]
-        self._weigh(vocabulary, hasher, begin, size)
+        self._weigh(vocabulary, begin, size)
 
-    def _weigh(self, vocabulary: Vocabulary, hasher: wordhash.SpanHasher, begin: np.ndarray, size: np.ndarray) -> None:
+    def _weigh(self, vocabulary: Vocabulary, begin: np.ndarray, size: np.ndarray) -> None:
         """For every end position of every word: the pieces that end there, and their shares of all paths to it.
 
         Words are in order of falling length, so those that reach a position come first."""
         reach = np.searchsorted(-size, -np.arange(1, LATTICE + 1), "right")
         self.base = np.concatenate([[0, 0], np.cumsum(reach)])
         width, n = vocabulary.longest, int(reach.sum())
-        end = np.concatenate([begin[:k] + p for p, k in enumerate(reach, 1)]) if n else np.zeros(0, np.int64)
+        # The words' characters side by side: the word of each, its position there (from 1) and its node.
+        word = np.repeat(np.arange(len(size)), size)
+        position = np.arange(1, n + 1) - np.repeat(np.cumsum(size) - size, size)
+        node = self.base[position] + word
+        codes = self.codes[begin[word] + position - 1]
         self.ids = np.full((n, width), NONE, np.int32)
         self.weights = np.full((n, width), -np.inf, np.float32)
-        for length in range(1, width + 1):
-            low = self.base[length]
-            found, place = vocabulary.find(hasher(end[low:] - length, end[low:]))
-            self.ids[low + found, length - 1] = vocabulary.ids[place]
-            self.weights[low + found, length - 1] = vocabulary.weights[place]
-        bare = np.flatnonzero(self.ids[:, 0] == NONE)
-        code = self.codes[end[bare] - 1].astype(np.int64)
+        hasher = wordhash.SpanHasher(char_values(codes))
+        for length in range(1, min(width, LATTICE) + 1):
+            long_enough = int(size[: reach[length - 1]].sum())
+            found, place = vocabulary.find(hasher.runs(length, long_enough))
+            last = found + length - 1
+            inside = position[last] >= length
+            at, place = node[last[inside]], place[inside]
+            self.ids[at, length - 1] = vocabulary.ids[place]
+            self.weights[at, length - 1] = vocabulary.weights[place]
+        bare = np.flatnonzero(self.ids[node, 0] == NONE)
+        code, bare = codes[bare].astype(np.int64), node[bare]
         self.ids[bare, 0] = np.where(code < 128, vocabulary.first_byte + code, -code)
         self.weights[bare, 0] = BYTE_WEIGHT * (1 + (code > 127) + (code > 2047) + (code > 65535))
         sums = np.full((len(size), width + LATTICE + 1), -np.inf, np.float32)

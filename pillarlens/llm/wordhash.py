@@ -82,6 +82,14 @@ class SpanHasher:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
 
+    def runs(self, length: int, size: int | None = None) -> np.ndarray:
+        """Hash of every run of length values within the first size values (all by default), by its start.
+
+        These differ from the hashes of spans: their final mixing is left out, as only the leading bits look random."""
+        size = len(self._sums) - 1 if size is None else size
+        n = max(size - length + 1, 0)
+        return (self._sums[length : length + n] - self._sums[:n]) * self._inverse[:n] + np.uint64(length)
+
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each row (and one past the last) the index of its first word."""
