@@ -13,9 +13,10 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pillarlens.operators.articles import keep_first
 from pillarlens.session import ship_package
 
 LIST_CLASS = "list_news"
@@ -29,6 +30,7 @@ ITEM_SCHEMA = (
     "fetched_at timestamp, n_items int, news string, title string, summary string"
 )
 PAGE_COLUMNS = ["page_id", "crawl_id", "corp", "time", "ds", "start", "fetched_at"]
+WINDOW_KEYS = ["crawl_id", "corp", "ds"]
 
 
 class _ItemParser(HTMLParser):
@@ -113,10 +115,14 @@ def extract_items(pages: DataFrame) -> DataFrame:
 
     Pages are parsed where they are read; only the compact item rows are joined to the usable page
     ids, so no page text crosses a shuffle."""
+    return parse_pages(pages).join(usable_pages(pages), "page_id", "left_semi")
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Item and marker rows of every successful fetch, repeated fetches included; pages may be a stream."""
     ship_package(pages.sparkSession)
     ok = pages.where(F.col("status") == 200).select(*PAGE_COLUMNS, "html")
-    parsed = ok.mapInPandas(_parse_batches, ITEM_SCHEMA)
-    return parsed.join(usable_pages(pages), "page_id", "left_semi")
+    return ok.mapInPandas(_parse_batches, ITEM_SCHEMA)
 
 
 def complete_items(items: DataFrame) -> DataFrame:
@@ -132,39 +138,34 @@ def page_stop(items: DataFrame) -> DataFrame:
     An end page is a usable page with at most one item (an empty page included); stop_start is the
     smallest such offset. Only pages below it count as crawled."""
     page_rows = items.where(F.col("item_pos").isNull() | (F.col("item_pos") == 1))
-    keys = ["crawl_id", "corp", "ds"]
-    stops = page_rows.groupBy(*keys).agg(
-        F.count("*").alias("pages"), F.min(F.when(F.col("n_items") <= 1, F.col("start"))).alias("stop_start")
+    windows = page_rows.groupBy(*WINDOW_KEYS).agg(
+        F.count("*").alias("pages"), end_page().alias("stop_start"), F.collect_list("start").alias("starts")
     )
-    kept = page_rows.join(stops.select(*keys, "stop_start"), keys).groupBy(*keys).agg(
-        F.sum(F.when(F.col("stop_start").isNull() | (F.col("start") < F.col("stop_start")), 1).otherwise(0))
-        .cast("bigint")
-        .alias("kept_pages")
-    )
-    return stops.join(kept, keys).select(
-        *keys, "pages", "stop_start", "kept_pages", F.col("stop_start").isNotNull().alias("complete")
+    kept = F.size(F.filter("starts", lambda s: F.col("stop_start").isNull() | (s < F.col("stop_start"))))
+    return windows.select(
+        *WINDOW_KEYS, "pages", "stop_start", kept.cast("bigint").alias("kept_pages"),
+        F.col("stop_start").isNotNull().alias("complete"),
     )
 
 
-def kept_items(items: DataFrame, stops: DataFrame) -> DataFrame:
-    """Complete items of pages before their window's end page."""
-    keys = ["crawl_id", "corp", "ds"]
-    joined = complete_items(items).join(stops.select(*keys, "stop_start"), keys)
-    return joined.where(F.col("stop_start").isNull() | (F.col("start") < F.col("stop_start"))).drop("stop_start")
+def end_page() -> Column:
+    """Aggregate: the smallest offset whose page has at most one item."""
+    return F.min(F.when(F.col("n_items") <= 1, F.col("start")))
+
+
+def kept_items(items: DataFrame) -> DataFrame:
+    """Complete items of pages before their window's end page.
+
+    A crawl window is half a month of one company's search results, so its rows fit in a task."""
+    marked = items.withColumn("_stop", end_page().over(Window.partitionBy(*WINDOW_KEYS)))
+    return complete_items(marked).where(F.col("_stop").isNull() | (F.col("start") < F.col("_stop"))).drop("_stop")
 
 
 def crawled_articles(items: DataFrame, scope: tuple[str, ...] = ("corp",)) -> DataFrame:
     """Kept items deduplicated per scope and exact summary, keeping the earliest in crawl order.
 
     Crawl order is the page's fetched_at, then item_pos, then page_id."""
-    from pillarlens.operators.articles import keep_first
-
-    # One shuffle by crawl window: the end-page aggregate and the join back both reuse it, so every
-    # page is parsed once.
-    items = items.repartition("crawl_id", "corp", "ds")
-    stops = page_stop(items)
-    kept = kept_items(items, stops).select(
+    kept = kept_items(items).select(
         "page_id", "item_pos", "corp", "time", "ds", "start", "news", "title", "summary", "fetched_at"
     )
-    first = keep_first(kept, [*scope, "summary"], ["fetched_at", "item_pos", "page_id"])
-    return first.drop("fetched_at")
+    return keep_first(kept, [*scope, "summary"], ["fetched_at", "item_pos", "page_id"]).drop("fetched_at")

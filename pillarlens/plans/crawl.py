@@ -152,15 +152,15 @@ def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     and complete items on kept pages.
 
     Fetch counts come from the page table alone (no page text read); kept pages and items come from the
-    parsed usable pages, aggregated per window first and then per run."""
+    parsed usable pages, which are written once, aggregated per window and then per run."""
     pages_df = _pages(spark, data_dir)
     fetches = pages_df.groupBy("crawl_id", "corp").agg(
         F.count("*").alias("n_fetches"),
         F.sum((F.col("status") != 200).cast("int")).cast("bigint").alias("n_refused"),
     )
-    items = pages.extract_items(pages_df).repartition("crawl_id", "corp", "ds")
+    items = common.write_and_read(pages.extract_items(pages_df), session.work_path(spark, "page_items"))
     stops = pages.page_stop(items)
-    kept = pages.kept_items(items, stops).groupBy("crawl_id", "corp").agg(F.count("*").alias("n_items_kept"))
+    kept = pages.kept_items(items).groupBy("crawl_id", "corp").agg(F.count("*").alias("n_items_kept"))
     per_run = stops.groupBy("crawl_id", "corp").agg(
         F.count("*").alias("n_windows"),
         F.sum(F.col("complete").cast("int")).cast("bigint").alias("n_windows_complete"),

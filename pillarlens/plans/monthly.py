@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarlens import session
 from pillarlens.functions import calendar, text
 from pillarlens.operators import articles, bayes, scores
-from pillarlens.plans import backfill, common
+from pillarlens.plans import backfill, common, sql_fragments
 from pillarlens.schemas import COUNTERS
 from pillarlens.sources.tables import read_table
 
@@ -69,13 +69,17 @@ def monthly_increment(spark: SparkSession, data_dir: str, as_of: _dt.date | str
     return run_monthly_increment(spark, data_dir, as_of, session.work_path(spark, "monthly_scores"))
 
 
+def run_date(delay_days: int) -> Column:
+    """When the month of an article's ``time`` is scored: so many days after the first of the next month, 00:00 UTC."""
+    return calendar.utc_midnight(F.date_add(F.add_months(calendar.month_start("time"), 1), delay_days))
+
+
 def replay_frame(
     spark: SparkSession, data_dir: str, months: list[str], model: DataFrame, delay_days: int, flags: DataFrame | None = None
 ) -> DataFrame:
     """The monthly runs of several months in one plan: each month sees rows delivered by its own run date."""
     news = read_table(spark, data_dir, "news_nouns").where(F.col("time").isin(*months))
-    run_date = calendar.utc_midnight(F.date_add(F.add_months(calendar.month_start("time"), 1), delay_days))
-    news = news.where(F.col("ingested_at") < run_date)
+    news = news.where(F.col("ingested_at") < run_date(delay_days))
     grid = scores.company_months(common.companies(spark, data_dir), months[0], months[-1]).where(F.col("time").isin(*months))
     flags = flags if flags is not None else common.lexicon_flags(spark, data_dir)
     return batch_scores(news, model, flags, grid)
@@ -118,6 +122,32 @@ def monthly_replay(spark: SparkSession, data_dir: str, delay_days: int = 7) -> D
     return run_monthly_replay(spark, data_dir, session.work_path(spark, "replay_scores"), delay_days)
 
 
+def run_rescore_late_months(spark: SparkSession, data_dir: str, table_path: str, delay_days: int = 7, model: DataFrame | None = None) -> DataFrame:
+    """Score again every company month with news delivered after its run, and replace only those rows of the table.
+
+    Returns the rows written. The months they touch are merged and checkpointed before they are replaced, since
+    the job reads the files it overwrites. A second run on the same news writes the same rows."""
+    news = read_table(spark, data_dir, "news_nouns")
+    late = news.where(F.col("ingested_at") >= run_date(delay_days)).select("corp", "time").distinct()
+    stale = scores.company_months(common.companies(spark, data_dir)).join(late, ["corp", "time"], "left_semi")
+    stale = common.write_and_read(stale, session.work_path(spark, "stale_months"))
+    model = model if model is not None else common.trained_model(spark, data_dir)
+    delivered = news.join(stale, ["corp", "time"], "left_semi")
+    frame = batch_scores(delivered, model, common.lexicon_flags(spark, data_dir), stale)
+    scored = common.write_and_read(frame.select(*SCORE_COLUMNS), session.work_path(spark, "rescored"))
+    current = read_scores(spark, table_path).join(scored.select("year", "month").distinct(), ["year", "month"], "left_semi")
+    others = current.join(scored, ["corp", "year", "month"], "left_anti").select(*SCORE_COLUMNS)
+    write_months(others.union(scored).checkpoint(), table_path)
+    return scored
+
+
+def rescore_late_months(spark: SparkSession, data_dir: str, delay_days: int = 7) -> DataFrame:
+    """Catch-up after the monthly runs: the company months that late news made stale, scored on all their news."""
+    model, table_path = common.trained_model(spark, data_dir), session.work_path(spark, "caught_up_scores")
+    run_monthly_replay(spark, data_dir, table_path, delay_days, model=model)
+    return run_rescore_late_months(spark, data_dir, table_path, delay_days, model)
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company months where the full backfill and the monthly replay disagree, with the differences."""
     model = common.trained_model(spark, data_dir)
@@ -162,3 +192,14 @@ SELECT b.corp, b.year, b.month,
 FROM ({backfill.BACKFILL_SCORES_SQL}) b JOIN ({MONTHLY_REPLAY_SQL}) r USING (corp, year, month)
 WHERE b.eg <> r.eg OR b.eb <> r.eb OR b.sg <> r.sg OR b.sb <> r.sb OR b.gg <> r.gg OR b.gb <> r.gb
 """
+
+RESCORE_LATE_MONTHS_SQL = sql_fragments.with_ctes(
+    sql_fragments.scoring_ctes("SELECT * FROM news_nouns", "corp, time"), sql_fragments.TRAINED_MODEL,
+    sql_fragments.batch_predictions("corp, time"), sql_fragments.CALENDAR.replace("grid AS", "months AS"),
+    """
+grid AS (
+  SELECT DISTINCT m.corp, m.time FROM months m JOIN news_nouns n ON n.corp = m.corp AND n.time = m.time
+  WHERE n.ingested_at >= timezone('UTC', strptime(m.time || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 7 DAY))
+""",
+    sql_fragments.COUNTERS_FROM_PRED,
+) + sql_fragments.COUNTERS_SELECT

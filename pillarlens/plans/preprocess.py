@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pillarlens import session
 from pillarlens.functions import text
 from pillarlens.operators import articles, nouns
+from pillarlens.plans import common
 from pillarlens.plans import sql_fragments as q
 from pillarlens.sources import csv as csv_io
 from pillarlens.sources.tables import read_table
@@ -45,8 +46,11 @@ def noun_articles(raw: DataFrame, noun_dict: DataFrame) -> DataFrame:
 
 
 def run_preprocess(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the headerless per-company article files that scoring reads, replacing out_path."""
+    """Write the headerless per-company article files that scoring reads, replacing out_path.
+
+    The articles are reduced once, into a table that the files and the caller both read."""
     reduced = noun_articles(_raw(spark, data_dir), read_table(spark, data_dir, "noun_dict"))
+    reduced = common.write_and_read(reduced, session.work_path(spark, "noun_articles"))
     csv_io.write_article_files(reduced, out_path, header=False)
     return reduced
 

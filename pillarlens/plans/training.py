@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pillarlens import session
@@ -39,14 +41,19 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_save(spark, data_dir, session.work_path(spark, "sentiment_model"))
 
 
+def evaluation_rows(labelled: DataFrame) -> DataFrame:
+    """Rows with no null field and a 0/1 label, with label_int and tokens; repeated rows stay."""
+    rows = articles.drop_null_any(labelled, ["time", "news", "title", "summary", "label"])
+    rows = rows.withColumn("label_int", label_to_int("label")).where(F.col("label_int").isin(*bayes.CLASSES))
+    return rows.withColumn("tokens", text.tokens("summary"))
+
+
 def evaluate(spark: SparkSession, labelled: DataFrame, model: DataFrame) -> DataFrame:
-    """Accuracy over rows with no null field and a 0/1 label; repeated rows count each time.
+    """Accuracy over the evaluation rows; repeated rows count each time.
 
     The idf is fitted over all evaluation rows (repeats included). Copies share an article_id and
     their text, so each distinct article is classified once and weighted by its copies."""
-    rows = articles.drop_null_any(labelled, ["time", "news", "title", "summary", "label"])
-    rows = rows.withColumn("label_int", label_to_int("label")).where(F.col("label_int").isin(0, 1))
-    rows = rows.withColumn("tokens", text.tokens("summary"))
+    rows = evaluation_rows(labelled)
     idf = features.idf_fit(rows, scope=())
     distinct = rows.groupBy("article_id", "label_int", "tokens").agg(F.count("*").alias("n_copies"))
     pred = bayes.classify(distinct, model, idf_scope=(), idf=idf)
@@ -62,6 +69,36 @@ def training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(spark, _labelled(spark, data_dir), model)
 
 
+def cross_validate(spark: SparkSession, labelled: DataFrame, k: int, models_path: str) -> DataFrame:
+    """Per fold (article_id modulo k): how a model trained on the other folds judges the fold's articles.
+
+    Each fold's model is saved under models_path. The folds are then judged in one plan, every article by the
+    weights of its own fold, whose idf is fitted over the fold's evaluation rows. A fold without any has no row."""
+    fold = F.pmod(F.col("article_id"), F.lit(k)).cast("int")
+    train = bayes.training_rows(labelled).withColumn("fold", fold)
+    test = evaluation_rows(labelled).withColumn("fold", fold)
+    judged = []
+    for (f,) in sorted(test.select("fold").distinct().collect()):
+        bayes.save(bayes.fit(train.where(F.col("fold") != f)), f"{models_path}/fold-{f}")
+        model = bayes.load(spark, f"{models_path}/fold-{f}")
+        judged.append(bayes.classify(test.where(F.col("fold") == f), model, idf_scope=()).select("fold", "label_int", "prediction"))
+    if not judged:
+        raise ValueError("no labelled article can be judged")
+    outcome = {"tp": (1, 1), "fn": (1, 0), "fp": (0, 1), "tn": (0, 0)}
+    counts = functools.reduce(DataFrame.union, judged).groupBy("fold").agg(
+        F.count("*").alias("n_test"),
+        *[F.count_if((F.col("label_int") == label) & (F.col("prediction") == p)).alias(n) for n, (label, p) in outcome.items()],
+    )
+    sizes = train.groupBy("fold").agg(F.count("*").alias("n_fold"))  # k rows
+    sizes = sizes.withColumn("n_train", F.sum("n_fold").over(Window.partitionBy()) - F.col("n_fold"))
+    return counts.join(sizes, "fold").select("fold", "n_train", "n_test", *outcome, ((F.col("tp") + F.col("tn")) / F.col("n_test")).alias("accuracy"))
+
+
+def sentiment_cross_validation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Honest accuracy of the classifier: every labelled article is judged by a model trained without it."""
+    return cross_validate(spark, _labelled(spark, data_dir), k, session.work_path(spark, "fold_models"))
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save, then load the model in a new session and classify the scoring articles with it."""
     path = session.work_path(spark, "round_trip_model")

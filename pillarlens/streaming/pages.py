@@ -1,110 +1,35 @@
-"""Streaming crawl intake: stored pages in fetch order to an append-only article table.
+"""Streaming crawl intake: stored pages become result items as they arrive, and items become the article table.
 
-Two keyed steps follow the page parser. Per crawl window, a page's items are released once every
-lower offset of the window has arrived and none of them is an end page (at most one item); an end
-page and everything after it are never released, whenever they arrive. Per (company, summary), the
-first released copy in crawl order is appended and later ones are dropped. Both keep their state in
-the state store, so a restart on the same checkpoint resumes without gaps or duplicates."""
+Each page is parsed once, when it arrives, and its items are appended to an item table by an exactly-once file sink. A
+later page can show that a window's results ended earlier, or bring an earlier copy of a snippet, so which items are
+articles is decided over the item table after each run. Pages may arrive in any order, and offsets may be missing."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pillarlens import schemas, session
 from pillarlens.operators import pages
-from pillarlens.operators.articles import keep_first
 from pillarlens.streaming import runner
 
-RELEASED = (
-    "page_id long, item_pos int, corp string, time string, ds string, start int, news string, title string, "
-    "summary string, fetched_at timestamp"
-)
-RELEASED_COLS = [c.split()[0] for c in RELEASED.split(", ")]
-WINDOW_STATE = "pages string"
-ARTICLE_COLUMNS = ["page_id", "item_pos", "corp", "time", "ds", "start", "news", "title", "summary"]
-
-
-def _records(items: pd.DataFrame) -> list[dict]:
-    """Item rows as JSON-safe dicts; fetched_at as nanoseconds since the epoch (UTC)."""
-    ts = pd.to_datetime(items["fetched_at"])
-    if ts.dt.tz is not None:
-        ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
-    frame = items[RELEASED_COLS].assign(fetched_at=ts.astype("int64"))
-    return json.loads(frame.to_json(orient="records"))
-
-
-def _release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Window step: remember each offset's first usable page; release pages below the end page in order."""
-    known = json.loads(state.get[0]) if state.exists else {}
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["fetched_at", "page_id", "item_pos"], na_position="first")
-    for start, group in pdf.groupby("start", sort=False):
-        key_s = str(int(start))
-        if key_s in known:
-            continue
-        first_page = group.iloc[0].page_id
-        page = group[group.page_id == first_page]
-        items = page[page.item_pos.notna() & page.news.notna() & page.title.notna() & page.summary.notna()]
-        known[key_s] = {"n": int(page.n_items.iloc[0]), "released": False, "items": _records(items)}
-    out = []
-    expected = 1
-    while str(expected) in known:
-        entry = known[str(expected)]
-        if entry["n"] <= 1:
-            break
-        if not entry["released"]:
-            out.extend(entry["items"])
-            entry["released"], entry["items"] = True, []
-        expected += 10
-    state.update((json.dumps(known),))
-    if out:
-        frame = pd.DataFrame(out, columns=RELEASED_COLS)
-        frame["fetched_at"] = pd.to_datetime(frame["fetched_at"], unit="ns")
-        yield frame
-
-
-OUTPUT = (
-    "page_id long, item_pos int, corp string, time string, ds string, start int, news string, title string, "
-    "summary string, digest string, batch long"
+ARTICLE_TABLE = (
+    "page_id long, item_pos int, corp string, time string, ds string, start int, news string, title string, summary string"
 )
-
-
-def _append_new_articles(out: str):
-    """Keeper step per micro-batch: the earliest released copy of each (corp, summary) not yet appended.
-
-    Output rows carry a digest of the summary, so the check against earlier batches reads one narrow
-    column. A replayed batch id replaces its own partition, so nothing is appended twice."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cand = batch.withColumn("digest", F.sha2("summary", 256))
-        first = keep_first(cand, ["corp", "digest"], ["fetched_at", "item_pos", "page_id"]).drop("fetched_at")
-        if session.path_exists(spark, out):
-            prior = spark.read.schema(OUTPUT).parquet(out).where(F.col("batch") < batch_id).select("corp", "digest")
-            first = first.join(prior, ["corp", "digest"], "left_anti")
-        first.withColumn("batch", F.lit(batch_id).cast("long")).select(*[c.split()[0] for c in OUTPUT.split(", ")]).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
-
-    return merge
+ARTICLE_COLUMNS = [c.split()[0] for c in ARTICLE_TABLE.split(", ")]
 
 
 def run_extract_articles(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Append each company's new articles once as stored pages stream in."""
-    session.ship_package(spark)
-    runner.use_rocksdb_state(spark)
+    """Take in the pages that have arrived and bring the article table under out up to date.
+
+    out holds two tables: items, which only grows, and articles, which each run replaces."""
     stream = runner.file_stream(spark, landing, schemas.SEARCH_PAGES, files_per_batch)
-    ok = stream.where(F.col("status") == 200).select(*pages.PAGE_COLUMNS, "html")
-    items = ok.mapInPandas(pages._parse_batches, pages.ITEM_SCHEMA)
-    released = items.groupBy("crawl_id", "corp", "ds").applyInPandasWithState(
-        _release, RELEASED, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    runner.run_until_caught_up(released.writeStream.outputMode("append").foreachBatch(_append_new_articles(out)), checkpoint)
-    found = spark.read.schema(OUTPUT).parquet(out) if session.path_exists(spark, out) else spark.createDataFrame([], OUTPUT)
-    return found.select(*ARTICLE_COLUMNS)
+    sink = pages.parse_pages(stream).writeStream.format("parquet").outputMode("append").option("path", f"{out}/items")
+    runner.run_until_caught_up(sink, checkpoint)
+    if not session.path_exists(spark, f"{out}/items"):
+        return spark.createDataFrame([], ARTICLE_TABLE)
+    items = spark.read.schema(pages.ITEM_SCHEMA).parquet(f"{out}/items")
+    first_fetches = pages.usable_pages(items.withColumn("status", F.lit(200)))
+    found = pages.crawled_articles(items.join(first_fetches, "page_id", "left_semi"))
+    found.select(*ARTICLE_COLUMNS).write.mode("overwrite").parquet(f"{out}/articles")
+    return spark.read.schema(ARTICLE_TABLE).parquet(f"{out}/articles")

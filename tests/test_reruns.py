@@ -73,3 +73,38 @@ def test_coverage_has_every_company_month(spark, small_dir):
     rows = crawl.company_month_coverage(spark, small_dir).collect()
     assert len(rows) == 40 * 82 and len({(r.corp, r.time) for r in rows}) == len(rows)
     assert sum(r.n_articles for r in rows) > 0 and all(r.windows_done <= r.windows_crawled for r in rows)
+
+
+def test_coverage_by_hand(spark, scratch, small_dir):
+    """Window 1 of A ends at offset 11 (one item); its gap, resume point and coverage follow from that."""
+    from pillarlens.sources.tables import read_table
+
+    pages = page(spark, 1, "A", 1, [1, 2]).union(page(spark, 2, "A", 11, [3])).union(page(spark, 3, "B", 1, [4, 5]))
+    pages = pages.union(page(spark, 4, "C", 1, [], status=429))
+    pages.write.parquet(f"{scratch}/search_pages.parquet")
+    rows = [(c, c.lower(), "x", 2000, c != "D") for c in "ABCD"]
+    columns = "corp string, slug string, sector string, listed_year int, enabled boolean"
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/companies.parquet")
+    read_table(spark, small_dir, "news_nouns").limit(0).write.parquet(f"{scratch}/news_nouns.parquet")
+
+    frontier = {r.corp: (r.last_start, r.next_start) for r in crawl.crawl_resume_frontier(spark, scratch).collect()}
+    assert frontier == {"B": (1, 11), "C": (None, 1)}
+    gaps = crawl.crawl_gaps(spark, scratch, "201803", "201803").collect()
+    assert {(r.corp, r.ds[-2:], r.started) for r in gaps} == {
+        ("A", "16", False), ("B", "01", True), ("B", "16", False), ("C", "01", False), ("C", "16", False),
+    }
+    covered = {r.corp: tuple(r)[2:] for r in crawl.company_month_coverage(spark, scratch).where("time = '201803'").collect()}
+    assert covered == {"A": (1, 1, 1, 0), "B": (1, 0, 1, 0), "C": (0, 0, 0, 0), "D": (0, 0, 0, 0)}
+
+
+def parsers(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas")
+
+
+def test_pages_are_parsed_once(spark, small_dir):
+    from pillarlens.operators import pages
+    from pillarlens.sources.tables import read_table
+
+    items = pages.extract_items(read_table(spark, small_dir, "search_pages"))
+    for frame in (pages.page_stop(items), pages.crawled_articles(items), crawl.crawl_gaps(spark, small_dir), crawl.crawl_resume_frontier(spark, small_dir)):
+        assert parsers(frame) == 1
