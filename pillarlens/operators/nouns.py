@@ -23,21 +23,21 @@ def extract_nouns(articles: DataFrame, nouns: DataFrame, carry: tuple[str, ...]
     """article_id, the carried columns and ``nouns``: one row per distinct article with a non-null summary.
 
     Every article keeps at least one row through the outer explodes, so articles whose words match
-    nothing come out with an empty list."""
+    nothing come out with an empty list. Words and prefixes carry the id alone; the other columns join at the end."""
     max_len = nouns.agg(F.max(F.length("noun"))).first()[0] or 0
     dict_b = sizing.broadcast_if_small(nouns.select(F.col("noun").alias("prefix"), F.lit(True).alias("_hit")))
-    keys = ["article_id", *carry]
-    arts = articles.where(F.col("summary").isNotNull()).dropDuplicates(["article_id"]).select(*keys, "summary")
-    words = arts.select(*keys, F.posexplode_outer(text.words("summary")).alias("wpos", "word"))
+    arts = articles.where(F.col("summary").isNotNull()).dropDuplicates(["article_id"])
+    words = arts.select("article_id", F.posexplode_outer(text.words("summary")).alias("wpos", "word"))
     lengths = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(max(max_len, 1))))
     prefixes = words.select(
-        *keys, "wpos", F.explode_outer(F.transform(lengths, lambda n: F.substring(F.col("word"), 1, n))).alias("prefix")
+        "article_id", "wpos", F.explode_outer(F.transform(lengths, lambda n: F.substring(F.col("word"), 1, n))).alias("prefix")
     )
     matched = prefixes.join(dict_b, "prefix", "left").select(
-        *keys, "wpos", F.when(F.col("_hit"), F.col("prefix")).alias("noun")
+        "article_id", "wpos", F.when(F.col("_hit"), F.col("prefix")).alias("noun")
     )
-    best = matched.groupBy(*keys, "wpos").agg(F.max_by("noun", F.length("noun")).alias("noun"))
-    per_article = best.groupBy(*keys).agg(
+    best = matched.groupBy("article_id", "wpos").agg(F.max_by("noun", F.length("noun")).alias("noun"))
+    per_article = best.groupBy("article_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("noun").isNotNull(), F.struct("wpos", "noun")))).alias("ps")
     )
-    return per_article.select(*keys, F.transform("ps", lambda p: p["noun"]).alias("nouns"))
+    found = per_article.select("article_id", F.transform("ps", lambda p: p["noun"]).alias("nouns"))
+    return arts.select("article_id", *carry).join(found, "article_id")
