@@ -36,10 +36,12 @@ def families(spark: SparkSession, path: str) -> list[str]:
 def load(spark: SparkSession, path: str, writes: DataFrame, batch: int = 0) -> None:
     """Resolve writes (row_key, family, qualifier, value, seq) per cell and store them as one batch.
 
-    Fails on a family the table does not declare. Reloading the same batch id replaces it."""
+    Fails on a family the table does not declare. Reloading the same batch id replaces it. Files are sorted by row
+    key, so a lookup can skip most of their parts."""
     checked = cell_ops.check_families(writes, families(spark, path))
     resolved = cell_ops.resolve(checked).withColumn("batch", F.lit(batch).cast("bigint"))
-    resolved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+    by_row = resolved.sortWithinPartitions("batch", "row_key")
+    by_row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
         f"{path}/writes"
     )
 
