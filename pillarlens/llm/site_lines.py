@@ -1,11 +1,13 @@
 """Drop boilerplate lines: those that a large share of a site's pages contain.
 
-Only 64-bit line hashes are counted and moved, never the lines. Copies of a page count as one page, so a page that a site
-publishes many times doesn't turn its own text into boilerplate.
+Only 64-bit line hashes are counted and moved, never the lines. Copies and near copies of a page count as one page, so a
+page that a site publishes many times doesn't turn its own text into boilerplate.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,28 +19,74 @@ MAX_SHARE = 0.01
 LEAST_PAGES = 4
 # Sites whose line lists are sent to every executor. A list has at most (lines per page / MAX_SHARE) entries.
 MAX_BROADCAST_SITES = 10_000
+# Characters from which a line tells articles apart; shorter ones are mostly menu entries.
+LONG_LINE = 20
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """(site, lines): the hashes of each site's boilerplate lines. A null site is a site of its own, named ''.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df, written to the work folder and read from there."""
+    path = session.work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
-    A line counts once per page and must hold more than white space."""
-    lines = "array_distinct(transform(filter(split(text, '\\n'), l -> l rlike '[^ \\\\x09-\\\\x0D]'), l -> xxhash64(l)))"
-    pages = (
-        docs.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.xxhash64("text").alias("page"), F.expr(lines).alias("lines"))
-        .filter("text is not null").groupBy("site", "page").agg(F.first("lines").alias("lines"))
+def distinct_pages(docs: DataFrame, site: str) -> DataFrame:
+    """(site, lines, n_long) per different text: the hashes of its lines that hold more than white space, long lines first."""
+    lines = docs.filter("text is not null").select(
+        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.xxhash64("text").alias("page"),
+        F.expr("filter(split(text, '\\n'), l -> l rlike '[^ \\\\x09-\\\\x0D]')").alias("lines"),
     )
-    path = session.work_path(docs.sparkSession, "page-lines")
-    pages.drop("page").write.parquet(path)
-    pages = docs.sparkSession.read.schema("site string, lines array<bigint>").parquet(path)
+    long, short = (f"array_distinct(transform(filter(lines, l -> length(l) {than} {LONG_LINE}), l -> xxhash64(l)))" for than in (">=", "<"))
+    hashed = lines.select("site", "page", F.expr(long).alias("long"), F.expr(short).alias("short"))
+    pages = hashed.select("site", "page", F.concat("long", "short").alias("lines"), F.size("long").alias("n_long"))
+    return pages.groupBy("site", "page").agg(F.first("lines").alias("lines"), F.first("n_long").alias("n_long")).drop("page")
+
+
+def common_lines(pages: DataFrame, max_share: float, least_pages: int) -> DataFrame:
+    """(site, lines, partial): hashes of lines on more than max_share of a site's pages, and those of them on half of its pages at most."""
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
     counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages)
     return (
         counts.join(sizing.broadcast_if_small(totals), "site").filter(F.col("n") > max_share * F.col("total"))
-        .groupBy("site").agg(F.collect_list("line").alias("lines"))
+        .groupBy("site").agg(F.collect_list("line").alias("lines"), F.collect_list(F.expr("if(2 * n <= total, line, null)")).alias("partial"))
     )
 
 
+def boilerplate_lines(docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """(site, lines): the hashes of each site's boilerplate lines. A null site is a site of its own, named ''.
+
+    A line counts once per page. Pages are near copies when three quarters or more of their long lines are common ones;
+    lines on over half of a site's pages are its template and don't count for that. Near copies become one page, and the
+    lines of sites that had some are counted again, until none are left."""
+    pages, settled = stored(distinct_pages(docs, site), "page-lines"), []
+    while True:
+        common = stored(common_lines(pages, max_share, least_pages), "common-lines")
+        copies = stored(with_shared(pages, common).filter("is_copy").drop("is_copy"), "near-copies")
+        # A changed line can be a copy's smallest one or its largest one, but is seldom both.
+        merged = copies
+        for key in ("low", "high"):
+            merged = merged.groupBy("site", F.col(key).alias("key")).agg(*[F.first(c).alias(c) for c in copies.columns[1:]]).drop("key")
+        merged = stored(merged, "merged-copies")
+        left = merged.groupBy("site").agg(F.count("*").alias("left"))
+        changed = stored(copies.groupBy("site").agg(F.count("*").alias("n")).join(left, "site").filter("left < n").select("site"), "changed-sites")
+        if changed.isEmpty():
+            return reduce(DataFrame.unionByName, settled, common.select("site", "lines"))
+        changed = sizing.broadcast_if_small(changed)
+        settled.append(common.select("site", "lines").join(changed, "site", "left_anti"))
+        others = with_shared(pages.join(changed, "site", "left_semi"), common).filter("not is_copy")
+        merged = merged.join(changed, "site", "left_semi")
+        pages = stored(others.select(*pages.columns).unionByName(merged.select(*pages.columns)), "page-lines")
+
+
+def with_shared(pages: DataFrame, common: DataFrame) -> DataFrame:
+    """pages with is_copy, whether a page is a near copy, and the smallest and largest hash of the long lines it shares with some."""
+    lists = sizing.broadcast_if_small(common.withColumnRenamed("lines", "common"), MAX_BROADCAST_SITES)
+    long = pages.join(lists, "site", "left").withColumn("long", F.slice("lines", F.lit(1), F.col("n_long")))
+    shared = long.withColumn("shared", F.array_intersect("long", "partial")).withColumn("own", F.size(F.array_except("long", "common")))
+    is_copy = F.coalesce((F.size("shared") > 0) & (3 * F.col("own") <= F.size("shared")), F.lit(False))
+    return shared.select(*pages.columns, F.array_min("shared").alias("low"), F.array_max("shared").alias("high"), is_copy.alias("is_copy"))
+
+
 def drop_site_boilerplate(
     docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, least_pages: int = LEAST_PAGES
 ) -> DataFrame:
@@ -46,9 +94,7 @@ def drop_site_boilerplate(
 
     Lines are separated by newlines; the others keep their order and content. A page that would lose all its words is
     left as it is, for it has no text of its own to set free. A null text stays null, with 0 lines dropped."""
-    path = session.work_path(docs.sparkSession, "boilerplate")
-    boilerplate_lines(docs, site, max_share, least_pages).write.parquet(path)
-    known = docs.sparkSession.read.schema("site string, lines array<bigint>").parquet(path)
+    known = boilerplate_lines(docs, site, max_share, least_pages)
     known = sizing.broadcast_if_small(known.select(F.col("site").alias("_site"), F.col("lines").alias("_lines")), MAX_BROADCAST_SITES)
     marked = docs.drop("dropped_lines").join(known, F.coalesce(F.col(site).cast("string"), F.lit("")) == F.col("_site"), "left")
     kept = "filter(split(text, '\\n'), l -> not array_contains(_lines, xxhash64(l)))"

@@ -106,6 +106,23 @@ def test_site_lines(spark):
     assert got[8] == (None, 0) and got[9] == ("", 0) and got[12] == ("copied\npage", 0)
 
 
+@pytest.mark.parametrize("copies, changes", [(120, 1), (120, 4), (250, 2)])
+def test_near_copies_of_a_page_keep_their_text(spark, copies, changes):
+    """Made-up pages: articles of their own, and two articles that the site publishes many times with changed lines."""
+    rng = random.Random(copies + changes)
+    footer = "home\n" + prose(1, 12)
+    texts = ["\n".join([prose(1000 * i + j, 8) for j in range(6)]) for i in range(1, 300)] + ["\n".join(["short", str(i)]) for i in range(50)]
+    for article, n in ((1, copies), (2, 8)):
+        lines = [prose(-1000 * article - j, 8) for j in range(20)]
+        for i in range(n):
+            changed = rng.sample(range(20), changes)
+            texts.append("\n".join(prose(f"{article} {i} {j}", 8) if j in changed else line for j, line in enumerate(lines)))
+    frame = spark.createDataFrame([(i, f"{t}\n{footer}", "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in site_lines.drop_site_boilerplate(frame).collect()}
+    wrong = [i for i, t in enumerate(texts) if got[i] != (t.removeprefix("short\n"), 2 + t.startswith("short\n"))]
+    assert not wrong
+
+
 def test_licences(spark, docs):
     text = (licences.Path(licences.__file__).parent / "licences" / "MIT.txt").read_text()
     told = text.replace("<year> <copyright holders>", "2020 A. Person").upper()
