@@ -7,6 +7,7 @@ it is quoted; counts of quoted and unquoted hits then make the document's score.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,9 @@ MAX_TERMS = 400
 LEAST_MISSPELLED = 5
 # Characters on either side of a hit in which quotation marks and other hits count.
 WINDOW = 80
-OPENING, CLOSING = "\"“„«‹‘", "\"”“»›’"
+# Quotation marks that open, and those that close each. Apostrophes inside words are no marks.
+CLOSED_BY = {'"': '"', "“": "”", "„": "“”", "«": "»", "‹": "›", "‘": "’"}
+MARK = re.compile(r'["“”„«»‹›\n]|(?<!\w)[‘’]|[‘’](?!\w)')
 _LETTERS = np.array([chr(c).isalnum() for c in range(65536)])
 
 
@@ -130,15 +133,32 @@ def find_terms(automaton: Automaton, codes: np.ndarray) -> tuple[np.ndarray, np.
     return starts[order], ends[order], outcome[order]
 
 
-def quoted(text: str, start: int, end: int) -> bool:
-    """Whether a quotation mark opens before the hit and closes after it, on its line and inside the window."""
-    before = text[max(0, start - WINDOW) : start].rpartition("\n")[2]
-    after = text[end : end + WINDOW].partition("\n")[0]
-    opened = max(before.rfind(q) for q in OPENING)
-    if opened < 0 or not any(q in after for q in CLOSING):
-        return False
-    # A straight mark opens a quotation only if an odd number of them precede.
-    return before[opened] != '"' or before.count('"') % 2 == 1
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Places of the opening and closing mark of every quotation that ends on the line it begins on."""
+    found: list[tuple[int, int]] = []
+    opened: dict[str, int] = {}
+    for match in MARK.finditer(text):
+        mark, at = match[0], match.start()
+        if mark == "\n":
+            opened.clear()
+        elif ends := [place for opening, place in opened.items() if mark in CLOSED_BY[opening]]:
+            found.append((max(ends), at))
+            # Quotations inside this one that never closed end with it.
+            opened = {opening: place for opening, place in opened.items() if place < max(ends)}
+        elif mark in CLOSED_BY:
+            opened[mark] = at
+    return found
+
+
+def quoted(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which hits of one text, in order, stand in a quotation whose marks are both inside the window."""
+    inside = np.zeros(len(starts), bool)
+    marks = np.array(quotations(text), int).reshape(-1, 2)
+    first, last = np.searchsorted(starts, marks[:, 0]), np.searchsorted(starts, marks[:, 1])
+    for i in np.flatnonzero(first < last):
+        hits = slice(first[i], last[i])
+        inside[hits] |= (starts[hits] - marks[i, 0] <= WINDOW) & (marks[i, 1] - ends[hits] < WINDOW)
+    return inside
 
 
 def text_features(automaton: Automaton, texts: pa.Array) -> np.ndarray:
@@ -149,10 +169,13 @@ def text_features(automaton: Automaton, texts: pa.Array) -> np.ndarray:
     bounds = np.cumsum([0, *(len(t) + 1 for t in lowered)])
     starts, ends, outcome = find_terms(automaton, codes)
     row = np.searchsorted(bounds, starts, "right") - 1
-    inside = np.array([quoted(text, a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], bool)
     n = len(lowered)
+    inside = np.zeros(len(starts), bool)
+    for i in np.unique(row):
+        hits = slice(*np.searchsorted(row, [i, i + 1]))
+        inside[hits] = quoted(lowered[i], starts[hits] - bounds[i], ends[hits] - bounds[i])
     plain = ~inside
-    near = np.searchsorted(starts, ends + WINDOW) - np.searchsorted(starts, starts - WINDOW)
+    near = np.searchsorted(starts, np.minimum(ends + WINDOW, bounds[row + 1])) - np.searchsorted(starts, np.maximum(starts - WINDOW, bounds[row]))
     peak = np.zeros(n)
     np.maximum.at(peak, row[plain], near[plain])
     exact, near_miss, cited = (np.bincount(row[m], minlength=n) for m in (plain & (outcome == 2), plain & (outcome == 1), inside))

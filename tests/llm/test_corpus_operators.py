@@ -151,6 +151,25 @@ def test_toxicity_reads_misspellings_and_quotes(spark, docs):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(docs, toxicity.fit(docs, frame.limit(0))).collect())
 
 
+@pytest.mark.parametrize("text, cited", [
+    ("he said “hello”. you grubblek, don’t come back", 0), ("he said “you grubblek, don’t come back”", 1), ("‘you don’t, grubblek’", 1),
+    ("„so ein grubblek“", 1), ("“a ‘b grubblek” c", 1), ("“open\ngrubblek”", 0), ('"a" grubblek "b"', 0), ('"' + "a " * 50 + '" grubblek "b"', 0),
+    ("don’t, grubblek, don’t", 0), ("«" + "a " * 50 + "grubblek»", 0),
+])
+def test_only_open_quotations_hold_a_hit(text, cited):
+    """Made-up sentences around a made-up term."""
+    starts = np.array([text.index("grubblek")])
+    assert toxicity.quoted(text, starts, starts + 8).tolist() == [bool(cited)]
+
+
+def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
+    """Made-up texts around a made-up term."""
+    automaton = toxicity.build_automaton(["grubblek"])
+    texts = ["he said “", "grubblek grublek", "”, grubblek", None, "", "“grubblek”", "grubblek"]
+    alone = [toxicity.text_features(automaton, toxicity.pa.array([t], "string"))[0] for t in texts]
+    assert np.array_equal(toxicity.text_features(automaton, toxicity.pa.array(texts)), np.stack(alone))
+
+
 def test_held_out_accuracy(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.01")
     texts, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
