@@ -52,6 +52,8 @@ NOTICES = [
     "This work is released under {}", "This software is licensed under {}", "This software is released under {}",
     "This project is licensed under {}", "This page is licensed under {}", "This text is licensed under {}",
 ]
+# Every line whose canonical text is a notice matches this.
+MAY_BE_NOTICE = r"licen[cs]e|released[^\p{L}\p{N}]+under"
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\p{L}\p{N}\n]*(?:c\)|©|\d{4}|<?year|yyyy)[^\n]*$"
 
 
@@ -93,7 +95,7 @@ def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
         F.col("digest").alias("_digest"), F.col("license").alias("_license")
     )
     kept = docs.drop("digest", "license", "notices")
-    lines = F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike("licen[cs]e"))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike(MAY_BE_NOTICE))
     known_notices = notice_digests(spark)
     found = F.transform(lines, lambda line: F.element_at(known_notices, digest(line)))
     notices = F.coalesce(F.array_sort(F.array_distinct(F.array_compact(found))), F.array().cast("array<string>"))

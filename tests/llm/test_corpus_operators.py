@@ -132,6 +132,12 @@ def test_licences(spark, docs):
     assert all(r.license is None and r.notices == [] for r in licences.scan_licences(docs).collect())
 
 
+def test_every_known_notice_is_found(spark):
+    known = [(name, f"x\n* {n.format(said)}.\ny") for name, forms in licences.NAMES.items() for said in forms for n in licences.NOTICES]
+    frame = spark.createDataFrame([(i, text, name) for i, (name, text) in enumerate(known)], "doc_id long, text string, name string")
+    assert [r.text for r in licences.scan_licences(frame).collect() if r.notices != [r.name]] == []
+
+
 def test_quality_rules(spark, docs):
     frame = spark.createDataFrame([(1, prose(1)), (2, "a b c " * 40), (3, None), (4, "x\nx\n#")], "doc_id long, text string")
     got = {r.doc_id: r for r in target_likeness.quality_rules(frame, frame.filter("doc_id = 1")).collect()}
