@@ -75,8 +75,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: two different sampled segmentations, with their lengths, checksums and inclusion scores."""
-    return segmentations.sample_segmentations(texts(spark, data_dir), with_ids=False).drop("ids")
+    """Per document: two different sampled segmentations, with their lengths, inclusion scores, and checksums of ids and decoded text."""
+    decoded = segmentations.decode_pieces(segmentations.sample_segmentations(texts(spark, data_dir)))
+    return decoded.withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pillarlens import session
 from pillarlens.llm import wordhash
@@ -33,6 +35,8 @@ BYTE_WEIGHT = -12.0
 RARE = 1e-4
 # Text whose words are weighed together. More text repeats more words, but takes more memory.
 BATCH_BYTES = 2 << 20
+# Segmentations decoded at a time.
+DECODED_ROWS = 256
 NONE = -(1 << 30)
 # Leaves the 20 leading bits of a hash.
 LEADING = np.uint64(44)
@@ -75,10 +79,6 @@ class Vocabulary:
         known = self.hashes[place] == hashes
         return at[known], place[known]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of a segmentation given as little-endian 32-bit ids."""
-        return self.processor.decode(np.frombuffer(ids, np.int32).tolist())
-
 
 def char_codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -259,16 +259,37 @@ def spelled(pieces: np.ndarray, first_byte: int) -> np.ndarray:
     return np.array([i for p in pieces.tolist() for i in ([p] if p >= 0 else [first_byte + b for b in chr(-p).encode()])], np.int32)
 
 
+def shared_model(df: DataFrame, model_file: str | None) -> Broadcast[bytes]:
+    with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), "rb") as f:
+        return df.sparkSession.sparkContext.broadcast(f.read())
+
+
+def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
+    """rows with text, decoded from the little-endian 32-bit piece ids in column ids, which is left out. Null ids give a null text."""
+    session.ship_package(rows.sparkSession)
+    shared = shared_model(rows, model_file)
+    kept = rows.drop("ids", "text")
+    names = [*kept.columns, "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        for batch in batches:
+            for lo in range(0, batch.num_rows, DECODED_ROWS):
+                *columns, ids = batch.slice(lo, DECODED_ROWS).columns
+                texts = [None if i is None else processor.decode(np.frombuffer(i, "<i4").tolist()) for i in ids.to_pylist()]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names)
+
+    return rows.select(*kept.columns, "ids").mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("text", T.StringType())]))
+
+
 def sample_segmentations(docs: DataFrame, model_file: str | None = None, count: int = 2, with_ids: bool = True) -> DataFrame:
     """`count` different segmentations per row: doc_id, sample (from 0), n_pieces, ids_crc32, log_prob, inclusion, ids.
 
-    ids holds piece ids as little-endian 32-bit integers (null unless with_ids); Vocabulary.decode restores the text from
+    ids holds piece ids as little-endian 32-bit integers (null unless with_ids); decode_pieces restores the text from
     them. A text with fewer segmentations of notable weight gives fewer rows. A null or empty text has one, without pieces. Rows with equal
     doc_id and text get equal samples."""
-    spark = docs.sparkSession
-    session.ship_package(spark)
-    with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), "rb") as f:
-        shared = spark.sparkContext.broadcast(f.read())
+    session.ship_package(docs.sparkSession)
+    shared = shared_model(docs, model_file)
     names = ["doc_id", "sample", "n_pieces", "ids_crc32", "log_prob", "inclusion", "ids"]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
 

@@ -202,6 +202,14 @@ def test_segmentations_restore_the_text(docs):
     assert set(seen) == set(texts) and sorted(rows) == sorted(segmentations.sample_segmentations(docs, count=3).collect())
 
 
+def test_decoded_segmentations_equal_the_text(docs):
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    samples = segmentations.sample_segmentations(docs)
+    rows = segmentations.decode_pieces(samples).collect()
+    assert {r.doc_id for r in rows} == set(texts) and all(r.text == texts[r.doc_id] for r in rows)
+    assert {r.text for r in segmentations.decode_pieces(samples.withColumn("ids", F.lit(None).cast("binary"))).collect()} == {None}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for made in (packing.pack(none), near_duplicates.near_duplicates(none), site_lines.drop_site_boilerplate(none), token_counts.token_counts(none)):
