@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarlens.llm import (
+    alignment,
+    disclosure,
     licences,
     line_quality,
     near_duplicates,
@@ -89,3 +91,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_prediction(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much personal data it holds, a digest of where, and these places with those of disclosing words."""
+    found = disclosure.find_personal_data(texts(spark, data_dir))
+    kinds = F.array(*[F.lit(k) for k in disclosure.KINDS])
+    place = lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))
+    base = F.filter("spans", lambda s: s["kind"] < len(disclosure.PATTERNS))
+    digest = F.sha2(F.array_join(F.transform(base, place), ",").cast("binary"), 256)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == disclosure.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, disclosure.PATTERNS), digest.alias("base_sha256"), F.array_join(F.transform("spans", place), ",").alias("spans"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how two tokenizers' cuts of it agree, and how usual its pairings of token ids are in the corpus."""
+    return alignment.align_tokenizers(texts(spark, data_dir)).drop("groups")

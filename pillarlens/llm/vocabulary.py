@@ -45,6 +45,7 @@ class Encoder:
         self._bpe = tiktoken.Encoding("bpe", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={})
         self.special = special
         self._specials = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self.ids = ranks
         self.tokens = list(ranks)
 
     def ordinary(self, text: str) -> list[int]:

@@ -1,10 +1,11 @@
 """Corpus operators on small rows built here: odd cases, brute force and exact round trips. All texts are made up."""
 
 import array
+import hashlib
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pillarlens.llm import (
-    licences, line_quality, near_duplicates, neighbours, packing, segmentations, site_lines, target_likeness, token_counts,
-    toxicity, vocabulary,
+    alignment, disclosure, licences, line_quality, near_duplicates, neighbours, packing, segmentations, site_lines, target_likeness,
+    token_counts, toxicity, vocabulary, word_runs,
 )
 
 ODD = [None, "", " ", "a", "it's  'sub x", "a \n b", "<|endoftext|> b<|endoftext|>", "é ½ 3４ 🙂", "\ta\x0bb c", "word " * 3000, "x" * 5000]
@@ -212,5 +213,136 @@ def test_decoded_segmentations_equal_the_text(docs):
 
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
-    for made in (packing.pack(none), near_duplicates.near_duplicates(none), site_lines.drop_site_boilerplate(none), token_counts.token_counts(none)):
+    for made in (packing.pack(none), near_duplicates.near_duplicates(none), site_lines.drop_site_boilerplate(none), token_counts.token_counts(none),
+                 word_runs.collapse_runs(none), alignment.align_tokenizers(none), disclosure.find_personal_data(none)):
         assert made.count() == 0
+
+
+def brute_runs(words, least_words, least_periods=3):
+    """All runs of a short word list by comparing it with itself at every distance."""
+    best = {}
+    for period in range(1, len(words) // least_periods + 1):
+        i = 0
+        while i < len(words) - period:
+            j = i
+            while j < len(words) - period and words[j] == words[j + period]:
+                j += 1
+            if j - i + period >= max(least_words, least_periods * period):
+                best.setdefault((i, j - i + period), period)
+            i = max(i + 1, j)
+    return sorted((start, length, period) for (start, length), period in best.items())
+
+
+def test_periodic_runs_equal_brute_force(spark):
+    """Made-up texts of few different words, with periodic passages between random ones."""
+    rng, texts = random.Random(5), [*ODD, "\n".join(["a b"] * 40), "a " * 30000, "a b c " * 20 + "d " + "a b c " * 20]
+    for _ in range(80):
+        words = []
+        while len(words) < 120:
+            passage = rng.choices("ab", k=rng.randint(1, 9))
+            words += [passage[i % len(passage)] for i in range(rng.randint(1, 50))]
+        texts.append(" ".join(words))
+    frame = spark.createDataFrame([(i % 70, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, runs string")
+    seen = defaultdict(list)
+    for r in word_runs.collapse_runs(frame, least_words=10).collect():
+        seen[r.text].append(r)
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        runs = brute_runs(words, 10) if len(words) < 9000 else [(0, len(words), 1)]
+        dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+        for r in seen[text]:
+            assert [tuple(x) for x in r.runs] == runs
+            assert r.collapsed == " ".join(w for i, w in enumerate(words) if i not in dropped)
+
+
+def test_tokenizer_alignment_equals_brute_force(spark):
+    texts = [*ODD, "a\0b", "▁x y", "the same", "the same", *(prose(i, 60) for i in range(30))]
+    frame = spark.createDataFrame([(i % 40, t, i) for i, t in enumerate(texts)], "doc_id long, text string, n_a long")
+    first = Tokenizer.from_file(vocabulary.vocabulary_path())
+    first.encode_special_tokens = True
+    second = sentencepiece.SentencePieceProcessor(model_file=vocabulary.vocabulary_path().replace(vocabulary.DEFAULT_FILE, alignment.MODEL_FILE))
+    spelled = {i: t for t, i in vocabulary.Encoder(vocabulary.read_vocabulary()).ids.items()}
+
+    def piece(i):
+        return bytes([int(second.id_to_piece(i)[3:5], 16)]) if second.is_byte(i) else second.id_to_piece(i).replace("▁", " ").encode()
+
+    made, pairs = [], Counter()
+    for text in texts:
+        a, b = first.encode(f" {text}", add_special_tokens=False).ids if text else [], second.encode(text) if text else []
+        bytes_a, bytes_b = [spelled[i] for i in a], [piece(i) for i in b]
+        if b"".join(bytes_a) != b"".join(bytes_b):
+            a = b = bytes_a = bytes_b = []
+        ends_a, ends_b = ({sum(map(len, side[: i + 1])): i for i in range(len(side))} for side in (bytes_a, bytes_b)) if len(a) < 2000 else (None, None)
+        if ends_a is None:
+            ends_a, ends_b = ({int(e): i for i, e in enumerate(np.cumsum(list(map(len, side))))} for side in (bytes_a, bytes_b))
+        links, groups, at_a, at_b = [], [], 0, 0
+        for end in sorted(ends_a.keys() & ends_b.keys()):
+            i, j = ends_a[end] + 1, ends_b[end] + 1
+            links.append((a[i - 1], b[j - 1]))
+            groups.append(",".join(map(str, a[at_a:i])) + "|" + ",".join(map(str, b[at_b:j])))
+            at_a, at_b = i, j
+        made.append((len(a), len(b), links, ";".join(groups)))
+        pairs.update(links)
+    top = Counter()
+    for (_, b), n in pairs.items():
+        top[b] = max(top[b], n)
+    wanted = Counter(
+        (i % 40, n_a, n_b, len(links), sum(pairs[p] == top[p[1]] for p in links), sum(pairs[p] for p in links), groups)
+        for i, (n_a, n_b, links, groups) in enumerate(made)
+    )
+    rows = alignment.align_tokenizers(frame, with_groups=True).collect()
+    assert Counter((r.doc_id, r.n_a, r.n_b, r.n_links, r.n_best, r.count_sum, r.groups) for r in rows) == wanted
+    assert all(r.groups_sha256 == (hashlib.sha256(r.groups.encode()).hexdigest() if r.groups else "") for r in rows)
+
+
+def test_merging_many_runs_adds_every_pair():
+    rng, wanted, rows = np.random.default_rng(2), Counter(), []
+    for _ in range(40):
+        keys = np.unique(rng.integers(0, 5000, 900))
+        totals = rng.integers(1, 9, len(keys))
+        wanted.update(dict(zip(keys.tolist(), totals.tolist(), strict=True)))
+        rows += [(int(keys[lo]), alignment.packed_keys(keys[lo : lo + 100]), alignment.packed(totals[lo : lo + 100])) for lo in range(0, len(keys), 100)]
+    got = list(alignment.with_best(alignment.merged(iter(sorted(rows))), span=50))
+    keys, totals, best = (np.concatenate(x) for x in zip(*got, strict=True))
+    assert dict(zip(keys.tolist(), totals.tolist(), strict=True)) == wanted and (np.diff(keys) > 0).all()
+    assert all(b == (n == max(wanted[k] for k in range(key // 50 * 50, key // 50 * 50 + 50))) for key, n, b in zip(keys.tolist(), totals, best, strict=True))
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    """Made-up addresses and numbers, valid and broken ones."""
+    texts = [
+        *ODD, "a@b", "a@b.c_d@e.f.g", "🙂 x@y.zz é", "1.2.3.4.5.6.7.8", "999.1.1.1 1.1.1.1", "4111 1111 1111 1111-", "4111111111111111 x 4111-1111-1111-1112",
+        "+1 (743) 555-3824 ", "+12", "+1234567890123456 +123456789.", "1" * 30000, "1.1.1.1 " * 5000, "a" * 50000, "a@b.c@d.e",
+    ]
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        luhn = sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+        return {"email": True, "ip": kind == "ip" and max(map(int, value.split("."))) < 256, "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]
+
+    frame = spark.createDataFrame([(i // 2, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
+    got = {r.text: (r.spans, r.clean_text) for r in disclosure.find_personal_data(frame).collect()}
+    for text in texts:
+        wanted = [] if text == "a" * 50000 else sorted(
+            (m.start(), i, m.end()) for i, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, text or "") if valid(kind, m[0]))
+        assert [(s.start, s.kind, s.end) for s in got[text][0]] == wanted
+        assert wanted or got[text][1] == text
+    assert got["🙂 x@y.zz é"][1] == "🙂 [email] é"
+
+
+def test_words_that_disclose_an_address(spark):
+    """A made-up person whose name keeps standing beside their address, and stands once without it."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(200):
+        beside = f" Zelda Quorn, {prose(i, 2)} at zq@mail.example.com, {prose(-i, 2)} at noon" if i % 20 == 0 else " at noon"
+        rows.append((i, prose(rng.random(), 20) + beside + (" Quorn!" if i == 7 else ""), "a"))
+    rows.append((200, "copy of Zelda", "a"))
+    found = {r.doc_id: r for r in disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    words = {i: {s.value for s in r.spans if s.kind == 4} for i, r in found.items()}
+    assert {i for i, w in words.items() if w} == {*range(0, 201, 20), 7} and words[0] == {"Zelda", "Quorn"} and words[7] == {"Quorn"}
+    assert "[removed] [removed], " in found[0].clean_text and " at [email], " in found[0].clean_text and found[7].clean_text.endswith(" noon [removed]!")
