@@ -6,7 +6,7 @@ about an entity e is their pointwise mutual information over all the information
 
     disclosure(t, e) = ln(n(t, e) N / (n(t) n(e))) / ln(N / n(e))
 
-with n(e) the different contexts of e, n(t, e) those that hold t, n(t) the different texts that hold t, and N all texts. It is
+with n(e) the documents' contexts of e, n(t, e) those that hold t, n(t) the documents that hold t, and N all documents. It is
 1 when t never occurs without e. Words above one threshold are made less exact, those above a higher one removed.
 """
 
@@ -106,7 +106,7 @@ def identifiers(text: Column, kind: str) -> Column:
 
 
 def contexts(docs: DataFrame) -> DataFrame:
-    """(entity, words): the words of every different context of every identifier."""
+    """(entity, words, n): the words of every different context of every identifier, and how often it occurs."""
 
     def of_kind(kind: str) -> Column:
         name = {"email": F.lower, "ip": lambda value: value, "card": digits, "phone": digits}[kind]
@@ -115,39 +115,32 @@ def contexts(docs: DataFrame) -> DataFrame:
         return F.coalesce(F.transform(identifiers(F.col("text"), kind), row), F.array())
 
     found = F.concat(*map(of_kind, PATTERNS))
-    rows = docs.select(F.explode(found).alias("m")).select("m.entity", "m.context").distinct()
-    return rows.select("entity", F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))).alias("words"))
+    rows = docs.select(F.explode(found).alias("m")).select("m.entity", "m.context").groupBy("entity", "context").agg(F.count("*").alias("n"))
+    return rows.select("entity", "n", F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))).alias("words"))
 
 
 def disclosing_terms(docs: DataFrame, threshold: float = GENERALISE, least_contexts: int = LEAST_CONTEXTS) -> tuple[DataFrame, DataFrame]:
     """Words that disclose some entity by at least `threshold`, and where they occur: (term, disclosure) and (term, doc_id)."""
     spark = docs.sparkSession
-    # An entity met once can't have a word beside it several times; without those, few words are left to count.
     path = session.work_path(spark, "entity-contexts")
     contexts(docs).write.parquet(path)
-    around = spark.read.schema("entity string, words array<string>").parquet(path)
-    entities = around.groupBy("entity").agg(F.count("*").alias("n_e")).filter(F.col("n_e") >= least_contexts)
-    pairs = (
-        around.select("entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("n_te"))
-        .filter(F.col("n_te") >= least_contexts).join(entities, "entity")
-    )
-    path = session.work_path(spark, "entity-terms")
-    pairs.write.parquet(path)
-    pairs = spark.read.schema("entity string, term string, n_te long, n_e long").parquet(path)
-    empty = spark.createDataFrame([], "term string, disclosure double"), spark.createDataFrame([], "term string, doc_id long")
-    if pairs.isEmpty():
-        return empty
-    candidates = sizing.broadcast_if_small(pairs.select("term").distinct(), MAX_BROADCAST_TERMS)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    path = session.work_path(spark, "term-places")
-    docs.select("doc_id", F.xxhash64("text").alias("page"), F.explode(words).alias("term")).join(candidates, "term").write.parquet(path)
-    places = spark.read.schema("term string, doc_id long, page long").parquet(path)
-    n = docs.filter("text is not null").agg(F.count_distinct(F.xxhash64("text"))).first()[0]
-    held = places.select("term", "page").distinct().groupBy("term").agg(F.count("*").alias("n_t"))
+    around = spark.read.schema("entity string, n long, words array<string>").parquet(path)
+    often = lambda n: [F.sum("n").alias(n), F.count("*").alias("contexts")]
+    entities = around.groupBy("entity").agg(*often("n_e")).filter(F.col("contexts") >= least_contexts).drop("contexts")
+    pairs = around.select("entity", "n", F.explode("words").alias("term")).groupBy("entity", "term").agg(*often("n_te"))
+    pairs = pairs.filter(F.col("contexts") >= least_contexts).drop("contexts").join(entities, "entity")
+    n = docs.filter("text is not null").count()
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")
+    held = docs.select(words).groupBy("term").agg(F.count("*").alias("n_t"))
     joint = F.log(F.col("n_te") * float(n) / (F.greatest("n_t", "n_te") * F.col("n_e")))
     scored = pairs.join(held, "term").filter(F.col("n_e") < n).withColumn("disclosure", joint / F.log(float(n) / F.col("n_e")))
-    terms = scored.groupBy("term").agg(F.max("disclosure").alias("disclosure")).filter(F.col("disclosure") >= threshold)
-    return terms, places.select("term", "doc_id").distinct()
+    path = session.work_path(spark, "disclosing-terms")
+    scored.groupBy("term").agg(F.max("disclosure").alias("disclosure")).filter(F.col("disclosure") >= threshold).write.parquet(path)
+    terms = spark.read.schema("term string, disclosure double").parquet(path)
+    if terms.isEmpty():
+        return terms, spark.createDataFrame([], "term string, doc_id long")
+    # Words in most documents disclose nothing, so few places are left.
+    return terms, docs.select("doc_id", words).join(sizing.broadcast_if_small(terms.select("term"), MAX_BROADCAST_TERMS), "term").distinct()
 
 
 def find_personal_data(docs: DataFrame, threshold: float = GENERALISE, remove: float = REMOVE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
@@ -157,8 +150,8 @@ def find_personal_data(docs: DataFrame, threshold: float = GENERALISE, remove: f
     outside of the others; places are in code points, end exclusive. Of the text of one kind, the leftmost matches count and
     don't overlap; different kinds may. clean_text puts [email] and so on for identifiers, [removed] for words
     whose disclosure is `remove` or more, and for others their first letter and a full stop. A null text has no spans and stays null,
-    an empty one stays empty; a text is searched whole. Copies of a text count once as evidence, and rows that repeat a
-    doc_id are searched for each other's terms. Columns of docs named spans or clean_text are replaced."""
+    an empty one stays empty; a text is searched whole. Copies of a context don't add to the `least_contexts` that a word
+    needs, and rows that repeat a doc_id are searched for each other's terms. Columns of docs named spans or clean_text are replaced."""
     kept = docs.drop("spans", "clean_text")
     terms, places = disclosing_terms(docs.select(F.col("doc_id").cast("long"), "text"), threshold, least_contexts)
     own = places.join(terms, "term").groupBy("doc_id").agg(F.collect_list(F.struct("term", "disclosure")).alias("_terms"))

@@ -1,6 +1,6 @@
 """Find documents that are licence texts, and the licence notices inside others, by digests of canonical text.
 
-Canonical text has lower case, no punctuation, no copyright lines and one spelling for equivalent words, so copies of a
+Canonical text has lower case, no title, punctuation or copyright lines and one spelling for equivalent words, so copies of a
 licence that differ only in these share a digest.
 """
 
@@ -56,6 +56,13 @@ NOTICES = [
 MAY_BE_NOTICE = r"licen[cs]e|released[^\p{L}\p{N}]+under"
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\p{L}\p{N}\n]*(?:c\)|©|\d{4}|<?year|yyyy)[^\n]*$"
 
+# What may stand before a licence's first sentence: lines that are empty, name the licence, or say who holds the rights. A sentence
+# further down may begin a line with "copyright", so there only lines with a year or a sign go.
+HEAD = (
+    r"\A(?:[^\p{L}\p{N}\n]*(?:(?:copyright|\(c\)|©)[^\n]*|all rights reserved[^\p{L}\p{N}\n]*"
+    r"|(?:[\p{L}\p{N}.-]+[ \t\"“”]+){0,6}licen[cs]e(?:[ \t]*\([^)\n]*\))?[^\p{L}\p{N}\n]*|)(?:\n|\z))*+"
+)
+
 
 def canonical(text: Column) -> Column:
     """The text as compared: see the module's description."""
@@ -69,11 +76,16 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def licence_digest(text: Column) -> Column:
+    """Digest of a whole text without its head."""
+    return digest(F.regexp_replace(F.lower(text), HEAD, ""))
+
+
 def known_licences(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """(license, digest) of the licence texts in a folder of <identifier>.txt files, by default those of this package."""
     files = sorted(Path(folder or Path(__file__).parent / "licences").glob("*.txt"))
     texts = spark.createDataFrame([(f.stem, f.read_text(encoding="utf-8")) for f in files], "license string, text string")
-    return texts.select("license", digest(F.col("text")).alias("digest"))
+    return texts.select("license", licence_digest(F.col("text")).alias("digest"))
 
 
 def notice_digests(spark: SparkSession) -> Column:
@@ -99,6 +111,6 @@ def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
     known_notices = notice_digests(spark)
     found = F.transform(lines, lambda line: F.element_at(known_notices, digest(line)))
     notices = F.coalesce(F.array_sort(F.array_distinct(F.array_compact(found))), F.array().cast("array<string>"))
-    marked = kept.withColumns({"digest": digest(F.col("text")), "notices": notices})
+    marked = kept.withColumns({"digest": licence_digest(F.col("text")), "notices": notices})
     joined = marked.join(F.broadcast(known), F.col("digest") == F.col("_digest"), "left")
     return joined.select(*kept.columns, "digest", F.col("_license").alias("license"), "notices")

@@ -26,8 +26,8 @@ from pillarlens.llm.components import connected_components
 from pillarlens.operators import sizing
 
 COORDINATES = 32
-# Documents of similarity 0.75 agree on 24 of 32 coordinates on average, and on fewer than 15 once in several thousand pairs.
-MATCHES = 15
+# Documents of similarity 0.75 agree on 24 of 32 coordinates on average, and on fewer than 12 once in 676,000 pairs.
+MATCHES = 12
 # Documents compared at a time in one list or group.
 BLOCK = 1024
 MAX_BROADCAST_IDS = 1_000_000

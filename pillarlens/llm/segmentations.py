@@ -26,15 +26,13 @@ from pillarlens import session
 from pillarlens.llm import wordhash
 
 DEFAULT_FILE = "piece_bpe_32k.model"
-# Longer runs without a space are cut into lattices of so many characters; no piece crosses such a cut.
-LATTICE = 32
 SPACE = "▁"
 # Log-probability of one byte of a character that has no piece.
 BYTE_WEIGHT = -12.0
-# A word's remaining segmentations are left out when they hold less than this share of its weight.
-RARE = 1e-4
-# Text whose words are weighed together. More text repeats more words, but takes more memory.
-BATCH_BYTES = 2 << 20
+# Shares of a word's weight up to this are rounding errors: no segmentation is left.
+NOTHING = 1e-11
+# Text whose words are weighed together. Tables take about 250 bytes per character of its different words.
+BATCH_BYTES = 1 << 19
 # Segmentations decoded at a time.
 DECODED_ROWS = 256
 NONE = -(1 << 30)
@@ -59,7 +57,8 @@ class Vocabulary:
         for length in range(1, self.longest + 1):
             hashes[sizes == length] = hasher.runs(length)[starts[sizes == length]]
         order = np.argsort(hashes)
-        weight = 1 / (3.0 - np.array([self.processor.get_score(i) for i in ids]))
+        # A piece that merges never make has a score far below all ranks; it counts as the last one.
+        weight = 1 / (3.0 - np.maximum([self.processor.get_score(i) for i in ids], -n))
         self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
         self.ids = np.array(ids, np.int32)[order]
         self.weights = np.log(weight / weight.sum())[order].astype(np.float32)
@@ -98,12 +97,8 @@ class Lattices:
         space = np.concatenate([[False], self.codes == ord(SPACE)])
         begins = space[1:] & ~space[:-1]
         begins[self.bounds[:-1][np.diff(self.bounds) > 0]] = True
-        starts = np.flatnonzero(begins)
-        sizes = np.diff(np.concatenate([starts, [len(self.codes)]]))
-        parts = -(-sizes // LATTICE)
-        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        self.starts = np.repeat(starts, parts) + LATTICE * nth
-        self.sizes = np.minimum(np.repeat(sizes, parts) - LATTICE * nth, LATTICE)
+        self.starts = np.flatnonzero(begins)
+        self.sizes = np.diff(np.concatenate([self.starts, [len(self.codes)]]))
         self.first = np.searchsorted(self.starts, self.bounds)
         hasher = wordhash.SpanHasher(char_values(self.codes))
         _, one, same = np.unique(hasher(self.starts, self.starts + self.sizes), return_index=True, return_inverse=True)
@@ -117,7 +112,7 @@ class Lattices:
         """For every end position of every word: the pieces that end there, and their shares of all paths to it.
 
         Words are in order of falling length, so those that reach a position come first."""
-        reach = np.searchsorted(-size, -np.arange(1, LATTICE + 1), "right")
+        reach = np.searchsorted(-size, -np.arange(1, size.max(initial=0) + 1), "right")
         self.base = np.concatenate([[0, 0], np.cumsum(reach)])
         width, n = vocabulary.longest, int(reach.sum())
         # The words' characters side by side: the word of each, its position there (from 1) and its node.
@@ -128,7 +123,7 @@ class Lattices:
         self.ids = np.full((n, width), NONE, np.int32)
         self.weights = np.full((n, width), -np.inf, np.float32)
         hasher = wordhash.SpanHasher(char_values(codes))
-        for length in range(1, min(width, LATTICE) + 1):
+        for length in range(1, min(width, len(reach)) + 1):
             long_enough = int(size[: reach[length - 1]].sum())
             found, place = vocabulary.find(hasher.runs(length, long_enough))
             last = found + length - 1
@@ -140,20 +135,21 @@ class Lattices:
         code, bare = codes[bare].astype(np.int64), node[bare]
         self.ids[bare, 0] = np.where(code < 128, vocabulary.first_byte + code, -code)
         self.weights[bare, 0] = BYTE_WEIGHT * (1 + (code > 127) + (code > 2047) + (code > 65535))
-        sums = np.full((len(size), width + LATTICE + 1), -np.inf, np.float32)
-        sums[:, width] = 0
+        # Log-weights of all paths to the last positions, the nearest first, and to every node.
+        recent = np.full((len(size), width), -np.inf)
+        recent[:, 0] = 0
+        self.sums = np.zeros(n)
         self.shares = np.ones((n, width), np.float32)
         for p, k in enumerate(reach, 1):
-            if not k:
-                break
             at = slice(self.base[p], self.base[p] + k)
-            longest = min(p, width)
-            paths = self.weights[at, :longest] + sums[:k, width + p - longest : width + p][:, ::-1]
+            paths = self.weights[at] + recent[:k]
             top = paths.max(axis=1, keepdims=True)
             share = np.cumsum(np.exp(paths - top), axis=1)
-            sums[:k, width + p] = top[:, 0] + np.log(share[:, -1])
-            self.shares[at, :longest] = share / share[:, -1:]
-        self.total = sums[np.arange(len(size)), width + size]
+            self.sums[at] = top[:, 0] + np.log(share[:, -1])
+            self.shares[at] = share / share[:, -1:]
+            recent[:k, 1:] = recent[:k, :-1]
+            recent[:k, 0] = self.sums[at]
+        self.total = self.sums[self.base[size] + np.arange(len(size))]
 
     def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path through every word: the piece that begins at each character, and each word's log-probability."""
@@ -173,17 +169,31 @@ class Lattices:
         return pieces, np.minimum(logs, 0)
 
     def draw_other(self, at: int, seen: list[bytes], rng: random.Random) -> tuple[np.ndarray, float]:
-        """A random path through word `at` that is none of those seen."""
-        while True:
-            pieces, log, left = np.full(self.sizes[at], NONE, np.int32), -float(self.total[self.word[at]]), int(self.sizes[at])
-            while left:
-                node = self.base[left] + self.word[at]
-                pick = int(np.searchsorted(self.shares[node], np.float32(rng.random() * 0.9999999), "right"))
-                log += float(self.weights[node, pick])
-                left -= pick + 1
-                pieces[left] = self.ids[node, pick]
-            if pieces.tobytes() not in seen:
-                return pieces, min(log, 0.0)
+        """A random path through word `at` that is none of those seen, however little weight the others have.
+
+        At each step the weight of the seen paths that would still be followed is taken off their piece."""
+        word, left = self.word[at], int(self.sizes[at])
+        pieces, log = np.full(left, NONE, np.int32), -float(self.total[word])
+        followed = []
+        for path in seen:
+            cuts = np.flatnonzero(np.frombuffer(path, np.int32) != NONE)
+            followed.append((cuts[::-1].tolist(), np.exp(word_log(self, at, path))))
+        while left:
+            node = self.base[left] + word
+            options = np.arange(min(left, self.weights.shape[1]))
+            before = np.array([self.sums[self.base[left - k - 1] + word] if left > k + 1 else 0.0 for k in options])
+            chance = np.exp(self.weights[node, : len(options)] + before - self.sums[node])
+            open_to = chance.copy()
+            for cuts, share in followed:
+                open_to[left - cuts[0] - 1] -= share
+            open_to[open_to < NOTHING * chance] = 0
+            pick = int(np.searchsorted(np.cumsum(open_to), rng.random() * open_to.sum(), "right")) if open_to.any() else int(chance.argmax())
+            pick = min(pick, int(np.flatnonzero(chance)[-1]))
+            followed = [(cuts[1:], share / chance[pick]) for cuts, share in followed if left - cuts[0] - 1 == pick]
+            log += float(self.weights[node, pick])
+            left -= pick + 1
+            pieces[left] = self.ids[node, pick]
+        return pieces, min(log, 0.0)
 
 
 def samples(lattices: Lattices, text: int, draws: list[tuple[np.ndarray, np.ndarray]], seed: int) -> list[tuple[np.ndarray, float, float]]:
@@ -206,7 +216,7 @@ def samples(lattices: Lattices, text: int, draws: list[tuple[np.ndarray, np.ndar
         with np.errstate(all="ignore"):
             mass = before + np.log(-np.expm1(logs[since:]))
             best = -np.log(np.exp(-bound) + noise.exponential(size=len(mass)) * np.exp(-mass))
-        best[~(logs[since:] < -RARE)] = -np.inf
+        best[~(logs[since:] < -NOTHING)] = -np.inf
         regions.append([best, path, since])
 
     bound = -np.log(noise.exponential())
@@ -232,7 +242,7 @@ def samples(lattices: Lattices, text: int, draws: list[tuple[np.ndarray, np.ndar
         seen.append(other.tobytes())
         left = 1 - sum(np.exp(word_log(lattices, lo + word, s)) for s in seen)
         region[0][i] = -np.inf
-        if left > RARE:
+        if left > NOTHING:
             mass = found[path][1][:word].sum() + np.log(left)
             region[0][i] = -np.log(np.exp(-bound) + noise.exponential() * np.exp(min(-mass, 700)))
         leave(number, word + 1, bound)
@@ -283,15 +293,15 @@ def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
 
 
 def sample_segmentations(docs: DataFrame, model_file: str | None = None, count: int = 2, with_ids: bool = True) -> DataFrame:
-    """`count` different segmentations per row: doc_id, sample (from 0), n_pieces, ids_crc32, log_prob, inclusion, ids.
+    """`count` different segmentations per row: doc_id, sample (from 0), n_pieces, ids_crc32, log_prob, inclusion, text_crc32, ids.
 
     ids holds piece ids as little-endian 32-bit integers (null unless with_ids); decode_pieces restores the text from
-    them. A text with fewer segmentations of notable weight gives fewer rows. A null or empty text has one, without pieces. Rows with equal
+    them, and text_crc32 is the checksum of that text. A text with fewer segmentations gives fewer rows. A null or empty text has one, without pieces. Rows with equal
     doc_id and text get equal samples."""
     session.ship_package(docs.sparkSession)
     shared = shared_model(docs, model_file)
-    names = ["doc_id", "sample", "n_pieces", "ids_crc32", "log_prob", "inclusion", "ids"]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
+    names = ["doc_id", "sample", "n_pieces", "ids_crc32", "log_prob", "inclusion", "text_crc32", "ids"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
@@ -305,9 +315,10 @@ def sample_segmentations(docs: DataFrame, model_file: str | None = None, count:
                 rows = []
                 for i in range(hi - lo):
                     for s, (pieces, log, score) in enumerate(samples(lattices, i, draws, int(keys[lo + i]))):
-                        made = spelled(pieces, vocabulary.first_byte).tobytes()
-                        rows.append((ids[lo + i], s, len(made) // 4, zlib.crc32(made), log, score, made if with_ids else None))
+                        pieces = spelled(pieces, vocabulary.first_byte)
+                        made, text = pieces.tobytes(), vocabulary.processor.decode(pieces.tolist())
+                        rows.append((ids[lo + i], s, len(pieces), zlib.crc32(made), log, score, zlib.crc32(text.encode()), made if with_ids else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    schema = "doc_id long, sample int, n_pieces long, ids_crc32 long, log_prob double, inclusion double, ids binary"
+    schema = "doc_id long, sample int, n_pieces long, ids_crc32 long, log_prob double, inclusion double, text_crc32 long, ids binary"
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id")).mapInArrow(run, schema)

@@ -21,8 +21,8 @@ from pillarlens.llm.labelled import fit_logistic, labelled_sample, sigmoid
 
 # Labelled documents that lexicon and score are fitted on, at most.
 SAMPLE_ROWS = 12_000
-# Terms kept, strongest first: the automaton's size grows with them.
-MAX_TERMS = 400
+# Terms of one automaton, whose size grows with them; more terms take several.
+AUTOMATON_TERMS = 400
 # Shorter terms must be spelled exactly.
 LEAST_MISSPELLED = 5
 # Characters on either side of a hit in which quotation marks and other hits count.
@@ -42,12 +42,12 @@ class Automaton(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    automaton: Automaton
+    automata: list[Automaton]
     weights: np.ndarray
     terms: list[str]
 
 
-def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
+def learn_terms(sample: DataFrame) -> list[str]:
     """Words that toxic documents use far more often than others.
 
     A word counts once for each pair of words around it, so that copies of a document don't add up."""
@@ -63,7 +63,7 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     p = F.col("toxic") / F.col("n")
     gain = F.col("toxic") * F.log(p / share) + (F.col("n") - F.col("toxic")) * F.log((1 - p + 1e-9) / (1 - share))
     strong = counts.filter("toxic >= 4 and toxic * 2 > n").withColumn("gain", gain).filter("gain > 9")
-    return [r.term for r in strong.orderBy(F.desc("gain"), "term").limit(max_terms).collect()]
+    return [r.term for r in strong.orderBy(F.desc("gain"), "term").collect()]
 
 
 def build_automaton(terms: list[str]) -> Automaton:
@@ -133,6 +133,20 @@ def find_terms(automaton: Automaton, codes: np.ndarray) -> tuple[np.ndarray, np.
     return starts[order], ends[order], outcome[order]
 
 
+def build_automata(terms: list[str]) -> list[Automaton]:
+    """Automata that share out the terms, in order of spelling so that each one's terms have common beginnings."""
+    terms = sorted(terms)
+    return [build_automaton(terms[i : i + AUTOMATON_TERMS]) for i in range(0, max(len(terms), 1), AUTOMATON_TERMS)]
+
+
+def find_all_terms(automata: list[Automaton], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As find_terms, over several automata: a word that is a term of one and misspells one of another counts as a term."""
+    starts, ends, outcome = (np.concatenate(x) for x in zip(*(find_terms(a, codes) for a in automata), strict=True))
+    order = np.lexsort((-outcome, starts))
+    first = order[np.diff(starts[order], prepend=-1) > 0]
+    return starts[first], ends[first], outcome[first]
+
+
 def quotations(text: str) -> list[tuple[int, int]]:
     """Places of the opening and closing mark of every quotation that ends on the line it begins on."""
     found: list[tuple[int, int]] = []
@@ -161,13 +175,13 @@ def quoted(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return inside
 
 
-def text_features(automaton: Automaton, texts: pa.Array) -> np.ndarray:
+def text_features(automata: list[Automaton], texts: pa.Array) -> np.ndarray:
     """Per text: exact, misspelled and quoted hits, the most hits in one window, and hits per hundred characters."""
     lowered = [(t or "").lower() for t in texts.to_pylist()]
     text = "\0".join(lowered)
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     bounds = np.cumsum([0, *(len(t) + 1 for t in lowered)])
-    starts, ends, outcome = find_terms(automaton, codes)
+    starts, ends, outcome = find_all_terms(automata, codes)
     row = np.searchsorted(bounds, starts, "right") - 1
     n = len(lowered)
     inside = np.zeros(len(starts), bool)
@@ -188,14 +202,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
     session.ship_package(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, sample_rows)
     terms = learn_terms(sample)
-    automaton = build_automaton(terms)
+    automata = build_automata(terms)
 
     def make():
-        return lambda texts: [pa.array(list(text_features(automaton, texts)), pa.list_(pa.float64()))]
+        return lambda texts: [pa.array(list(text_features(automata, texts)), pa.list_(pa.float64()))]
 
     rows = arrow.with_text_columns(sample.select("text", "label"), make, "x array<double>").select("x", "label").toPandas()
     x = np.stack(rows["x"]) if len(rows) else np.zeros((0, 6))
-    return ToxicityModel(automaton, fit_logistic(x, rows["label"].to_numpy(float)), terms)
+    return ToxicityModel(automata, fit_logistic(x, rows["label"].to_numpy(float)), terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -203,7 +217,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        automaton, weights, _ = shared.value
-        return lambda texts: [sigmoid(weights[0] + text_features(automaton, texts) @ weights[1:])]
+        automata, weights, _ = shared.value
+        return lambda texts: [sigmoid(weights[0] + text_features(automata, texts) @ weights[1:])]
 
     return arrow.with_text_columns(docs, make, "score double")

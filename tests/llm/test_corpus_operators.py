@@ -4,6 +4,7 @@ import array
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -171,7 +172,7 @@ def test_only_open_quotations_hold_a_hit(text, cited):
 
 def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
     """Made-up texts around a made-up term."""
-    automaton = toxicity.build_automaton(["grubblek"])
+    automaton = toxicity.build_automata(["grubblek"])
     texts = ["he said “", "grubblek grublek", "”, grubblek", None, "", "“grubblek”", "grubblek"]
     alone = [toxicity.text_features(automaton, toxicity.pa.array([t], "string"))[0] for t in texts]
     assert np.array_equal(toxicity.text_features(automaton, toxicity.pa.array(texts)), np.stack(alone))
@@ -346,3 +347,87 @@ def test_words_that_disclose_an_address(spark):
     words = {i: {s.value for s in r.spans if s.kind == 4} for i, r in found.items()}
     assert {i for i, w in words.items() if w} == {*range(0, 201, 20), 7} and words[0] == {"Zelda", "Quorn"} and words[7] == {"Quorn"}
     assert "[removed] [removed], " in found[0].clean_text and " at [email], " in found[0].clean_text and found[7].clean_text.endswith(" noon [removed]!")
+
+
+def all_segmentations(word, weights):
+    """Every way to cut a short marked word into weighted pieces, with its log-weight; single characters always have one."""
+    if not word:
+        return {(): 0.0}
+    found = {}
+    for end in range(1, len(word) + 1):
+        if word[:end] in weights:
+            found |= {(word[:end], *rest): weights[word[:end]] + log for rest, log in all_segmentations(word[end:], weights).items()}
+    return found
+
+
+@pytest.mark.parametrize("text, count", [("of", 2), ("a", 2), ("there", 4), ("in the", 3)])
+def test_segmentations_equal_all_paths(spark, text, count):
+    """Over many keys, the first segmentation comes up as often as its weight says; samples differ and have exact probabilities."""
+    with open(vocabulary.vocabulary_path().replace(vocabulary.DEFAULT_FILE, segmentations.DEFAULT_FILE), "rb") as f:
+        model = segmentations.Vocabulary(f.read())
+    weights = {model.processor.id_to_piece(int(i)): float(w) for i, w in zip(model.ids, model.weights, strict=True)}
+    paths = {(): 0.0}
+    for word in text.split():
+        ways = all_segmentations("▁" + word, weights)
+        paths = {(*a, *b): x + y for a, x in paths.items() for b, y in ways.items()}
+    total = np.logaddexp.reduce(list(paths.values()))
+    frame = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    samples, first = defaultdict(set), Counter()
+    for r in segmentations.sample_segmentations(frame, count=count).collect():
+        path = tuple(model.processor.id_to_piece(i) for i in np.frombuffer(r.ids, np.int32).tolist())
+        assert abs(r.log_prob - (paths[path] - total)) < 1e-4 and r.text_crc32 == zlib.crc32(text.encode())
+        samples[r.doc_id].add(path)
+        first[path] += r.sample == 0
+    assert {len(s) for s in samples.values()} == {min(count, len(paths))}
+    for path, log in paths.items():
+        share = np.exp(log - total)
+        assert abs(first[path] / 3000 - share) < 5 * np.sqrt(share * (1 - share) / 3000) + 1e-3
+
+
+def test_pieces_cross_any_place_of_a_text_without_spaces(spark):
+    text = "international" * 9
+    frame = spark.range(40).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    lengths = [r.n_pieces for r in segmentations.sample_segmentations(frame).collect()]
+    assert min(lengths) < 40 and len(lengths) == 80
+
+
+def test_common_forms_of_known_licences(spark):
+    """Made-up copyright holders above real licence texts."""
+    heads = ["Copyright Foo Inc.", "Copyright The X Authors", "Copyright Foo Inc. 2020", "Copyright (c) 2020 A. Person\nAll rights reserved.", "The {} License ({})\n\n© Foo"]
+    rows = []
+    for name in ("MIT", "ISC", "BSD-3-Clause"):
+        body = (licences.Path(licences.__file__).parent / "licences" / f"{name}.txt").read_text().split("holders>", 1)[1]
+        wrapped = "\n".join(textwrap.wrap(body, 60))
+        rows += [(name, f"{head.format(name, name)}\n\n{text}") for head in heads for text in (body, wrapped)] + [(None, body.replace("software", "hardware", 1))]
+    frame = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(rows)], "doc_id long, name string, text string")
+    assert [(r.name, r.license, r.text[:60]) for r in licences.scan_licences(frame).collect() if r.name != r.license] == []
+
+
+def test_section_menus_are_cut_from_pages_of_one_paragraph(spark):
+    """Made-up pages: a tenth has the same five menu lines above one long paragraph of its own."""
+    menu = "\n".join(prose(-i, 6) for i in range(1, 6))
+    texts = [(f"{menu}\n" if i % 10 == 0 else "") + prose(i, 80) for i in range(400)]
+    frame = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(frame).collect()}
+    assert all(got[i] == prose(i, 80) for i in range(400))
+
+
+def test_every_term_of_a_large_lexicon_is_found():
+    """Made-up terms; hits equal those of edit distance over all words."""
+    rng = random.Random(8)
+    terms = sorted({"".join(rng.choices("abcdefghij", k=rng.randint(5, 9))) for _ in range(1000)})
+
+    def near(a, b):
+        if a == b:
+            return 2
+        if abs(len(a) - len(b)) > 1:
+            return 0
+        i = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+        return int(a[i + 1 :] == b[i + 1 :] or a[i:] == b[i + 1 :] or a[i + 1 :] == b[i:])
+
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(150)] + terms[::40] + [t[1:] for t in terms[::50]]
+    text = " ".join(words)
+    starts, _, outcome = toxicity.find_all_terms(toxicity.build_automata(terms), np.frombuffer(text.encode("utf-32-le"), np.uint32))
+    places = np.cumsum([0, *(len(w) + 1 for w in words)])
+    wanted = {int(at): max(near(w, t) for t in terms) for at, w in zip(places, words, strict=False)}
+    assert dict(zip(starts.tolist(), outcome.tolist(), strict=True)) == {at: n for at, n in wanted.items() if n}
