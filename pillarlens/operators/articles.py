@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pillarlens.functions import calendar, text
 
+# Company names that each article is searched for, at most.
+MAX_NAMES = 5000
 ARTICLE_FIELDS = ["time", "news", "title", "summary"]
 
 
@@ -108,3 +111,42 @@ def validate_articles(news: DataFrame, companies: DataFrame) -> DataFrame:
         "_known_corp", F.coalesce(F.col("_known_corp"), F.lit(False))
     )
     return joined.withColumn("reason", validation_reason()).drop("_known_corp")
+
+
+def misattributed(raw: DataFrame, companies: DataFrame) -> DataFrame:
+    """(article_id, corp, named): distinct articles with a snippet whose title and snippet don't name their own company.
+
+    A name counts wherever its characters stand, but not inside an occurrence of a longer name. Which names contain
+    which others is a property of the company table alone: a text is searched for each name with the longer ones that
+    hold it taken out, so articles need no join. named is in code point order."""
+    names = [r.corp for r in companies.where(F.col("corp") != "").select("corp").distinct().orderBy("corp").limit(MAX_NAMES + 1).collect()]
+    if len(names) > MAX_NAMES:
+        raise ValueError(f"more than {MAX_NAMES} company names to search for")
+
+    def holds(text: Column, name: str) -> Column:
+        longer = sorted((n for n in names if name in n and n != name), key=len, reverse=True)
+        if not longer:
+            return F.contains(text, F.lit(name))
+        # Occurrences of a longer name may overlap, so each place is tested by what stands around it.
+        return text.rlike(outside_of(name, longer))
+
+    arts = raw.where(F.col("summary").isNotNull()).select("article_id", "corp", "title", "summary").dropDuplicates(["article_id"])
+    found = F.array_compact(F.array(*[
+        F.when(F.coalesce(holds(F.col("title"), n), F.lit(False)) | holds(F.col("summary"), n), F.lit(n)) for n in names
+    ])) if names else F.array().cast("array<string>")
+    marked = arts.select("article_id", "corp", found.alias("named"))
+    return marked.where(~F.array_contains("named", F.col("corp")))
+
+
+def outside_of(name: str, longer: Sequence[str]) -> str:
+    """Java pattern of an occurrence of name that is not part of one of the longer names."""
+    def quoted(text: str) -> str:
+        return re.sub(r"([^\w\s])", r"\\\1", text)
+
+    around = []
+    for other in longer:
+        at = other.find(name)
+        while at >= 0:
+            around.append(f"(?<!(?={quoted(other)}).{{{at}}})" if at else f"(?!{quoted(other)})")
+            at = other.find(name, at + 1)
+    return "(?s)" + "".join(around) + quoted(name)

@@ -39,7 +39,7 @@ class _ItemParser(HTMLParser):
         self.stack: list[tuple[str, bool]] = []  # (tag, is a result list)
         self.items: list[dict[str, str | None]] = []
         self.item_depth: int | None = None
-        self.capture: tuple[str, int] | None = None  # (field, depth of its a element)
+        self.capture: tuple[list[str], int] | None = None  # (fields, depth of their a element)
         self.buffer: list[str] = []
 
     def handle_starttag(self, tag, attrs):
@@ -49,10 +49,9 @@ class _ItemParser(HTMLParser):
             self.item_depth = len(self.stack)
         elif tag == "a" and self.item_depth is not None and self.capture is None:
             current = self.items[-1]
-            for field, cls in FIELD_CLASSES.items():
-                if cls in classes and current[field] is None:
-                    self.capture, self.buffer = (field, len(self.stack)), []
-                    break
+            fields = [field for field, cls in FIELD_CLASSES.items() if cls in classes and current[field] is None]
+            if fields:
+                self.capture, self.buffer = (fields, len(self.stack)), []
         if tag not in VOID_TAGS:
             self.stack.append((tag, tag == "ul" and LIST_CLASS in classes))
 
@@ -64,7 +63,7 @@ class _ItemParser(HTMLParser):
 
     def _close_to(self, depth: int) -> None:
         if self.capture is not None and depth <= self.capture[1]:
-            self.items[-1][self.capture[0]] = "".join(self.buffer)
+            self.items[-1].update(dict.fromkeys(self.capture[0], "".join(self.buffer)))
             self.capture = None
         if self.item_depth is not None and depth <= self.item_depth:
             self.item_depth = None

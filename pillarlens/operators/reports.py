@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pillarlens.functions import calendar
@@ -33,6 +33,22 @@ def latest_scores(log: DataFrame, companies: DataFrame) -> DataFrame:
     return flat.join(names, "slug", "left").select(*STORED_COLUMNS)
 
 
+def score_versions(log: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every state that a company month's score has had, with the time from which and until which it was current.
+
+    Of rows written at the same time the one with the largest log_id counts, and a row that repeats the counters before
+    it opens no version. At any time, the version then current is what latest_scores gives for the log written so far."""
+    keys = ["slug", "year", "month"]
+    keyed = log.withColumn("month", padded_month())
+    at_once = keyed.groupBy(*keys, "written_at").agg(F.max(F.struct("log_id", *COUNTERS)).alias("k"))
+    rows = at_once.select(*keys, F.col("written_at").alias("valid_from"), F.struct(*[F.col(f"k.{c}") for c in COUNTERS]).alias("counters"))
+    in_time = Window.partitionBy(*keys).orderBy("valid_from")
+    changed = rows.withColumn("before", F.lag("counters").over(in_time)).where(F.col("before").isNull() | (F.col("before") != F.col("counters")))
+    versions = changed.withColumns({"version": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)})
+    named = versions.join(companies.select("slug", "corp"), "slug", "left")
+    return named.select("corp", *keys, "version", "counters.*", "valid_from", "valid_to")
+
+
 def merge_scores(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert score rows by (slug, year, month): the row with the later written_at wins, ties to the larger log_id."""
     rows = updates if current is None else current.unionByName(updates)

@@ -209,6 +209,12 @@ GROUP BY g.corp, g.time
 """
 
 
+def lexicon_candidates(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Words that may belong on each pillar's keyword list, by how often they occur together with its keywords."""
+    terms = tokens.lexicon_terms(read_table(spark, data_dir, "lexicon"))
+    return tokens.lexicon_candidates(common.scoring_tokens(read_table(spark, data_dir, "news_nouns")), terms, k)
+
+
 def publisher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring articles per publisher, company and month, to watch how concentrated coverage is."""
     arts = articles.scoring_articles(_news(spark, data_dir))
@@ -218,3 +224,19 @@ def publisher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISHER_COUNTS_SQL = q.with_ctes(q.SCORING_ARTICLES) + """
 SELECT corp, time, news, count(*)::BIGINT AS n_articles FROM arts GROUP BY corp, time, news
 """
+
+LEXICON_CANDIDATES_SQL = q.with_ctes(q.SCORING_ARTICLES) + """,
+tok AS (SELECT DISTINCT article_id, t FROM arts_tok),
+lex AS (SELECT DISTINCT pillar, term FROM lexicon),
+kw AS (SELECT DISTINCT l.pillar, tok.article_id FROM tok JOIN lex l ON l.term = tok.t),
+n AS (SELECT count(*)::DOUBLE AS n FROM arts),
+ks AS (SELECT p.pillar, count(kw.article_id)::DOUBLE AS k FROM (VALUES ('E'), ('S'), ('G')) p(pillar) LEFT JOIN kw USING (pillar) GROUP BY p.pillar),
+c AS (SELECT t, count(*)::DOUBLE AS m FROM tok WHERE t NOT IN (SELECT term FROM lex) GROUP BY t),
+w AS (SELECT kw.pillar, tok.t, count(*)::DOUBLE AS o FROM tok JOIN kw USING (article_id) GROUP BY ALL),
+x AS (SELECT w.pillar, c.t, m, o, k, n FROM c JOIN w USING (t) JOIN ks USING (pillar) CROSS JOIN n WHERE o * n > m * k),
+s AS (SELECT *, 2 * (o * ln(o * n / (m * k)) + CASE WHEN m > o THEN (m - o) * ln((m - o) * n / (m * (n - k))) ELSE 0 END
+        + CASE WHEN k > o THEN (k - o) * ln((k - o) * n / ((n - m) * k)) ELSE 0 END
+        + CASE WHEN n - m - k + o > 0 THEN (n - m - k + o) * ln((n - m - k + o) * n / ((n - m) * (n - k))) ELSE 0 END) AS strength FROM x)
+SELECT pillar, rank, t AS token, m::BIGINT AS n_articles, o::BIGINT AS n_with, strength
+FROM (SELECT *, row_number() OVER (PARTITION BY pillar ORDER BY round(strength, 9) DESC, t) AS rank FROM s) WHERE rank <= 20
+"""

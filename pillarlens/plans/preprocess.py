@@ -38,6 +38,16 @@ def extract_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
     return nouns.extract_nouns(_raw(spark, data_dir), nouns.dictionary(read_table(spark, data_dir, "noun_dict")))
 
 
+def compound_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dictionary noun of each crawled snippet, those in the later parts of compounds included."""
+    return nouns.compound_nouns(_raw(spark, data_dir), read_table(spark, data_dir, "noun_dict"))
+
+
+def misattributed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawled articles that never name the company they were found for, with the companies that they do name."""
+    return articles.misattributed(_raw(spark, data_dir), common.companies(spark, data_dir))
+
+
 def noun_articles(raw: DataFrame, noun_dict: DataFrame) -> DataFrame:
     """Articles whose snippet is replaced by its nouns, each preceded by one space; empty lists drop out."""
     reduced = nouns.extract_nouns(raw, nouns.dictionary(noun_dict), carry=("corp", "time", "news", "title"))
@@ -99,6 +109,20 @@ SELECT a.article_id, a.corp, coalesce(list(b.noun ORDER BY b.wpos) FILTER (WHERE
 FROM a LEFT JOIN best b ON b.article_id = a.article_id GROUP BY a.article_id, a.corp
 """
 
+MISATTRIBUTED_ARTICLES_SQL = """
+WITH a AS (SELECT DISTINCT article_id, corp, title, summary FROM raw_articles WHERE summary IS NOT NULL),
+t AS (SELECT article_id, 1 AS part, title AS s FROM a WHERE title IS NOT NULL UNION ALL SELECT article_id, 2, summary FROM a),
+c AS (SELECT DISTINCT corp AS name FROM companies WHERE corp <> ''),
+p AS (SELECT t.article_id, t.part, c.name, i FROM t JOIN c ON contains(t.s, c.name), unnest(range(1, length(t.s) + 1)) AS u(i)
+      WHERE substr(t.s, i, length(c.name)) = c.name),
+n AS (SELECT DISTINCT article_id, name FROM p WHERE NOT EXISTS (
+      SELECT 1 FROM p q WHERE q.article_id = p.article_id AND q.part = p.part AND length(q.name) > length(p.name)
+        AND q.i <= p.i AND q.i + length(q.name) >= p.i + length(p.name)))
+SELECT a.article_id, a.corp, coalesce(list(n.name ORDER BY n.name) FILTER (WHERE n.name IS NOT NULL), []::VARCHAR[]) AS named
+FROM a LEFT JOIN n ON n.article_id = a.article_id GROUP BY a.article_id, a.corp
+HAVING coalesce(NOT bool_or(n.name = a.corp), true)
+"""
+
 PREPROCESS_NOUNS_SQL = f"""
 WITH n AS ({EXTRACT_NOUNS_SQL}),
 a AS (SELECT DISTINCT article_id, corp, time, news, title FROM raw_articles WHERE summary IS NOT NULL)

@@ -42,6 +42,11 @@ def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_score_table(spark, session.work_path(spark, "latest_scores"), _latest(spark, data_dir))
 
 
+def score_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-in-time history of the score log: which score of a company month was current when."""
+    return reports.score_versions(read_table(spark, data_dir, "score_log"), common.companies(spark, data_dir))
+
+
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters summed per company and year over the months present."""
     return reports.yearly_trend(_latest(spark, data_dir)).select("corp", "year", "n_months", *COUNTERS)
@@ -123,3 +128,13 @@ SELECT slug || 'EG' || year || month AS row_key, 'EG_frequency' AS family, year
 UNION ALL
 SELECT slug || 'EB' || year || month, 'EB_frequency', year || month, eb::VARCHAR FROM latest
 """
+
+SCORE_VERSIONS_SQL = """
+WITH l AS (SELECT slug, year, lpad(TRY_CAST(month AS INTEGER)::VARCHAR, 2, '0') AS month, written_at, log_id, [eg, eb, sg, sb, gg, gb] AS c FROM score_log),
+o AS (SELECT *, row_number() OVER (PARTITION BY slug, year, month, written_at ORDER BY log_id DESC) AS rn FROM l),
+b AS (SELECT *, lag(c) OVER (PARTITION BY slug, year, month ORDER BY written_at) AS before FROM o WHERE rn = 1)
+SELECT n.corp, b.slug, b.year, b.month, (row_number() OVER w)::INTEGER AS version, c[1] AS eg, c[2] AS eb, c[3] AS sg, c[4] AS sb, c[5] AS gg, c[6] AS gb,
+       written_at AS valid_from, lead(written_at) OVER w AS valid_to
+FROM b LEFT JOIN companies n ON n.slug = b.slug WHERE before IS NULL OR before <> c
+WINDOW w AS (PARTITION BY b.slug, b.year, b.month ORDER BY written_at)
+"""

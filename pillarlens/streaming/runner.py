@@ -35,30 +35,36 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def snapshot_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the snapshots under root, ascending."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def read_snapshot(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame | None:
-    """The latest complete snapshot (with a batch id below ``before`` when given), or None."""
-    ids = [b for b in snapshot_batches(spark, root) if before is None or b < before]
-    if not ids:
-        return None
-    return spark.read.schema(schema).parquet(f"{root}/batch={ids[-1]}")
-
-
-def write_snapshot(
-    spark: SparkSession, root: str, schema: str, batch_id: int, update: Callable[[DataFrame | None], DataFrame]
-) -> None:
-    """Write snapshot batch_id as update(previous snapshot). Replaying a batch id rewrites the same snapshot."""
-    previous = read_snapshot(spark, root, schema, before=batch_id)
-    update(previous).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+class Snapshots:
+    """A small result table kept as one folder per micro-batch under root.
+
+    Only the last two snapshots are of use: the latest, and the one that a replayed batch starts from. Older ones that
+    this object wrote are removed as it goes on."""
+
+    def __init__(self, root: str, schema: str):
+        self.root, self.schema = root, schema
+        self._written: list[int] = []
+
+    def batches(self, spark: SparkSession) -> list[int]:
+        """Batch ids of the complete snapshots, ascending."""
+        p, fs = _fs(spark, self.root)
+        if not fs.exists(p):
+            return []
+        found = [st.getPath() for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith("batch=")]
+        return sorted(int(f.getName().split("=", 1)[1]) for f in found if fs.exists(f.suffix("/_SUCCESS")))
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The latest snapshot (with a batch id below ``before`` when given), or None."""
+        ids = [b for b in self.batches(spark) if before is None or b < before]
+        return spark.read.schema(self.schema).parquet(f"{self.root}/batch={ids[-1]}") if ids else None
+
+    def write(self, spark: SparkSession, batch_id: int, update: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Write snapshot batch_id as update(previous snapshot). Replaying a batch id rewrites the same snapshot."""
+        p, fs = _fs(spark, f"{self.root}/batch={batch_id}")
+        new = not fs.exists(p)
+        update(self.read(spark, before=batch_id)).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        if new:
+            self._written.append(batch_id)
+        while len(self._written) > 2:
+            p, fs = _fs(spark, f"{self.root}/batch={self._written.pop(0)}")
+            fs.delete(p, True)

@@ -3,6 +3,8 @@
 import codecs
 import datetime as dt
 import os
+import random
+import re
 
 import pytest
 
@@ -129,3 +131,40 @@ def test_labelled_preprocess_writes_header_and_label(spark, scratch):
     assert [(r["article_id"], r["summary"], r["label"]) for r in kept] == [(1, " 환경 주주", "1")]
     back = csv_io.read_csv(spark, out, "time string, news string, title string, summary string, label string").collect()
     assert [(r["summary"], r["label"]) for r in back] == [(" 환경 주주", "1")]
+
+
+def test_compound_nouns_equal_all_splits(spark):
+    """Every chain of dictionary nouns of short made-up words, ranked by the stated preferences."""
+    from pillarlens.operators import nouns
+
+    rng = random.Random(6)
+    listed = [("ab", 5), ("ab", 2), ("abc", 1), ("cd", 2), ("d", 9), ("", 3)] + [("".join(rng.choices("abcd", k=rng.randint(1, 3))), rng.randint(1, 4)) for _ in range(14)]
+    freq = {}
+    for noun, n in listed:
+        freq[noun] = max(n, freq.get(noun, 0))
+
+    def chains(word, at=0):
+        yield []
+        for end in range(at + 1, len(word) + 1):
+            if word[at:end] in freq:
+                yield from ([word[at:end], *rest] for rest in chains(word, end))
+
+    def best(word):
+        return min(chains(word), key=lambda c: (len(word) - len("".join(c)), len(c), -sum(freq[n] for n in c), [-len(n) for n in c]))
+
+    texts = ['abcdx, "ab', "", None, "  ", "가나 ab", *(" ".join("".join(rng.choices("abcdx", k=rng.randint(1, 7))) for _ in range(5)) for _ in range(60))]
+    rows = [(i, "c", t) for i, t in enumerate(texts)]
+    arts = spark.createDataFrame(rows + rows[:3], "article_id long, corp string, summary string")
+    got = {r.article_id: r.nouns for r in nouns.compound_nouns(arts, spark.createDataFrame(listed, "noun string, freq long")).collect()}
+    assert got == {i: [n for w in re.findall(r"\w+", t) for n in best(w)] for i, _, t in rows if t is not None}
+
+
+def test_names_inside_longer_names_do_not_count(spark):
+    """Made-up companies whose names contain each other."""
+    from pillarlens.operators import articles
+
+    companies = spark.createDataFrame([("ab",), ("xab",), ("abab",), ("c.",)], "corp string")
+    texts = [("ab", "xab only", "c. 1"), ("ab", "xab and ab", ""), ("ab", None, "abab"), ("xab", "xabab", ""), ("ab", "ababab", "cx"), ("c.", "ab ab", "cab")]
+    raw = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "article_id long, corp string, title string, summary string")
+    got = {r.article_id: r.named for r in articles.misattributed(raw, companies).collect()}
+    assert got == {0: ["c.", "xab"], 2: ["abab"], 4: ["abab"], 5: ["ab"]}

@@ -86,3 +86,8 @@ def test_crawl_run_summary_counts(spark, scratch):
     assert (a["n_windows"], a["n_windows_complete"]) == (1, 1)
     b = got[9]
     assert (b["n_windows_complete"], b["n_kept_pages"], b["n_items_kept"]) == (0, 1, 2)
+
+
+def test_one_element_fills_every_field_that_its_classes_name():
+    html = '<ul class="list_news"><li><a class="info news_tit">Both</a><a class="news_tit api_txt_lines">Text</a></li></ul>'
+    assert pages.parse_items(html) == [{"news": "Both", "title": "Both", "summary": "Text"}]

@@ -84,3 +84,55 @@ def test_page_intake_restart_equals_history_crawl(spark, small_dir, scratch):
     got = oracle.rows_of_spark(ps.run_extract_articles(spark, glob, out, ck))
     want = oracle.rows_of_spark(crawl.run_history_crawl(spark, pages_df, os.path.join(scratch, "batch")))
     assert not any(oracle.multiset_diff(got, want))
+
+
+def test_one_new_page_rewrites_only_its_company(spark, scratch):
+    """Made-up result pages of three companies; a later page shows that one company's results end before its stored ones."""
+    import datetime as dt
+
+    from pillarlens import schemas
+    from pillarlens.plans import crawl
+    from pillarlens.streaming import pages as ps
+
+    def page(page_id, corp, start, names):
+        items = "".join(f'<li><a class="info">P</a><a class="news_tit">T</a><a class="api_txt_lines">{n}</a></li>' for n in names)
+        return (page_id, ord(corp), corp, "202001", "2020.01.01", "2020.01.15", start, 200, dt.datetime(2020, 2, 1, page_id), f'<ul class="list_news">{items}</ul>')
+
+    first = [page(1, "a", 1, ["x", "y"]), page(2, "b", 11, ["x", "z"]), page(3, "c", 1, ["x", "v"])]
+    land, out, ck = (os.path.join(scratch, p) for p in ("land", "out", "ck"))
+    spark.createDataFrame(first, schemas.SEARCH_PAGES).coalesce(1).write.parquet(f"{land}/1")
+    assert ps.run_extract_articles(spark, f"{land}/*", out, ck).count() == 6
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(f"{out}/articles") for f in names if f.endswith(".parquet")}
+
+    before = files()
+    late = [page(4, "b", 1, ["only"])]
+    spark.createDataFrame(late, schemas.SEARCH_PAGES).coalesce(1).write.parquet(f"{land}/2")
+    got = oracle.rows_of_spark(ps.run_extract_articles(spark, f"{land}/*", out, ck))
+    want = oracle.rows_of_spark(crawl.run_history_crawl(spark, spark.createDataFrame(first + late, schemas.SEARCH_PAGES), os.path.join(scratch, "batch")))
+    assert not any(oracle.multiset_diff(got, want)) and {r[2] for r in got} == {"a", "c"}
+    assert all("corp=b" in f for f in before ^ files())
+    unchanged = files()
+    ps.run_extract_articles(spark, f"{land}/*", out, ck)
+    assert files() == unchanged
+
+
+def test_merging_news_needs_no_python_worker(spark, small_dir):
+    """A smaller id takes a summary's counts to its own month; the plan that decides it is Spark's own."""
+    news = read_table(spark, small_dir, "news_nouns").where("summary like '% %'").limit(1)
+    flags = spark.createDataFrame([("kw", 1, 0, 1)], "term string, e int, s int, g int")
+
+    def rows(*made):
+        return news.select(F.explode(F.array(*[F.struct(F.lit(i).cast("long").alias("article_id"), F.lit(t).alias("time"), F.lit(s).alias("summary")) for i, t, s in made])).alias("r")).select(
+            "r.*", F.lit("a").alias("corp"), F.lit("n").alias("news"), F.lit("t").alias("title"))
+
+    def scored(df):
+        return news_stream.scored_summaries(df, 1.0, [0.0] * 100, flags)
+
+    old = news_stream.changed_keepers(scored(rows((5, "202001", "kw kw b"), (5, "202001", "kw kw b"), (7, "202002", "kw kw b"))), None)
+    assert [(r.corp, r.time, r.eg, r.gg, r.sb) for r in news_stream.counter_changes(old).collect()] == [("a", "202001", 2, 2, 0)]
+    changes = news_stream.changed_keepers(scored(rows((3, "201912", "kw kw b"), (9, "202003", "kw"), (8, None, "kw z"))), old)
+    moved = news_stream.counter_changes(changes)
+    assert {(r.time, r.eg) for r in moved.collect()} == {("201912", 2), ("202001", -2), ("202003", 1)}
+    assert "Python" not in moved._jdf.queryExecution().toString() and "Pandas" not in moved._jdf.queryExecution().toString()
