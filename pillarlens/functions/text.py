@@ -28,10 +28,14 @@ def tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def term_hash(term: str | Column) -> Column:
+    """The first 8 hex digits of MD5 over a term's UTF-8 bytes, as a number."""
+    return F.conv(F.substring(F.md5(_col(term)), 1, 8), 16, 10).cast("bigint")
+
+
 def bucket(term: str | Column, num_buckets: int = NUM_BUCKETS) -> Column:
-    """Hash bucket of a term: the first 8 hex digits of MD5 over its UTF-8 bytes, modulo num_buckets."""
-    head = F.conv(F.substring(F.md5(_col(term)), 1, 8), 16, 10).cast("bigint")
-    return (head % F.lit(num_buckets)).cast("int")
+    """Hash bucket of a term: its hash modulo num_buckets."""
+    return (term_hash(term) % F.lit(num_buckets)).cast("int")
 
 
 def join_nouns(nouns: str | Column) -> Column:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import functools
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarlens import session
 from pillarlens.functions import text
 from pillarlens.functions.labels import label_to_int
-from pillarlens.operators import articles, bayes, features
+from pillarlens.operators import articles, bayes, features, label_counts
 from pillarlens.plans import common, sql_fragments as q
 from pillarlens.sources.tables import read_table
 
+# Right and wrong predictions of label 1, then of label 0 in reverse: positives found and missed, false alarms, negatives found.
+OUTCOMES = ["tp", "fn", "fp", "tn"]
+LABEL_COUNTS = "label int, width int, bucket int, occ long, rows long, day string"
+
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labelled_news")
@@ -69,34 +73,60 @@ def training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(spark, _labelled(spark, data_dir), model)
 
 
-def cross_validate(spark: SparkSession, labelled: DataFrame, k: int, models_path: str) -> DataFrame:
-    """Per fold (article_id modulo k): how a model trained on the other folds judges the fold's articles.
+def judged_folds(labelled: DataFrame, k: int, widths: Sequence[int], smoothings: Sequence[float]) -> DataFrame:
+    """Per fold (article_id modulo k), width and smoothing: how a model trained on the other folds judges the fold's articles.
 
-    Each fold's model is saved under models_path. The folds are then judged in one plan, every article by the
-    weights of its own fold, whose idf is fitted over the fold's evaluation rows. A fold without any has no row."""
+    The labelled file is read for its training rows and for its evaluation rows, whatever the number of models."""
     fold = F.pmod(F.col("article_id"), F.lit(k)).cast("int")
-    train = bayes.training_rows(labelled).withColumn("fold", fold)
-    test = evaluation_rows(labelled).withColumn("fold", fold)
-    judged = []
-    for (f,) in sorted(test.select("fold").distinct().collect()):
-        bayes.save(bayes.fit(train.where(F.col("fold") != f)), f"{models_path}/fold-{f}")
-        model = bayes.load(spark, f"{models_path}/fold-{f}")
-        judged.append(bayes.classify(test.where(F.col("fold") == f), model, idf_scope=()).select("fold", "label_int", "prediction"))
-    if not judged:
-        raise ValueError("no labelled article can be judged")
-    outcome = {"tp": (1, 1), "fn": (1, 0), "fp": (0, 1), "tn": (0, 0)}
-    counts = functools.reduce(DataFrame.union, judged).groupBy("fold").agg(
-        F.count("*").alias("n_test"),
-        *[F.count_if((F.col("label_int") == label) & (F.col("prediction") == p)).alias(n) for n, (label, p) in outcome.items()],
-    )
-    sizes = train.groupBy("fold").agg(F.count("*").alias("n_fold"))  # k rows
-    sizes = sizes.withColumn("n_train", F.sum("n_fold").over(Window.partitionBy()) - F.col("n_fold"))
-    return counts.join(sizes, "fold").select("fold", "n_train", "n_test", *outcome, ((F.col("tp") + F.col("tn")) / F.col("n_test")).alias("accuracy"))
+    train, test = (rows.withColumn("fold", fold) for rows in (bayes.training_rows(labelled), evaluation_rows(labelled)))
+    return label_counts.judge_folds(train, test, k, widths, smoothings)
 
 
 def sentiment_cross_validation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Honest accuracy of the classifier: every labelled article is judged by a model trained without it."""
-    return cross_validate(spark, _labelled(spark, data_dir), k, session.work_path(spark, "fold_models"))
+    found = judged_folds(_labelled(spark, data_dir), k, [text.NUM_BUCKETS], [1.0])
+    return found.select("fold", "n_train", "n_test", *OUTCOMES, ((F.col("tp") + F.col("tn")) / F.col("n_test")).alias("accuracy"))
+
+
+def tune(spark: SparkSession, labelled: DataFrame, model_path: str, k: int, widths: Sequence[int], smoothings: Sequence[float]) -> DataFrame:
+    """Cross-validate all widths and smoothings, then train the best on all rows and save it with both under model_path.
+
+    The best has the largest mean of the shares of right positives and right negatives, compared in whole numbers; ties
+    go to the smaller width, then the smaller smoothing. Fails when a label has no evaluation rows."""
+    sums = judged_folds(labelled, k, widths, smoothings).groupBy("width", "smoothing").agg(*[F.sum(c).alias(c) for c in OUTCOMES])
+    # One row per setting.
+    rows = sums.collect()
+    if not rows or not all((r.tp + r.fn) * (r.tn + r.fp) for r in rows):
+        raise ValueError("no evaluation rows of one label")
+    best = min(rows, key=lambda r: (-(r.tp * (r.tn + r.fp) + r.tn * (r.tp + r.fn)), r.width, r.smoothing))
+    counts = label_counts.count_terms(bayes.training_rows(labelled), ["label"], [best.width])
+    bayes.save(label_counts.model_of(counts, best.width, best.smoothing), model_path)
+    settings = spark.createDataFrame([(best.width, best.smoothing)], "width int, smoothing double")
+    settings.coalesce(1).write.mode("overwrite").parquet(f"{model_path}/settings")
+    table = [
+        (r.width, r.smoothing, r.tp, r.fn, r.fp, r.tn, (r.tp + r.tn) / (r.tp + r.fn + r.fp + r.tn), (r.tp / (r.tp + r.fn) + r.tn / (r.tn + r.fp)) / 2, r == best)
+        for r in rows
+    ]
+    return spark.createDataFrame(table, "width int, smoothing double, tp long, fn long, fp long, tn long, accuracy double, balanced double, chosen boolean")
+
+
+def tune_sentiment_model(
+    spark: SparkSession, data_dir: str, k: int = 5, widths: Sequence[int] = (100, 1000, 10000), smoothings: Sequence[float] = (0.1, 1.0, 10.0)
+) -> DataFrame:
+    """How well the classifier does with several numbers of buckets and smoothings, and which was saved for scoring."""
+    return tune(spark, _labelled(spark, data_dir), session.work_path(spark, "tuned_model"), k, widths, smoothings)
+
+
+def add_labels(spark: SparkSession, labelled: DataFrame, model_path: str, day: str) -> DataFrame:
+    """Add one day's labelled articles to the model under model_path; returns the new model.
+
+    The day's counts are kept beside those of earlier days, whose articles are not read again. Adding a day once more
+    replaces its counts."""
+    counts = label_counts.count_terms(bayes.training_rows(labelled), ["label"]).withColumn("day", F.lit(day))
+    path = f"{model_path}/counts"
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    bayes.save(label_counts.model_of(spark.read.schema(LABEL_COUNTS).parquet(path)), model_path)
+    return bayes.load(spark, model_path)
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +180,39 @@ FROM ev_pred
 MODEL_ROUND_TRIP_SQL = q.with_ctes(q.SCORING_ARTICLES, q.TRAINED_MODEL, q.BATCH_PREDICTIONS) + """
 SELECT article_id, corp, time, prediction::INTEGER AS prediction FROM pred
 """
+
+_FOLDS = f"""
+WITH tr AS (SELECT row_number() OVER () AS rid, * FROM (
+  SELECT ((article_id % 5) + 5) % 5 AS fold, {q.LABEL_INT} AS label, summary FROM labelled_news WHERE summary IS NOT NULL) WHERE label IN (0, 1)),
+ev AS (SELECT row_number() OVER () AS rid, * FROM (
+  SELECT ((article_id % 5) + 5) % 5 AS fold, {q.LABEL_INT} AS label, summary FROM labelled_news
+  WHERE time IS NOT NULL AND news IS NOT NULL AND title IS NOT NULL AND summary IS NOT NULL AND label IS NOT NULL) WHERE label IN (0, 1)),
+grid AS (SELECT w, s FROM (VALUES (100), (1000), (10000)) a(w), (VALUES (0.1::DOUBLE), (1.0), (10.0)) b(s)),
+tt AS (SELECT rid, fold, label, ('0x' || substr(md5(t), 1, 8))::BIGINT AS h FROM (SELECT rid, fold, label, unnest(regexp_extract_all(summary, '{q.TOKEN_RE}')) AS t FROM tr)),
+et AS (SELECT rid, fold, ('0x' || substr(md5(t), 1, 8))::BIGINT AS h FROM (SELECT rid, fold, unnest(regexp_extract_all(summary, '{q.TOKEN_RE}')) AS t FROM ev)),
+f AS (SELECT DISTINCT fold FROM ev),
+n AS (SELECT f.fold, count(*)::DOUBLE AS n, count(*) FILTER (WHERE label = 0)::DOUBLE AS n0, count(*) FILTER (WHERE label = 1)::DOUBLE AS n1 FROM f JOIN tr ON tr.fold <> f.fold GROUP BY f.fold),
+o AS (SELECT f.fold, w, h % w AS b, count(*) FILTER (WHERE label = 0) AS o0, count(*) FILTER (WHERE label = 1) AS o1, count(DISTINCT rid) AS df
+      FROM f JOIN tt ON tt.fold <> f.fold CROSS JOIN (SELECT DISTINCT w FROM grid) GROUP BY ALL),
+x AS (SELECT o.fold, w, b, o0 * ln((n + 1) / (df + 1)) AS s0, o1 * ln((n + 1) / (df + 1)) AS s1 FROM o JOIN n USING (fold)),
+xs AS (SELECT fold, w, sum(s0) AS t0, sum(s1) AS t1 FROM x GROUP BY ALL),
+m AS (SELECT fold, count(*)::DOUBLE AS m FROM ev GROUP BY fold),
+d AS (SELECT fold, w, h % w AS b, count(DISTINCT rid) AS df FROM et CROSS JOIN (SELECT DISTINCT w FROM grid) GROUP BY ALL),
+wt AS (SELECT d.fold, d.w, g.s, d.b, ln((m + 1) / (d.df + 1)) * (ln((coalesce(s1, 0) + g.s) / (t1 + d.w * g.s)) - ln((coalesce(s0, 0) + g.s) / (t0 + d.w * g.s))) AS v
+       FROM d JOIN m USING (fold) JOIN xs ON xs.fold = d.fold AND xs.w = d.w JOIN grid g ON g.w = d.w LEFT JOIN x ON x.fold = d.fold AND x.w = d.w AND x.b = d.b),
+sc AS (SELECT et.rid, wt.w, wt.s, sum(v) AS v FROM et JOIN wt ON wt.fold = et.fold AND wt.b = et.h % wt.w GROUP BY ALL),
+p AS (SELECT ev.fold, g.w, g.s, ev.label, (ln((n1 + g.s) / (n0 + g.s)) + coalesce(sc.v, 0) > 0)::INTEGER AS p
+      FROM ev JOIN n USING (fold) CROSS JOIN grid g LEFT JOIN sc ON sc.rid = ev.rid AND sc.w = g.w AND sc.s = g.s),
+j AS (SELECT fold, w, s, count(*) AS n_test, count(*) FILTER (WHERE label = 1 AND p = 1) AS tp, count(*) FILTER (WHERE label = 1 AND p = 0) AS fn,
+             count(*) FILTER (WHERE label = 0 AND p = 1) AS fp, count(*) FILTER (WHERE label = 0 AND p = 0) AS tn FROM p GROUP BY ALL)
+"""
+
+SENTIMENT_CROSS_VALIDATION_SQL = _FOLDS + """
+SELECT fold::INTEGER AS fold, n::BIGINT AS n_train, n_test, tp, fn, fp, tn, (tp + tn) / n_test AS accuracy FROM j JOIN n USING (fold) WHERE w = 100 AND s = 1
+"""
+
+TUNE_SENTIMENT_MODEL_SQL = _FOLDS + """,
+a AS (SELECT w, s, sum(tp)::BIGINT AS tp, sum(fn)::BIGINT AS fn, sum(fp)::BIGINT AS fp, sum(tn)::BIGINT AS tn FROM j GROUP BY w, s)
+SELECT w AS width, s AS smoothing, tp, fn, fp, tn, (tp + tn) / (tp + fn + fp + tn) AS accuracy, (tp / (tp + fn) + tn / (tn + fp)) / 2 AS balanced,
+       row_number() OVER (ORDER BY tp * (tn + fp) + tn * (tp + fn) DESC, w, s) = 1 AS chosen FROM a
+"""

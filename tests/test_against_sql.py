@@ -8,7 +8,7 @@ import pytest
 
 import oracle
 
-MODULES = ["features", "training", "monitoring", "preprocess", "reports", "cells", "backfill", "monthly", "crawl", "files", "evidence", "signals"]
+MODULES = ["features", "training", "monitoring", "preprocess", "reports", "cells", "backfill", "monthly", "crawl", "files", "evidence", "signals", "refresh"]
 # Jobs that need more than the odd tables provide (e.g. both classes in the labelled file) run on sf0.001 only.
 CASES = []
 for mod_name in MODULES:
