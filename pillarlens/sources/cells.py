@@ -3,7 +3,7 @@
 Layout under the table folder: ``families`` lists the column families the table was created with;
 ``writes`` holds cell writes partitioned by ``batch``. A read keeps the write with the largest seq
 per cell, so loading a batch is an append and reloading the same batch id replaces only that batch,
-which makes streaming loads idempotent. ``compact`` folds all batches into one.
+which makes streaming loads idempotent.
 """
 
 from __future__ import annotations
@@ -36,12 +36,14 @@ def families(spark: SparkSession, path: str) -> list[str]:
 def load(spark: SparkSession, path: str, writes: DataFrame, batch: int = 0) -> None:
     """Resolve writes (row_key, family, qualifier, value, seq) per cell and store them as one batch.
 
-    Fails on a family the table does not declare. Reloading the same batch id replaces it. Files are sorted by row
-    key, so a lookup can skip most of their parts."""
+    Fails on a family the table does not declare. Reloading the same batch id replaces it. Each file holds a range of row
+    keys, and a row with very many cells several files, so a lookup opens few; a Bloom filter tells it which keys
+    within the range a file lacks."""
     checked = cell_ops.check_families(writes, families(spark, path))
     resolved = cell_ops.resolve(checked).withColumn("batch", F.lit(batch).cast("bigint"))
-    by_row = resolved.sortWithinPartitions("batch", "row_key")
-    by_row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+    by_row = resolved.repartitionByRange("row_key", "qualifier").sortWithinPartitions("batch", "row_key")
+    by_row = by_row.write.option("parquet.bloom.filter.enabled#row_key", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+    by_row.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
         f"{path}/writes"
     )
 
@@ -51,9 +53,3 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     writes = spark.read.schema(WRITES_SCHEMA).parquet(f"{path}/writes")
     return cell_ops.resolve(writes.drop("batch")).select(*cell_ops.CELL_COLUMNS)
 
-
-def compact(spark: SparkSession, path: str, into_batch: int) -> None:
-    """Fold every batch into one new batch (a checkpoint cuts the lineage to the files being replaced)."""
-    writes = spark.read.schema(WRITES_SCHEMA).parquet(f"{path}/writes").drop("batch")
-    resolved = cell_ops.resolve(writes).withColumn("batch", F.lit(into_batch).cast("bigint")).checkpoint()
-    resolved.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch").parquet(f"{path}/writes")

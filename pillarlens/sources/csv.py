@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pillarlens import schemas
 from pillarlens.operators import sizing
 
+FILE_ROWS = 500_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 COMMON = {
     "quote": '"',
@@ -44,8 +45,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write df as UTF-8 CSV with the common options; no index column is ever added."""
-    w = df.write.mode(mode).options(**COMMON).option("header", header)
+    """Write df as UTF-8 CSV with the common options; no index column is ever added.
+
+    A record may hold newlines, so a reader can't split a file among tasks. Rows are therefore dealt anew by the size that
+    adaptive execution aims at: small parts of the data share a file, a partition with many rows takes several, and none
+    has more than FILE_ROWS."""
+    even = df.hint("rebalance", *map(F.col, partition_by))
+    w = even.write.mode(mode).options(**COMMON).option("header", header).option("maxRecordsPerFile", FILE_ROWS)
     if partition_by:
         w = w.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     w.csv(path)

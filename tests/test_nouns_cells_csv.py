@@ -114,8 +114,54 @@ def test_recreating_cell_table_clears_old_batches(spark, scratch):
     assert cell_store.read(spark, scratch).count() == 0
     cell_store.load(spark, scratch, w, batch=1)
     cell_store.load(spark, scratch, w, batch=2)
-    cell_store.compact(spark, scratch, into_batch=5)
-    assert [r["batch"] for r in spark.read.parquet(f"{scratch}/writes").select("batch").distinct().collect()] == [5]
+    assert cell_store.read(spark, scratch).count() == 1
+
+
+def scanned_rows(df):
+    """How many rows the file scans of an executed frame have given on."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan = plan.executedPlan() if plan.nodeName().startswith("AdaptiveSparkPlan") else plan
+    leaves, rows = plan.collectLeaves(), 0
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        while leaf.nodeName().endswith("QueryStage"):
+            leaf = leaf.plan().collectLeaves().apply(0)
+        rows += leaf.metrics().apply("numOutputRows").value()
+    return rows
+
+
+@pytest.fixture()
+def small_parts(spark):
+    """Let adaptive execution aim at small parts, so that few rows take several tasks."""
+    sizes = [f"spark.sql.adaptive.{name}" for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    before = [spark.conf.get(size) for size in sizes]
+    for size in sizes:
+        spark.conf.set(size, "100k")
+    yield
+    for size, value in zip(sizes, before, strict=True):
+        spark.conf.set(size, value)
+
+
+def test_lookup_opens_only_files_with_the_row(spark, scratch, small_parts):
+    """A row of very many cells among others; the scan gives few rows beside those asked for."""
+    rows = spark.range(40_000).selectExpr("if(id % 4 = 0, 'hot', concat('r', id % 5000)) row_key", "'rating' family", "concat('q', id) qualifier", "'4' value", "id seq")
+    cell_store.create_table(spark, scratch, ["rating"])
+    cell_store.load(spark, scratch, rows)
+    for key, most in (("r77", 12_000), ("hot", 25_000), ("r77x", 0)):
+        found = spark.read.schema(cell_store.WRITES_SCHEMA).parquet(f"{scratch}/writes").where(f"row_key = '{key}'")
+        assert len(found.collect()) <= scanned_rows(found) <= most
+    assert cell_store.read(spark, scratch).count() == 40_000
+
+
+def test_article_files_are_neither_tiny_nor_huge(spark, scratch, small_parts):
+    """Made-up articles: one company has most of them. Its rows are written by several tasks, those of others by one each.
+
+    Only a company whose rows were dealt to the large one's part can share its tasks."""
+    arts = spark.range(60_000).selectExpr("if(id % 40 > 0, 'large', concat('c', id % 200 div 40)) corp", "'202001' time", "'n' news", "'t\n,' title", "concat('s ', sha2(cast(id as string), 512)) summary")
+    csv_io.write_article_files(arts.repartition(16), f"{scratch}/files")
+    files = {d: [os.path.getsize(os.path.join(d, f)) for f in names if f.endswith(".csv")] for d, _, names in os.walk(f"{scratch}/files") if "corp=" in d}
+    large = files.pop(f"{scratch}/files/corp=large")
+    assert len(large) > 2 and max(large) < 4 << 20 and len(files) == 5 and sum(len(sizes) == 1 for sizes in files.values()) >= 3
 
 
 def test_labelled_preprocess_writes_header_and_label(spark, scratch):

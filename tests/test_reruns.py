@@ -108,3 +108,48 @@ def test_pages_are_parsed_once(spark, small_dir):
     items = pages.extract_items(read_table(spark, small_dir, "search_pages"))
     for frame in (pages.page_stop(items), pages.crawled_articles(items), crawl.crawl_gaps(spark, small_dir), crawl.crawl_resume_frontier(spark, small_dir)):
         assert parsers(frame) == 1
+
+
+def test_refresh_scores_only_changed_companies(spark, small_dir, scratch):
+    """Nothing new: no company is scored. One made-up article: its company alone, with the same table as a full run."""
+    import os
+
+    import oracle
+    from pillarlens.operators import bayes, scores
+    from pillarlens.plans import common, refresh
+    from pillarlens.sources.tables import read_table
+
+    news, companies, flags = read_table(spark, small_dir, "news_nouns"), common.companies(spark, small_dir), common.lexicon_flags(spark, small_dir)
+    model = common.trained_model(spark, small_dir)
+
+    def run(rows):
+        return refresh.refresh(spark, rows, model, flags, companies, scratch)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/scores") for f in names if f.endswith(".parquet")}
+
+    assert run(news).count() == 82 * companies.count()
+    before = files()
+    assert run(news.orderBy("summary")).count() == 0 and files() == before
+    corp = companies.agg({"corp": "min"}).first()[0]
+    term = read_table(spark, small_dir, "lexicon").first().term
+    more = news.unionByName(spark.createDataFrame([(-5, corp, "202001", "n", "t", f" {term} new", None)], news.schema))
+    assert {r.corp for r in run(more).collect()} == {corp} and len(before ^ files()) == 2
+    grid = scores.company_months(companies)
+    full = scores.monthly_counters(bayes.classify(common.scoring_tokens(more), model), flags, grid)
+    stored = spark.read.schema(full.schema).parquet(f"{scratch}/scores").select(*full.columns)
+    assert not any(oracle.multiset_diff(oracle.rows_of_spark(stored), oracle.rows_of_spark(full)))
+
+
+def test_model_from_daily_counts_equals_one_fit(spark, small_dir, scratch):
+    import oracle
+    from pillarlens.operators import bayes
+    from pillarlens.plans import training
+    from pillarlens.sources.tables import read_table
+
+    labelled = read_table(spark, small_dir, "labelled_news")
+    days = [labelled.where(f"pmod(article_id, 3) = {i}") for i in range(3)]
+    for i in (0, 1, 2, 1):
+        model = training.add_labels(spark, days[i], scratch, f"2021-01-0{i + 1}")
+    want = bayes.fit(bayes.training_rows(labelled))
+    assert not any(oracle.multiset_diff(oracle.rows_of_spark(model), oracle.rows_of_spark(want), 9))
