@@ -3,6 +3,9 @@
 Five steps, each over all that the one before kept: drop bad documents, drop toxic ones, cut site boilerplate, keep one of
 each group of near copies, and pack the rest into sequences of 1024 tokens. Every step's result is a written table, so a
 failure costs one step at most.
+
+A document is its doc_id: rows that repeat one are scored each by its own text, and kept or dropped together as near copies.
+Null and empty texts are scored like any other, aren't copies of anything, and become a single end token when packed.
 """
 
 from __future__ import annotations
