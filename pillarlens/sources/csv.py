@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pillarlens import schemas
 from pillarlens.operators import sizing
 
 FILE_ROWS = 500_000
