@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from pillarlens import session
 
+# Nodes with more neighbours than BUSY are sent to all tasks instead of gathering their neighbours in one. There are at most
+# MAX_BUSY of them: in larger graphs a node needs more neighbours to count as busy.
+BUSY, MAX_BUSY = 1000, 100_000
+
+
+def with_lowest(ways: DataFrame, rows: int) -> DataFrame:
+    """ways (node, to), at most `rows` of them, with low: the smallest `to` of each node."""
+    busy = F.col("n") > max(BUSY, rows // MAX_BUSY)
+    lowest = ways.groupBy("node").agg(F.min("to").alias("low"), F.count("*").alias("n"))
+    marked = ways.join(F.broadcast(lowest.filter(busy).select("node", F.col("low").alias("known"))), "node", "left")
+    others = marked.filter("known is null").join(lowest.filter(~busy), "node").select("node", "to", "low")
+    return marked.filter("known is not null").select("node", "to", F.col("known").alias("low")).unionByName(others)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of links (a, b); component is the smallest node that it reaches.
@@ -28,9 +41,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         before = state
         ways = stars.unionByName(stars.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = ways.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("low"))
-        large = ways.join(least, "node").filter("to > node").select(F.col("to").alias("node"), F.col("low").alias("to"))
-        large = large.filter("node > to").distinct()
-        least = large.groupBy("node").agg(F.min("to").alias("low"))
-        small = large.join(least, "node").filter("to > low").select(F.col("to").alias("node"), F.col("low").alias("to"))
-        stars = small.unionByName(least.select("node", F.col("low").alias("to"))).distinct()
+        large = with_lowest(ways, 2 * state[0]).filter("to > node").select(F.col("to").alias("node"), F.least("low", "node").alias("to"))
+        small = with_lowest(large.distinct(), 2 * state[0])
+        stars = small.select(F.when(F.col("to") > F.col("low"), F.col("to")).otherwise(F.col("node")).alias("node"), F.col("low").alias("to")).distinct()

@@ -6,8 +6,10 @@
 3. Collisions are counted within each list, skipping documents that the list already connects.
 4. Documents connected in this way form a candidate group, in which full shingle sets are compared.
 
-Lists and groups beyond a fixed number of documents are compared in blocks, two at a time, so that every pair meets in a
-task of bounded size. Tasks emit fewer links than they have documents, never all pairs.
+Lists and groups too large for one task are dealt into parts. Each part also gets a few members of the whole group, to which
+near copies link at once. Only documents left outside the group's largest component then meet all others, part by part, so
+the work for a group of near copies grows with its size, not with its square. Tasks emit fewer links than they have
+documents, never all pairs.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ from pillarlens.operators import sizing
 COORDINATES = 32
 # Documents of similarity 0.75 agree on 24 of 32 coordinates on average, and on fewer than 12 once in 676,000 pairs.
 MATCHES = 12
-# Documents compared at a time in one list or group.
-BLOCK = 1024
+# Documents compared at a time in one list or group; a long one counts once more per LONG shingles.
+BLOCK, LONG = 1024, 1024
+# Members of a large group that all of its parts hold.
+ANCHORS = 16
 MAX_BROADCAST_IDS = 1_000_000
 _SEEDS = wordhash.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
@@ -64,12 +68,28 @@ def schema_names(schema: str) -> list[str]:
     return [part.split()[0] for part in schema.split(", ")]
 
 
-def blocks(n: str, doc: str) -> Column:
-    """The blocks in which a document meets all others of a list of n: one, or one per pair of its parts."""
-    parts, own = f"cast(ceil({n} / {BLOCK}) as int)", f"cast(pmod(xxhash64({doc}), ceil({n} / {BLOCK})) as int)"
-    pair = f"least(p, {own}) * {parts} + greatest(p, {own})"
-    others = f"transform(filter(sequence(0, {parts} - 1), p -> p != {own}), p -> {pair})"
-    return F.explode(F.expr(f"if({parts} = 1, array(0), {others})"))
+def parts(size: str) -> str:
+    return f"greatest(1, ceil({size} / {BLOCK}))"
+
+
+def own_part(size: str) -> str:
+    return f"pmod(xxhash64(doc_id), {parts(size)})"
+
+
+def first_blocks() -> Column:
+    """A document's own part of its group of size n, or all parts for one of the anchors."""
+    anchor = f"pmod(xxhash64(doc_id, 1), greatest(1, n div {ANCHORS})) = 0"
+    return F.explode(F.expr(f"if({anchor}, sequence(0, {parts('n')} - 1), array({own_part('n')}))"))
+
+
+def later_blocks() -> Column:
+    """Blocks in which documents outside a group's largest component meet each other (from 0) and its members (below 0)."""
+    own, count = own_part("outside"), parts("outside")
+    pair = f"least(p, {own}) * {count} + greatest(p, {own})"
+    mutual = f"if({count} = 1, array(0L), transform(filter(sequence(0, {count} - 1), p -> p != {own}), p -> {pair}))"
+    outer = f"transform(sequence(0, {parts('inside')} - 1), p -> -1 - {own} * {parts('inside')} - p)"
+    inner = f"transform(sequence(0, {count} - 1), p -> -1 - p * {parts('inside')} - {own_part('inside')})"
+    return F.explode(F.expr(f"if(component = main, {inner}, concat({mutual}, {outer}))"))
 
 
 def link_groups(rows: DataFrame, link: Callable[[pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
@@ -163,17 +183,57 @@ def overlapping(table: pa.Table, percent: int = 75) -> Iterator[tuple[np.ndarray
         yield np.full(len(others), docs[i]), docs[others]
 
 
+def link_all(members: DataFrame, contents: DataFrame, link: Callable[[pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """Links (a, b) that connect all pairs alike by `link` in each group of members (key, doc_id, weight, n).
+
+    n is the group's weight; contents has one more column beside doc_id, which `link` compares."""
+    spark = members.sparkSession
+
+    def compared(placed: DataFrame) -> DataFrame:
+        rows = contents.join(sizing.broadcast_if_small(placed, MAX_BROADCAST_IDS), "doc_id")
+        return link_groups(rows.select("key", "block", *contents.columns), link)
+
+    path = session.work_path(spark, "links")
+    compared(members.select("key", "doc_id", first_blocks().alias("block"))).write.parquet(path)
+    links = spark.read.schema("a long, b long").parquet(path)
+    large = members.filter(F.col("n") > BLOCK)
+    if large.isEmpty():
+        return links
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    path = session.work_path(spark, "members")
+    large.join(found, "doc_id", "left").select("key", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component")).write.parquet(path)
+    large = spark.read.schema("key long, doc_id long, weight long, component long").parquet(path)
+    sizes = large.groupBy("key", "component").agg(F.sum("weight").alias("inside"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("inside", "component")).alias("top"), F.sum("inside").alias("n"))
+    split = main.select("key", F.col("top.component").alias("main"), "top.inside", (F.col("n") - F.col("top.inside")).alias("outside"))
+    split = split.filter("outside > 0")
+    if split.isEmpty():
+        return links
+    return links.unionByName(compared(
+        large.join(sizing.broadcast_if_small(split, MAX_BROADCAST_IDS), "key").select("key", "doc_id", later_blocks().alias("block"))
+    ))
+
+
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all pairs of sets (doc_id, signature) agreeing on MATCHES coordinates or more."""
     values = sets.select("doc_id", F.posexplode("signature").alias("at", "value"))
     common = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
     entries = F.array_sort(F.collect_list(F.struct("n", "value", "at")))
-    shared = values.join(common, "value").groupBy("doc_id").agg(entries.alias("shared"))
+    path = session.work_path(sets.sparkSession, "shared")
+    values.join(common, "value").groupBy("doc_id").agg(entries.alias("shared")).filter(F.size("shared") >= MATCHES).write.parquet(path)
+    shared = sets.sparkSession.read.schema("doc_id long, shared array<struct<n: long, value: long, at: int>>").parquet(path)
     # Values of one document only come first in order of rarity and can't collide; what is left of the prefix is posted.
-    prefix = F.expr(f"slice(shared, 1, size(shared) - {MATCHES - 1})")
-    posted = shared.filter(F.size("shared") >= MATCHES).select("doc_id", "shared", F.explode(prefix).alias("post"))
-    rows = posted.select("doc_id", "shared", F.col("post.value").alias("key"), blocks("post.n", "doc_id").alias("block"))
-    return link_groups(rows.select("key", "block", "doc_id", "shared"), colliding)
+    posted = shared.select("doc_id", F.explode(F.expr(f"slice(shared, 1, size(shared) - {MATCHES - 1})")).alias("post"))
+    return link_all(posted.select(F.col("post.value").alias("key"), "doc_id", F.lit(1).cast("long").alias("weight"), "post.n"), shared, colliding)
+
+
+def candidate_groups(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members (key, doc_id, weight, n) of the groups that candidate links connect."""
+    weights = sets.select("doc_id", F.expr(f"1 + n_shingles div {LONG}").alias("weight"))
+    groups = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("key")).join(weights, "doc_id")
+    large = groups.groupBy("key").agg(F.sum("weight").alias("n")).filter(F.col("n") > BLOCK)
+    sized = groups.join(sizing.broadcast_if_small(large, MAX_BROADCAST_IDS), "key", "left")
+    return sized.select("key", "doc_id", "weight", F.coalesce("n", F.lit(1)).alias("n"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -187,12 +247,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     path = session.work_path(spark, "sketches")
     sketches(docs).write.parquet(path)
     known = spark.read.schema("doc_id long, n_shingles long, digest binary, signature array<long>").parquet(path)
-    sets = known.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-    groups = connected_components(candidate_links(sets))
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
-    members = sized.select(F.col("node").alias("doc_id"), F.col("component").alias("key"), blocks("n", "node").alias("block"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(sizing.broadcast_if_small(members, MAX_BROADCAST_IDS), "doc_id")
-    linked = connected_components(link_groups(texts.select("key", "block", "doc_id", "text"), overlapping))
+    sets = known.filter("digest is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")
+    )
+    members = candidate_groups(candidate_links(sets), sets)
+    linked = connected_components(link_all(members, docs.select(F.col("doc_id").cast("long"), "text"), overlapping))
     classes = (
         known.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
         .join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pillarlens.llm import (
-    alignment, disclosure, licences, line_quality, near_duplicates, neighbours, packing, segmentations, site_lines, target_likeness,
+    alignment, components, disclosure, licences, line_quality, near_duplicates, neighbours, packing, segmentations, site_lines, target_likeness,
     token_counts, toxicity, vocabulary, word_runs,
 )
 
@@ -59,7 +59,12 @@ def test_packing_restores_every_document(docs):
         assert end <= 64
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [1024, 6])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    """With small blocks, every list and group is dealt into parts."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "ANCHORS", 2)
+    monkeypatch.setattr(components, "BUSY", block // 2)
     rng, texts = random.Random(4), list(ODD)
     for group in range(6):
         base = prose(group).split()
@@ -84,6 +89,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("busy", [3, 1000])
+def test_components_equal_a_plain_search(spark, monkeypatch, busy):
+    monkeypatch.setattr(components, "BUSY", busy)
+    rng = random.Random(busy)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(120)] + [(500, i) for i in range(400, 450)] + [(i, i + 1) for i in range(600, 640)]
+    low = {x: x for link in links for x in link if link[0] != link[1]}
+    for _ in low:
+        for a, b in links:
+            if a != b:
+                low[a] = low[b] = min(low[a], low[b])
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == len(low) and {r.node: r.component for r in found} == low
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(400)] + [(400, None), (401, [0.0] * 8), (402, [float("nan")] * 8), (403, [None] * 8)]
