@@ -64,7 +64,6 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     """With small blocks, every list and group is dealt into parts."""
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
     monkeypatch.setattr(near_duplicates, "ANCHORS", 2)
-    monkeypatch.setattr(components, "BUSY", block // 2)
     rng, texts = random.Random(4), list(ODD)
     for group in range(6):
         base = prose(group).split()
@@ -89,10 +88,8 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
-@pytest.mark.parametrize("busy", [3, 1000])
-def test_components_equal_a_plain_search(spark, monkeypatch, busy):
-    monkeypatch.setattr(components, "BUSY", busy)
-    rng = random.Random(busy)
+def test_components_equal_a_plain_search(spark):
+    rng = random.Random(3)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(120)] + [(500, i) for i in range(400, 450)] + [(i, i + 1) for i in range(600, 640)]
     low = {x: x for link in links for x in link if link[0] != link[1]}
     for _ in low:
