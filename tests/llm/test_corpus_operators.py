@@ -63,7 +63,6 @@ def test_packing_restores_every_document(docs):
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     """With small blocks, every list and group is dealt into parts."""
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
-    monkeypatch.setattr(near_duplicates, "ANCHORS", 2)
     rng, texts = random.Random(4), list(ODD)
     for group in range(6):
         base = prose(group).split()
