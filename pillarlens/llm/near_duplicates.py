@@ -6,8 +6,9 @@
 3. Collisions are counted within each list, skipping documents that the list already connects.
 4. Documents connected in this way form a candidate group, in which full shingle sets are compared.
 
-Lists and groups beyond a fixed number of documents are compared in blocks, two at a time, so that every pair meets in a
-task of bounded size. Tasks emit fewer links than they have documents, never all pairs.
+Lists and groups beyond a fixed size are cut into parts that share one document, the lead. Copies of one text are linked
+through it, so their work grows with their number. Only documents that this leaves apart from the lead meet all the
+others, two parts at a time. Tasks are bounded in size and emit fewer links than they have documents, never all pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarlens import session
@@ -28,8 +29,9 @@ from pillarlens.operators import sizing
 COORDINATES = 32
 # Documents of similarity 0.75 agree on 24 of 32 coordinates on average, and on fewer than 12 once in 676,000 pairs.
 MATCHES = 12
-# Documents compared at a time in one list or group.
+# Documents and shingles compared at a time in one list or group, on average.
 BLOCK = 1024
+BLOCK_SHINGLES = 4_000_000
 MAX_BROADCAST_IDS = 1_000_000
 _SEEDS = wordhash.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
@@ -64,12 +66,34 @@ def schema_names(schema: str) -> list[str]:
     return [part.split()[0] for part in schema.split(", ")]
 
 
-def blocks(n: str, doc: str) -> Column:
-    """The blocks in which a document meets all others of a list of n: one, or one per pair of its parts."""
-    parts, own = f"cast(ceil({n} / {BLOCK}) as int)", f"cast(pmod(xxhash64({doc}), ceil({n} / {BLOCK})) as int)"
-    pair = f"least(p, {own}) * {parts} + greatest(p, {own})"
-    others = f"transform(filter(sequence(0, {parts} - 1), p -> p != {own}), p -> {pair})"
-    return F.explode(F.expr(f"if({parts} = 1, array(0), {others})"))
+def linked(rows: DataFrame, link: Callable[[pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """(node, component) over the links that `link` finds among rows with the same key.
+
+    rows hold key, parts (how many to cut the key's documents into), lead (one of these documents), doc_id and what link reads."""
+    own = "cast(pmod(xxhash64(doc_id), parts) as int)"
+    first = rows.withColumn("block", F.explode(F.expr(f"if(doc_id = lead, sequence(0, parts - 1), array({own}))")))
+    found = connected_components(link_groups(first, link))
+    large = rows.filter("parts > 1")
+    placed = (
+        large.select("key", "parts", "lead", "doc_id")
+        .join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+        .join(found.select(F.col("node").alias("lead"), F.col("component").alias("led")), "lead", "left")
+        .select("key", "parts", "doc_id", F.expr("coalesce(component, doc_id) != coalesce(led, lead)").alias("apart"))
+    )
+    path = session.work_path(rows.sparkSession, "parts")
+    placed.write.parquet(path)
+    placed = rows.sparkSession.read.schema(placed.schema).parquet(path)
+    share = F.avg(F.col("apart").cast("int"))
+    open_keys = placed.groupBy("key").agg(F.ceil(share * F.max("parts")).cast("int").alias("far"), F.ceil((1 - share) * F.max("parts")).cast("int").alias("near"))
+    open_keys = open_keys.filter("far > 0")
+    if open_keys.isEmpty():
+        return found
+    own = "cast(if(apart, pmod(xxhash64(doc_id), far), far + pmod(xxhash64(doc_id), near)) as int)"
+    others = "filter(sequence(0, if(apart, far + near, far) - 1), p -> p != own)"
+    pairs = F.expr(f"transform({others}, p -> least(p, own) * (far + near) + greatest(p, own))")
+    met = placed.drop("parts").join(open_keys, "key").withColumn("own", F.expr(own)).select("key", "doc_id", F.explode(pairs).alias("block"))
+    more = link_groups(large.join(met, ["key", "doc_id"]), link)
+    return connected_components(more.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def link_groups(rows: DataFrame, link: Callable[[pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
@@ -99,6 +123,7 @@ def link_groups(rows: DataFrame, link: Callable[[pa.Table], Iterator[tuple[np.nd
         if held:
             yield from emit()
 
+    rows = rows.select("key", "block", *[c for c in rows.columns if c not in ("key", "block", "parts", "lead")])
     return rows.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(run, "a long, b long")
 
 
@@ -163,17 +188,20 @@ def overlapping(table: pa.Table, percent: int = 75) -> Iterator[tuple[np.ndarray
         yield np.full(len(others), docs[i]), docs[others]
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all pairs of sets (doc_id, signature) agreeing on MATCHES coordinates or more."""
+def candidate_groups(sets: DataFrame) -> DataFrame:
+    """(node, component) that connects all pairs of sets (doc_id, signature) agreeing on MATCHES coordinates or more."""
     values = sets.select("doc_id", F.posexplode("signature").alias("at", "value"))
-    common = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
-    entries = F.array_sort(F.collect_list(F.struct("n", "value", "at")))
-    shared = values.join(common, "value").groupBy("doc_id").agg(entries.alias("shared"))
+    common = values.groupBy("value").agg(F.count("*").alias("n"), F.min("doc_id").alias("lead")).filter("n > 1")
+    entries = F.array_sort(F.collect_list(F.struct("n", "value", "at", "lead")))
+    shared = values.join(common, "value").groupBy("doc_id").agg(entries.alias("shared")).filter(F.size("shared") >= MATCHES)
+    path = session.work_path(sets.sparkSession, "shared")
+    shared.write.parquet(path)
+    shared = sets.sparkSession.read.schema(shared.schema).parquet(path)
     # Values of one document only come first in order of rarity and can't collide; what is left of the prefix is posted.
     prefix = F.expr(f"slice(shared, 1, size(shared) - {MATCHES - 1})")
-    posted = shared.filter(F.size("shared") >= MATCHES).select("doc_id", "shared", F.explode(prefix).alias("post"))
-    rows = posted.select("doc_id", "shared", F.col("post.value").alias("key"), blocks("post.n", "doc_id").alias("block"))
-    return link_groups(rows.select("key", "block", "doc_id", "shared"), colliding)
+    posted = shared.select("doc_id", "shared", F.explode(prefix).alias("post"))
+    parts = F.ceil(F.col("post.n") / BLOCK).cast("int").alias("parts")
+    return linked(posted.select(F.col("post.value").alias("key"), parts, "post.lead", "doc_id", "shared"), colliding)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -188,14 +216,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches(docs).write.parquet(path)
     known = spark.read.schema("doc_id long, n_shingles long, digest binary, signature array<long>").parquet(path)
     sets = known.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-    groups = connected_components(candidate_links(sets))
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
-    members = sized.select(F.col("node").alias("doc_id"), F.col("component").alias("key"), blocks("n", "node").alias("block"))
+    groups = candidate_groups(sets)
+    sizes = known.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("shingles"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("parts")
+    sized = groups.join(groups.join(sizes, "node").groupBy("component").agg(parts), "component")
+    members = sized.select(F.col("node").alias("doc_id"), F.col("component").alias("key"), F.col("component").alias("lead"), "parts")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(sizing.broadcast_if_small(members, MAX_BROADCAST_IDS), "doc_id")
-    linked = connected_components(link_groups(texts.select("key", "block", "doc_id", "text"), overlapping))
+    alike = linked(texts, overlapping)
     classes = (
         known.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
-        .join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
+        .join(alike, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     )
     return known.join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
