@@ -38,6 +38,17 @@ def scoring_articles(news: DataFrame, scope: Sequence[str] = ("corp",)) -> DataF
     return drop_unscorable(deduped)
 
 
+def scoring_texts(news: DataFrame, scope: Sequence[str] = ("corp",)) -> DataFrame:
+    """The rows of scoring_articles with only what classification reads: article_id, corp, time and summary.
+
+    Whether the other fields are there becomes one flag before the shuffle, so titles and publishers stay behind."""
+    whole = F.lit(True)
+    for c in ARTICLE_FIELDS:
+        whole = whole & F.col(c).isNotNull()
+    lean = news.where(F.col("summary").isNotNull()).select("article_id", "corp", "time", "summary", whole.alias("whole"))
+    return keep_first(lean, [*scope, "summary"], ["article_id"]).where("whole AND summary != ''").drop("whole")
+
+
 def drop_unscorable(df: DataFrame) -> DataFrame:
     cond = F.col("summary") != ""
     for c in ARTICLE_FIELDS:

@@ -20,8 +20,8 @@ def companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_tokens(news: DataFrame, scope: tuple[str, ...] = ("corp",)) -> DataFrame:
-    """scoring_articles with their tokens: article_id, corp, time, tokens."""
-    arts = articles.scoring_articles(news, scope=scope)
+    """The articles that are scored, with their tokens: article_id, corp, time, tokens."""
+    arts = articles.scoring_texts(news, scope=scope)
     return arts.select("article_id", "corp", "time", text.tokens("summary").alias("tokens"))
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarlens import session
-from pillarlens.functions import calendar, text
-from pillarlens.operators import articles, bayes, scores
+from pillarlens.functions import calendar
+from pillarlens.operators import bayes, scores
 from pillarlens.plans import backfill, common, sql_fragments
 from pillarlens.schemas import COUNTERS
 from pillarlens.sources.tables import read_table
@@ -30,9 +30,7 @@ def _as_date(d: _dt.date | str) -> _dt.date:
 def batch_scores(news: DataFrame, model: DataFrame, flags: DataFrame, grid: DataFrame) -> DataFrame:
     """Counters of monthly batches: dedup, idf and counts all keyed by (corp, time)."""
     scope = ("corp", "time")
-    arts = articles.scoring_articles(news, scope=scope)
-    tokenized = arts.select("article_id", "corp", "time", text.tokens("summary").alias("tokens"))
-    classified = bayes.classify(tokenized, model, idf_scope=scope, groups=news)
+    classified = bayes.classify(common.scoring_tokens(news, scope), model, idf_scope=scope, groups=news)
     return scores.monthly_counters(classified, flags, grid)
 
 
