@@ -3,16 +3,14 @@
 Items are the ``li`` elements that are direct children of a ``ul`` whose class list contains
 ``list_news``. For each item the text of the first ``a`` element inside it whose class list contains
 ``info``, ``news_tit`` and ``api_txt_lines`` gives the publisher, title and snippet: tags removed,
-entities decoded, white space kept. Parsing uses the standard library's ``html.parser`` inside
-``mapInPandas``, one Arrow batch of pages at a time, and drops the page text as soon as it is read.
+entities decoded, white space kept. Parsing uses the standard library's ``html.parser`` in a function of
+one page, so a Python worker holds a few pages at a time, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +27,8 @@ ITEM_SCHEMA = (
     "page_id bigint, item_pos int, crawl_id bigint, corp string, time string, ds string, start int, "
     "fetched_at timestamp, n_items int, news string, title string, summary string"
 )
+ITEM_COLUMNS = [c.split()[0] for c in ITEM_SCHEMA.split(", ")]
+PAGE_ITEMS = "array<struct<item_pos: int, n_items: int, news: string, title: string, summary: string>>"
 PAGE_COLUMNS = ["page_id", "crawl_id", "corp", "time", "ds", "start", "fetched_at"]
 WINDOW_KEYS = ["crawl_id", "corp", "ds"]
 
@@ -88,18 +88,12 @@ def parse_items(html: str | None) -> list[dict[str, str | None]]:
     return p.items
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out: list[dict] = []
-        for row in pdf.itertuples(index=False):
-            items = parse_items(row.html)
-            page = {c: getattr(row, c) for c in PAGE_COLUMNS}
-            if not items:
-                out.append({**page, "item_pos": None, "n_items": 0, "news": None, "title": None, "summary": None})
-            for pos, item in enumerate(items, start=1):
-                out.append({**page, "item_pos": pos, "n_items": len(items), **item})
-        frame = pd.DataFrame(out, columns=[c.split()[0] for c in ITEM_SCHEMA.split(", ")])
-        yield frame.astype({"item_pos": "Int32", "n_items": "Int32", "start": "Int32"})
+def _page_rows(html: str | None) -> list[tuple]:
+    """What a page adds to its columns in each item row: position, number of items and fields; one marker row if it has none."""
+    items = parse_items(html)
+    if not items:
+        return [(None, 0, None, None, None)]
+    return [(pos, len(items), *[item[f] for f in FIELD_CLASSES]) for pos, item in enumerate(items, start=1)]
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
@@ -120,8 +114,9 @@ def extract_items(pages: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Item and marker rows of every successful fetch, repeated fetches included; pages may be a stream."""
     ship_package(pages.sparkSession)
-    ok = pages.where(F.col("status") == 200).select(*PAGE_COLUMNS, "html")
-    return ok.mapInPandas(_parse_batches, ITEM_SCHEMA)
+    # Rows go to Python in small batches; Arrow's would hold 10,000 pages and all their items at once.
+    page_rows = F.udf(_page_rows, PAGE_ITEMS, useArrow=False)
+    return pages.where(F.col("status") == 200).select(*PAGE_COLUMNS, F.inline(page_rows("html"))).select(*ITEM_COLUMNS)
 
 
 def complete_items(items: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pillarlens.operators import pages
 from pillarlens.plans import crawl
 
@@ -91,3 +93,14 @@ def test_crawl_run_summary_counts(spark, scratch):
 def test_one_element_fills_every_field_that_its_classes_name():
     html = '<ul class="list_news"><li><a class="info news_tit">Both</a><a class="news_tit api_txt_lines">Text</a></li></ul>'
     assert pages.parse_items(html) == [{"news": "Both", "title": "Both", "summary": "Text"}]
+
+
+def test_parsing_hands_python_few_pages_at_a_time(spark):
+    # Arrow batches would hold 10,000 pages and their items in each worker.
+    made = spark.range(0, 3000, 1, 1).select(
+        F.col("id").alias("page_id"), F.lit(7).cast("long").alias("crawl_id"), *[F.lit("a").alias(c) for c in ("corp", "time", "ds")],
+        F.lit(1).alias("start"), F.lit(200).alias("status"), F.lit(dt.datetime(2021, 1, 20)).alias("fetched_at"), F.lit(PAGE_11).alias("html"),
+    )
+    plan = pages.parse_pages(made)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "InPandas" not in plan and "Arrow" not in plan
+    assert pages.parse_pages(made).count() == 3000
