@@ -14,9 +14,21 @@ from pillarlens.functions import text
 
 
 def hashing_tf(tokenized: DataFrame, ids: Sequence[str] = ("article_id",), num_buckets: int = text.NUM_BUCKETS) -> DataFrame:
-    """tf per (ids..., bucket) for tf > 0; articles without tokens give no rows."""
-    occ = tokenized.select(*ids, F.explode("tokens").alias("t"))
-    return occ.groupBy(*ids, text.bucket("t", num_buckets).alias("bucket")).agg(F.count("*").alias("tf"))
+    """tf per (ids..., bucket) for tf > 0; articles without tokens give no rows.
+
+    An article moves as one array of bucket numbers, and its equal numbers are counted where they meet. Rows that share
+    their ids count together."""
+    hashed = tokenized.select(*ids, F.transform("tokens", lambda t: text.bucket(t, num_buckets)).alias("_buckets"))
+    one_row = hashed.groupBy(*ids).agg(F.array_sort(F.flatten(F.collect_list("_buckets"))).alias("_buckets"))
+    # The places where a new number begins in the sorted array: the distance to the next such place is its tf.
+    new = F.filter(
+        F.sequence(F.lit(0), F.size("_buckets") - 1, F.lit(1)),
+        lambda i: (i == 0) | (F.get("_buckets", i) != F.get("_buckets", i - 1)),
+    )
+    starts = one_row.where(F.size("_buckets") > 0).select("*", new.alias("_starts"))
+    end = lambda k: F.coalesce(F.get("_starts", k + 1), F.size("_buckets"))
+    counted = F.transform("_starts", lambda i, k: F.struct(F.get("_buckets", i).alias("bucket"), (end(k) - i).cast("bigint").alias("tf")))
+    return starts.select(*ids, F.inline(counted))
 
 
 def idf_fit(tokenized: DataFrame, scope: Sequence[str] = ("corp",), num_buckets: int = text.NUM_BUCKETS) -> DataFrame:

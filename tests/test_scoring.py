@@ -129,3 +129,15 @@ def test_idf_lists_every_bucket_and_counts_empty_articles(spark):
     assert len(idf) == 8
     m = {r["corp"]: r["m"] for r in idf}
     assert m == {"c": 2, "d": 1}
+
+
+def test_hashed_counts_move_one_row_per_article(spark):
+    rows = [(1, "a", ["x", "y", "x"]), (1, "a", ["x"]), (1, "b", ["y"]), (2, "a", []), (3, "a", None), (None, "a", ["y", "y"])]
+    df = spark.createDataFrame(rows, "article_id long, corp string, tokens array<string>")
+    tf = features.hashing_tf(df, ids=("article_id", "corp"))
+    x, y = (int(hashlib.md5(t).hexdigest()[:8], 16) % 100 for t in (b"x", b"y"))
+    got = {(r["article_id"], r["corp"], r["bucket"]): r["tf"] for r in tf.collect()}
+    assert got == {(1, "a", x): 3, (1, "a", y): 1, (1, "b", y): 1, (None, "a", y): 2}
+    # Articles are spread out into buckets only after their rows have met.
+    plan = tf._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
