@@ -30,6 +30,12 @@ def test_tokens_edge_cases(spark):
     assert got == [["주주", "기준"], [], [], None, ["a", "b", "c"]]
 
 
+def test_tokens_are_split_and_not_matched_one_by_one(spark):
+    df = spark.createDataFrame([("\u3000주주\t 기준\x85",)], "s string").select(text.tokens("s").alias("t"))
+    assert df.first()["t"] == ["주주", "기준"]
+    assert "regexp_extract_all" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_bucket_matches_md5_rule(spark):
     words = ["Esg", "CO2", "esg", "폊옧꿸얾", "x"]
     df = spark.createDataFrame([(w,) for w in words], "t string").select("t", text.bucket("t").alias("b"))
