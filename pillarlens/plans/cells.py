@@ -32,9 +32,12 @@ def fetch_rows(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("1", "
 
 
 def backfill_cells(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
-    """One year of E-pillar counters per company and month, exported as cells for key lookup."""
+    """One year of E-pillar counters per company and month, exported as cells for key lookup.
+
+    The scores are written first: laying out cells by key reads them twice, to find the ranges and to fill them."""
     first, last = f"{year}01", f"{year}12"
-    scores = backfill.backfill_frame(spark, data_dir, first=first, last=last)
+    frame = backfill.backfill_frame(spark, data_dir, first=first, last=last)
+    scores = common.write_and_read(frame, session.work_path(spark, "year_scores"))
     slugs = common.companies(spark, data_dir).select("corp", "slug")
     cells = report_ops.scores_to_cells(scores.join(slugs, "corp"), ("EG", "EB"))
     return reports.export_cells(spark, cells, session.work_path(spark, "backfill_cells"))

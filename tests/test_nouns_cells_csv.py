@@ -7,10 +7,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pillarlens import schemas
 from pillarlens.operators import cells as cell_ops
 from pillarlens.operators import nouns, reports
+from pillarlens.plans import cells as cell_plans
 from pillarlens.sources import cells as cell_store
 from pillarlens.sources import csv as csv_io
 
@@ -214,3 +216,16 @@ def test_names_inside_longer_names_do_not_count(spark):
     raw = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "article_id long, corp string, title string, summary string")
     got = {r.article_id: r.named for r in articles.misattributed(raw, companies).collect()}
     assert got == {0: ["c.", "xab"], 2: ["abab"], 4: ["abab"], 5: ["ab"]}
+
+
+def test_backfill_cells_score_the_news_once(spark, monkeypatch):
+    companies = spark.createDataFrame([("가", "ga")], "corp string, slug string")
+    rows = spark.createDataFrame([("가", "2015", "03", 2, 1), ("가", "2015", "03", 1, 0)], "corp string, year string, month string, eg long, eb long")
+    scored = rows.groupBy("corp", "year", "month").agg(*[F.sum(c).alias(c) for c in ("eg", "eb")], *[F.lit(0).cast("long").alias(c) for c in ("sg", "sb", "gg", "gb")])
+    monkeypatch.setattr(cell_plans.backfill, "backfill_frame", lambda *args, **months: scored)
+    monkeypatch.setattr(cell_plans.common, "companies", lambda *args: companies)
+    exported = []
+    monkeypatch.setattr(cell_plans.reports, "export_cells", lambda spark, cells, path: exported.append(cells) or cells)
+    found = {(r["row_key"], r["value"]) for r in cell_plans.backfill_cells(spark, "unread").collect()}
+    assert found == {("gaEG201503", "3"), ("gaEB201503", "1")}
+    assert "Aggregate" not in exported[0]._jdf.queryExecution().optimizedPlan().toString()
