@@ -98,7 +98,7 @@ def test_coverage_by_hand(spark, scratch, small_dir):
 
 
 def parsers(frame):
-    return frame._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas")
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("BatchEvalPython")
 
 
 def test_pages_are_parsed_once(spark, small_dir):
