@@ -9,6 +9,9 @@ order, each different from all before. Draws depend on a row's key alone.
 
 from __future__ import annotations
 
+import bisect
+import itertools
+import math
 import os
 import random
 import zlib
@@ -31,8 +34,8 @@ SPACE = "▁"
 BYTE_WEIGHT = -12.0
 # Shares of a word's weight up to this are rounding errors: no segmentation is left.
 NOTHING = 1e-11
-# Text whose words are weighed together. Tables take about 250 bytes per character of its different words.
-BATCH_BYTES = 1 << 19
+# Text whose words are weighed together. Tables take about 120 bytes per character of its different words.
+BATCH_BYTES = 1 << 20
 # Segmentations decoded at a time.
 DECODED_ROWS = 256
 NONE = -(1 << 30)
@@ -64,15 +67,30 @@ class Vocabulary:
         self.weights = np.log(weight / weight.sum())[order].astype(np.float32)
         # Place of the first hash with given leading bits, and the most hashes that share those bits.
         leading, first, shared = np.unique(hashes[order] >> LEADING, return_index=True, return_counts=True)
-        self._first = np.full(1 << 20, -1, np.int32)
+        self._first = np.zeros(1 << 20, np.int32)
         self._first[leading] = first
+        self._used = np.zeros(1 << 20, bool)
+        self._used[leading] = True
         self._shared = int(shared.max())
+        # What each piece stands for; None if it takes the library to tell, as for one of several bytes of a character.
+        self._texts: list[str | None] = [None] * n
+        for i, piece in zip(ids, pieces, strict=True):
+            self._texts[i] = piece.replace(SPACE, " ")
+        self._texts[self.first_byte : self.first_byte + 128] = map(chr, range(128))
+
+    def decode(self, pieces: list[int]) -> str:
+        """The text of a sequence of pieces, as the library decodes it."""
+        texts = [self._texts[i] for i in pieces]
+        if not texts or None in texts or texts[0][0] != " " or "".join(texts[:2])[1:2] in ("", " "):
+            return self.processor.decode(pieces)
+        return "".join(texts)[1:]
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are pieces, and their places in this table."""
-        place = self._first[hashes >> LEADING]
-        at = np.flatnonzero(place >= 0)
-        place, hashes = place[at], hashes[at]
+        # Most hashes are ruled out by a table that fits in the processor's cache.
+        start = (hashes >> LEADING).astype(np.int64)
+        at = np.flatnonzero(self._used[start])
+        place, hashes = self._first[start[at]], hashes[at]
         for _ in range(self._shared - 1):
             place += self.hashes[place] < hashes
         known = self.hashes[place] == hashes
@@ -111,44 +129,59 @@ class Lattices:
     def _weigh(self, vocabulary: Vocabulary, begin: np.ndarray, size: np.ndarray) -> None:
         """For every end position of every word: the pieces that end there, and their shares of all paths to it.
 
-        Words are in order of falling length, so those that reach a position come first."""
+        Words are in order of falling length, so those that reach a position come first. Pieces are listed node by node, the
+        shortest first: about two end at a character, far fewer than there are lengths."""
         reach = np.searchsorted(-size, -np.arange(1, size.max(initial=0) + 1), "right")
         self.base = np.concatenate([[0, 0], np.cumsum(reach)])
-        width, n = vocabulary.longest, int(reach.sum())
+        n = int(reach.sum())
         # The words' characters side by side: the word of each, its position there (from 1) and its node.
         word = np.repeat(np.arange(len(size)), size)
         position = np.arange(1, n + 1) - np.repeat(np.cumsum(size) - size, size)
         node = self.base[position] + word
         codes = self.codes[begin[word] + position - 1]
-        self.ids = np.full((n, width), NONE, np.int32)
-        self.weights = np.full((n, width), -np.inf, np.float32)
         hasher = wordhash.SpanHasher(char_values(codes))
-        for length in range(1, min(width, len(reach)) + 1):
+        ends, places = [], []
+        for length in range(1, min(vocabulary.longest, len(reach)) + 1):
             long_enough = int(size[: reach[length - 1]].sum())
             found, place = vocabulary.find(hasher.runs(length, long_enough))
             last = found + length - 1
             inside = position[last] >= length
-            at, place = node[last[inside]], place[inside]
-            self.ids[at, length - 1] = vocabulary.ids[place]
-            self.weights[at, length - 1] = vocabulary.weights[place]
-        bare = np.flatnonzero(self.ids[node, 0] == NONE)
-        code, bare = codes[bare].astype(np.int64), node[bare]
-        self.ids[bare, 0] = np.where(code < 128, vocabulary.first_byte + code, -code)
-        self.weights[bare, 0] = BYTE_WEIGHT * (1 + (code > 127) + (code > 2047) + (code > 65535))
-        # Log-weights of all paths to the last positions, the nearest first, and to every node.
-        recent = np.full((len(size), width), -np.inf)
-        recent[:, 0] = 0
-        self.sums = np.zeros(n)
-        self.shares = np.ones((n, width), np.float32)
+            ends.append(last[inside])
+            places.append(place[inside])
+        bare = np.ones(n, bool)
+        bare[ends[0] if ends else []] = False
+        bare = np.flatnonzero(bare)
+        code = codes[bare].astype(np.int64)
+        groups = [(1, bare, np.where(code < 128, vocabulary.first_byte + code, -code), BYTE_WEIGHT * (1 + (code > 127) + (code > 2047) + (code > 65535)))]
+        groups += [(k, e, vocabulary.ids[p], vocabulary.weights[p]) for k, (e, p) in enumerate(zip(ends, places, strict=True), 1)]
+        free = np.zeros(n + 1, np.int64)
+        for _, end, _, _ in groups:
+            free[node[end] + 1] += 1
+        self.options = np.cumsum(free)
+        free = self.options[:-1].copy()
+        self.ids, self.lengths = np.empty(self.options[-1], np.int32), np.empty(self.options[-1], np.int32)
+        self.weights, before = np.empty(self.options[-1], np.float32), np.empty(self.options[-1], np.int64)
+        for length, end, ids, weights in groups:
+            to = node[end]
+            at = free[to]
+            free[to] = at + 1
+            self.ids[at], self.weights[at], self.lengths[at] = ids, weights, length
+            # The node that a piece goes on from; the last one stands for the beginning of every word.
+            before[at] = np.where(position[end] == length, n, self.base[position[end] - length] + word[end])
+        # Log-weights of all paths to every node.
+        self.sums = np.zeros(n + 1)
         for p, k in enumerate(reach, 1):
-            at = slice(self.base[p], self.base[p] + k)
-            paths = self.weights[at] + recent[:k]
-            top = paths.max(axis=1, keepdims=True)
-            share = np.cumsum(np.exp(paths - top), axis=1)
-            self.sums[at] = top[:, 0] + np.log(share[:, -1])
-            self.shares[at] = share / share[:, -1:]
-            recent[:k, 1:] = recent[:k, :-1]
-            recent[:k, 0] = self.sums[at]
+            first = self.options[self.base[p] : self.base[p] + k + 1]
+            at = slice(first[0], first[-1])
+            paths = self.weights[at] + self.sums[before[at]]
+            top = np.maximum.reduceat(paths, first[:-1] - first[0])
+            shares = np.exp(paths - np.repeat(top, np.diff(first)))
+            self.sums[self.base[p] : self.base[p] + k] = top + np.log(np.add.reduceat(shares, first[:-1] - first[0]))
+        count = np.diff(self.options)
+        self.chances = np.exp(self.weights + self.sums[before] - np.repeat(self.sums[:-1], count))
+        passed = np.concatenate([[0.0], np.cumsum(self.chances)])
+        self.shares = (passed[1:] - np.repeat(passed[self.options[:-1]], count)).astype(np.float32)
+        self.shares[self.options[1:] - 1] = 1
         self.total = self.sums[self.base[size] + np.arange(len(size))]
 
     def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,44 +191,50 @@ class Lattices:
         at, left, word = np.arange(len(self.word)), self.sizes.copy(), self.word
         step = 0
         while len(at):
-            node = self.base[left] + word
+            option = self.options[self.base[left] + word]
             chance = (wordhash.mix(seeds[at] + np.uint64(step)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-            pick = (self.shares[node] > chance[:, None]).argmax(axis=1)
-            logs[at] += self.weights[node, pick]
-            left = left - pick - 1
-            pieces[self.starts[at] + left] = self.ids[node, pick]
-            more = left > 0
+            passed = np.flatnonzero(self.shares[option] <= chance)
+            while len(passed):
+                option[passed] += 1
+                passed = passed[self.shares[option[passed]] <= chance[passed]]
+            logs[at] += self.weights[option]
+            left = left - self.lengths[option]
+            pieces[self.starts[at] + left] = self.ids[option]
+            more = np.flatnonzero(left)
             at, left, word, step = at[more], left[more], word[more], step + 1
         return pieces, np.minimum(logs, 0)
 
-    def draw_other(self, at: int, seen: list[bytes], rng: random.Random) -> tuple[np.ndarray, float]:
+    def draw_other(self, at: int, seen: list[tuple[list[int], float]], rng: random.Random) -> tuple[np.ndarray, float]:
         """A random path through word `at` that is none of those seen, however little weight the others have.
 
-        At each step the weight of the seen paths that would still be followed is taken off their piece."""
-        word, left = self.word[at], int(self.sizes[at])
-        pieces, log = np.full(left, NONE, np.int32), -float(self.total[word])
-        followed = []
-        for path in seen:
-            cuts = np.flatnonzero(np.frombuffer(path, np.int32) != NONE)
-            followed.append((cuts[::-1].tolist(), np.exp(word_log(self, at, path))))
+        A seen path is given by the places where its pieces begin, the last first, and its probability. At each step the
+        weight of the seen paths that would still be followed is taken off their piece."""
+        word, left = int(self.word[at]), int(self.sizes[at])
+        pieces, log, followed = np.full(left, NONE, np.int32), -float(self.total[word]), seen
         while left:
             node = self.base[left] + word
-            options = np.arange(min(left, self.weights.shape[1]))
-            before = np.array([self.sums[self.base[left - k - 1] + word] if left > k + 1 else 0.0 for k in options])
-            chance = np.exp(self.weights[node, : len(options)] + before - self.sums[node])
+            first, last = self.options[node : node + 2].tolist()
+            lengths, chance = self.lengths[first:last].tolist(), self.chances[first:last].tolist()
             open_to = chance.copy()
             for cuts, share in followed:
-                open_to[left - cuts[0] - 1] -= share
-            open_to[open_to < NOTHING * chance] = 0
-            pick = int(np.searchsorted(np.cumsum(open_to), rng.random() * open_to.sum(), "right")) if open_to.any() else int(chance.argmax())
-            pick = min(pick, int(np.flatnonzero(chance)[-1]))
-            followed = [(cuts[1:], share / chance[pick]) for cuts, share in followed if left - cuts[0] - 1 == pick]
-            log += float(self.weights[node, pick])
-            left -= pick + 1
-            pieces[left] = self.ids[node, pick]
+                open_to[lengths.index(left - cuts[0])] -= share
+            open_to = [o if o >= NOTHING * c else 0.0 for o, c in zip(open_to, chance, strict=True)]
+            if any(open_to):
+                pick = min(bisect.bisect_right(list(itertools.accumulate(open_to)), rng.random() * sum(open_to)), len(chance) - 1)
+            else:
+                pick = chance.index(max(chance))
+            followed = [(cuts[1:], share / chance[pick]) for cuts, share in followed if left - cuts[0] == lengths[pick]]
+            log += float(self.weights[first + pick])
+            left -= lengths[pick]
+            pieces[left] = self.ids[first + pick]
         return pieces, min(log, 0.0)
 
 
+def begins(pieces: np.ndarray) -> list[int]:
+    """The places where the pieces of a path begin, the last first."""
+    return np.flatnonzero(pieces != NONE)[::-1].tolist()
+
+
 def samples(lattices: Lattices, text: int, draws: list[tuple[np.ndarray, np.ndarray]], seed: int) -> list[tuple[np.ndarray, float, float]]:
     """Distinct segmentations of one text, one per draw if there are so many: (pieces, log-probability, inclusion score).
 
@@ -207,44 +246,54 @@ def samples(lattices: Lattices, text: int, draws: list[tuple[np.ndarray, np.ndar
     rng = random.Random(seed)
     noise = np.random.Generator(np.random.PCG64(seed))
     found: list[tuple[np.ndarray, np.ndarray]] = []
-    # Regions of the lattice: the best perturbed weight in each, the path it leaves, at which word, and ways already taken.
+    # Regions of the lattice: the best perturbed weight in each, the word and the path it leaves there, and for all words
+    # the noise over their weight (as logarithms), which the bound turns into perturbed weights.
     regions: list[list] = []
 
+    def add(costs: np.ndarray, bound: float, path: int, since: int) -> None:
+        regions.append([-np.inf, 0, costs, bound, path, since])
+        rank(regions[-1])
+
+    def rank(region: list) -> None:
+        costs, bound = region[2:4]
+        region[1] = int(costs.argmin()) if len(costs) else 0
+        region[0] = -float(np.logaddexp(-bound, costs[region[1]])) if len(costs) else -np.inf
+
     def leave(path: int, since: int, bound: float) -> None:
         logs = found[path][1]
-        before = np.concatenate([[0.0], np.cumsum(logs)[:-1]])[since:]
+        before = np.cumsum(logs)[since:] - logs[since:]
+        logs = logs[since:]
         with np.errstate(all="ignore"):
-            mass = before + np.log(-np.expm1(logs[since:]))
-            best = -np.log(np.exp(-bound) + noise.exponential(size=len(mass)) * np.exp(-mass))
-        best[~(logs[since:] < -NOTHING)] = -np.inf
-        regions.append([best, path, since])
+            costs = np.log(noise.exponential(size=len(logs)) / -np.expm1(logs)) - before
+        costs[~(logs < -NOTHING)] = np.inf
+        add(costs, bound, path, since)
 
     bound = -np.log(noise.exponential())
     found.append((draws[0][0][begin:end], draws[0][1][lo:hi]))
     leave(0, 0, bound)
-    taken: dict[tuple[int, int], list[bytes]] = {}
+    taken: dict[tuple[int, int], list[tuple[list[int], float]]] = {}
     threshold = -np.inf
     for number in range(1, len(draws) + 1):
-        region = max(regions, key=lambda r: r[0].max(initial=-np.inf))
-        bound = region[0].max(initial=-np.inf)
-        threshold = bound
+        region = max(regions, key=lambda r: r[0])
+        bound = threshold = region[0]
         if number == len(draws) or bound == -np.inf:
             break
-        i = int(region[0].argmax())
-        path, word = region[1], region[2] + i
-        a, b = lattices.starts[lo + word] - begin, lattices.starts[lo + word] - begin + lattices.sizes[lo + word]
-        seen = taken.setdefault((path, word), [found[path][0][a:b].tobytes()])
+        path, word = region[4], region[5] + region[1]
+        a = lattices.starts[lo + word] - begin
+        b = a + lattices.sizes[lo + word]
+        seen = taken.setdefault((path, word), [(begins(found[path][0][a:b]), math.exp(found[path][1][word]))])
         other, log = lattices.draw_other(lo + word, seen, rng)
         pieces, logs = draws[number][0][begin:end].copy(), draws[number][1][lo:hi].copy()
         pieces[:a], pieces[a:b] = found[path][0][:a], other
         logs[:word], logs[word] = found[path][1][:word], log
         found.append((pieces, logs))
-        seen.append(other.tobytes())
-        left = 1 - sum(np.exp(word_log(lattices, lo + word, s)) for s in seen)
-        region[0][i] = -np.inf
+        seen.append((begins(other), math.exp(log)))
+        left = 1 - sum(share for _, share in seen)
+        region[2][region[1]] = np.inf
+        rank(region)
         if left > NOTHING:
             mass = found[path][1][:word].sum() + np.log(left)
-            region[0][i] = -np.log(np.exp(-bound) + noise.exponential() * np.exp(min(-mass, 700)))
+            add(np.log([noise.exponential()]) - mass, bound, path, word)
         leave(number, word + 1, bound)
     result = []
     for pieces, logs in found:
@@ -254,14 +303,6 @@ def samples(lattices: Lattices, text: int, draws: list[tuple[np.ndarray, np.ndar
     return result
 
 
-def word_log(lattices: Lattices, at: int, pieces: bytes) -> float:
-    """Log-probability of one path through a word."""
-    path = np.frombuffer(pieces, np.int32)
-    cuts = [*np.flatnonzero(path != NONE), len(path)]
-    nodes = [(lattices.base[b] + lattices.word[at], b - a - 1) for a, b in zip(cuts, cuts[1:], strict=False)]
-    return float(sum(lattices.weights[node, length] for node, length in nodes) - lattices.total[lattices.word[at]])
-
-
 def spelled(pieces: np.ndarray, first_byte: int) -> np.ndarray:
     """pieces with each character that has none (a negative code point) replaced by its bytes' pieces."""
     if not len(pieces) or pieces.min() >= 0:
@@ -316,7 +357,7 @@ def sample_segmentations(docs: DataFrame, model_file: str | None = None, count:
                 for i in range(hi - lo):
                     for s, (pieces, log, score) in enumerate(samples(lattices, i, draws, int(keys[lo + i]))):
                         pieces = spelled(pieces, vocabulary.first_byte)
-                        made, text = pieces.tobytes(), vocabulary.processor.decode(pieces.tolist())
+                        made, text = pieces.tobytes(), vocabulary.decode(pieces.tolist())
                         rows.append((ids[lo + i], s, len(pieces), zlib.crc32(made), log, score, zlib.crc32(text.encode()), made if with_ids else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 

@@ -387,6 +387,17 @@ def test_segmentations_equal_all_paths(spark, text, count):
         assert abs(first[path] / 3000 - share) < 5 * np.sqrt(share * (1 - share) / 3000) + 1e-3
 
 
+def test_lattices_list_only_pieces_that_exist():
+    """Few of the lengths that a piece may have give one at any character of ordinary prose."""
+    with open(vocabulary.vocabulary_path().replace(vocabulary.DEFAULT_FILE, segmentations.DEFAULT_FILE), "rb") as f:
+        model = segmentations.Vocabulary(f.read())
+    lattices = segmentations.Lattices(model, ["the segmentation of a sentence into pieces", prose(3)])
+    assert len(lattices.sums) <= lattices.ids.size < 4 * len(lattices.sums)
+    for text in [t for t in ODD if t] + ["▁ a", "  \n", "\na"]:
+        pieces = model.processor.encode(text)
+        assert model.decode(pieces) == model.processor.decode(pieces)
+
+
 def test_pieces_cross_any_place_of_a_text_without_spaces(spark):
     text = "international" * 9
     frame = spark.range(40).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
