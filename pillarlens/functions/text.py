@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters Python's str.split() treats as white space: U+0009-U+000D, U+001C-U+0020, U+0085,
 # U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
-WHITESPACE_CLASS = (
-    "\\x09-\\x0D\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
-)
-# What stands between tokens: runs of white space (Java regex syntax).
-SEPARATOR_PATTERN = "[" + WHITESPACE_CLASS + "]+"
+WHITESPACE = "".join(map(chr, [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]))
 
 NUM_BUCKETS = 100
 
@@ -26,8 +25,8 @@ def tokens(text: str | Column) -> Column:
 
     A null text gives null; an empty or white-space-only text gives an empty array.
 
-    Splitting takes about a fifth of the time of extracting the tokens match by match."""
-    return F.array_remove(F.split(_col(text), SEPARATOR_PATTERN), "")
+    Any white space first becomes a space: splitting at one plain character takes no regular expression."""
+    return F.array_remove(F.split(F.translate(_col(text), WHITESPACE, " " * len(WHITESPACE)), " "), "")
 
 
 def term_hash(term: str | Column) -> Column:
@@ -35,6 +34,13 @@ def term_hash(term: str | Column) -> Column:
     return F.conv(F.substring(F.md5(_col(term)), 1, 8), 16, 10).cast("bigint")
 
 
+def token_buckets(columns: Sequence[str], num_buckets: int = NUM_BUCKETS) -> Column:
+    """Hash buckets of an article's tokens, in order: its column ``buckets`` where that is at hand, else computed."""
+    if "buckets" in columns and num_buckets == NUM_BUCKETS:
+        return F.col("buckets")
+    return F.transform("tokens", lambda t: bucket(t, num_buckets))
+
+
 def bucket(term: str | Column, num_buckets: int = NUM_BUCKETS) -> Column:
     """Hash bucket of a term: its hash modulo num_buckets."""
     return (term_hash(term) % F.lit(num_buckets)).cast("int")

@@ -119,11 +119,9 @@ def bucket_margins(
     return per_scope.select(*scope, margins.alias("margins"))
 
 
-def prediction(prior: float, margins: Column, num_buckets: int = text.NUM_BUCKETS) -> Column:
-    """1 or 0 from an article's ``tokens``: the sign of the prior plus the margins of their buckets, ties to 0."""
-    total = F.aggregate(
-        "tokens", F.lit(prior), lambda acc, t: acc + F.coalesce(F.get(margins, text.bucket(t, num_buckets)), F.lit(0.0))
-    )
+def prediction(prior: float, margins: Column, buckets: Column) -> Column:
+    """1 or 0 from the hash buckets of an article's tokens: the sign of the prior plus their margins, ties to 0."""
+    total = F.aggregate(buckets, F.lit(prior), lambda acc, b: acc + F.coalesce(F.get(margins, b.cast("int")), F.lit(0.0)))
     return F.when(total > 0, 1).otherwise(0).cast("int")
 
 
@@ -135,7 +133,7 @@ def classify(
     groups: DataFrame | None = None,
     num_buckets: int = text.NUM_BUCKETS,
 ) -> DataFrame:
-    """tokenized (any columns and ``tokens``) with the predicted class of each row.
+    """tokenized (any columns and ``tokens``, or their ``buckets``) with the predicted class of each row.
 
     idf_scope names the columns the batch idf is fitted over (per company by default); None uses the
     training idf, so a prediction depends on the article alone. A precomputed idf (scope columns,
@@ -144,13 +142,14 @@ def classify(
     the scope columns; when it shows few of them, the arrays are broadcast, and otherwise adaptive
     execution decides."""
     pi0, pi1 = class_priors(model)
+    buckets = text.token_buckets(tokenized.columns, num_buckets)
     scope = list(idf_scope or ())
     if idf_scope is not None and idf is None:
         idf = features.idf_fit(tokenized, scope=scope, num_buckets=num_buckets)
     weights = bucket_margins(model, idf, scope, num_buckets)
     if not scope:
-        return tokenized.withColumn("prediction", prediction(pi1 - pi0, F.lit(weights.first()["margins"]), num_buckets))
+        return tokenized.withColumn("prediction", prediction(pi1 - pi0, F.lit(weights.first()["margins"]), buckets))
     if groups is not None and sizing.is_small(groups.select(*scope).distinct(), MAX_BROADCAST_GROUPS):
         weights = F.broadcast(weights)
     scored = tokenized.join(weights, scope, "left")
-    return scored.select(*tokenized.columns, prediction(pi1 - pi0, F.col("margins"), num_buckets).alias("prediction"))
+    return scored.select(*tokenized.columns, prediction(pi1 - pi0, F.col("margins"), buckets).alias("prediction"))

@@ -39,8 +39,8 @@ def idf_fit(tokenized: DataFrame, scope: Sequence[str] = ("corp",), num_buckets:
     Map tasks send at most one row per scope and bucket, and a scope's counts then meet in one row,
     so the articles are read once."""
     scope = list(scope)
-    present = F.array_distinct(F.transform("tokens", lambda t: text.bucket(t, num_buckets)))
-    marked = F.concat(F.array(F.lit(-1)), present)
+    present = F.array_distinct(text.token_buckets(tokenized.columns, num_buckets))
+    marked = F.concat(F.array(F.lit(-1)), present.cast("array<int>"))
     counts = tokenized.select(*scope, F.explode(marked).alias("bucket")).groupBy(*scope, "bucket").agg(
         F.count("*").alias("n")
     )

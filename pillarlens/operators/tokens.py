@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pillarlens.functions import text
@@ -40,6 +40,17 @@ def lexicon_flags(terms: DataFrame) -> DataFrame:
     )
 
 
+def keyword_hits(words: str, listed: dict[str, list[str]]) -> dict[str, Column]:
+    """How many of an article's tokens (column words) each list holds, by the list's name; repeats count.
+
+    A lexicon is kept by hand and small, so it becomes part of the expression and no token leaves its row."""
+    def among(column: str | Column, terms: list[str]) -> Column:
+        return F.filter(column, lambda t: t.isin(terms))
+
+    found = among(words, sorted({term for terms in listed.values() for term in terms}))
+    return {name: F.size(among(found, terms)).cast("long") for name, terms in listed.items()}
+
+
 def lexicon_match(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
     """Whole-token matches per (article_id, pillar, term) with n > 0; a term in two pillars gives two rows."""
     occ = tokenized.select("article_id", F.explode("tokens").alias("term"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pillarlens import session
 from pillarlens.functions import text
-from pillarlens.operators import articles, bayes, sizing, tokens
+from pillarlens.operators import articles, bayes, scores, sizing, tokens
 from pillarlens.sources.tables import read_table
 
 
@@ -25,6 +25,12 @@ def scoring_tokens(news: DataFrame, scope: tuple[str, ...] = ("corp",)) -> DataF
     return arts.select("article_id", "corp", "time", text.tokens("summary").alias("tokens"))
 
 
+def condensed_articles(news: DataFrame, flags: DataFrame, scope: tuple[str, ...] = ("corp",)) -> DataFrame:
+    """The articles that are scored, written once as buckets and keyword counts, so that later steps read no text."""
+    rows = scores.condensed(scoring_tokens(news, scope), flags)
+    return write_and_read(rows, session.work_path(news.sparkSession, "condensed_articles"))
+
+
 def trained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train on the labelled file, save under model_path (a fresh work folder by default) and load it back."""
     path = model_path or session.work_path(spark, "model")

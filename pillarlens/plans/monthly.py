@@ -27,11 +27,17 @@ def _as_date(d: _dt.date | str) -> _dt.date:
     return _dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
+BATCH = ("corp", "time")
+
+
+def score_batches(condensed: DataFrame, model: DataFrame, grid: DataFrame) -> DataFrame:
+    """Counters of monthly batches of condensed articles: idf and counts keyed by (corp, time)."""
+    return scores.monthly_counters(bayes.classify(condensed, model, idf_scope=BATCH, groups=condensed), None, grid)
+
+
 def batch_scores(news: DataFrame, model: DataFrame, flags: DataFrame, grid: DataFrame) -> DataFrame:
     """Counters of monthly batches: dedup, idf and counts all keyed by (corp, time)."""
-    scope = ("corp", "time")
-    classified = bayes.classify(common.scoring_tokens(news, scope), model, idf_scope=scope, groups=news)
-    return scores.monthly_counters(classified, flags, grid)
+    return score_batches(common.condensed_articles(news, flags, BATCH), model, grid)
 
 
 def monthly_frame(spark: SparkSession, data_dir: str, as_of: _dt.date | str, model: DataFrame | None = None) -> DataFrame:
@@ -72,15 +78,11 @@ def run_date(delay_days: int) -> Column:
     return calendar.utc_midnight(F.date_add(F.add_months(calendar.month_start("time"), 1), delay_days))
 
 
-def replay_frame(
-    spark: SparkSession, data_dir: str, months: list[str], model: DataFrame, delay_days: int, flags: DataFrame | None = None
-) -> DataFrame:
-    """The monthly runs of several months in one plan: each month sees rows delivered by its own run date."""
+def replay_articles(spark: SparkSession, data_dir: str, months: list[str], delay_days: int) -> DataFrame:
+    """The condensed articles of several monthly runs: each month sees rows delivered by its own run date."""
     news = read_table(spark, data_dir, "news_nouns").where(F.col("time").isin(*months))
     news = news.where(F.col("ingested_at") < run_date(delay_days))
-    grid = scores.company_months(common.companies(spark, data_dir), months[0], months[-1]).where(F.col("time").isin(*months))
-    flags = flags if flags is not None else common.lexicon_flags(spark, data_dir)
-    return batch_scores(news, model, flags, grid)
+    return common.condensed_articles(news, common.lexicon_flags(spark, data_dir), BATCH)
 
 
 def finished_months(spark: SparkSession, table_path: str) -> set[str]:
@@ -103,15 +105,19 @@ def run_monthly_replay(
 ) -> DataFrame:
     """Rebuild the score history month by month in ascending order, resumable after a stop.
 
-    Months are processed in groups of months_per_run. Every company has a row in every month, so a month's
+    The news of all open months is cleaned and split once. Months are then scored in groups of months_per_run. Every company has a row in every month, so a month's
     partition in the table shows that it is finished, and a restart goes on with the months that have none."""
     done = finished_months(spark, table_path)
     todo = [m for m in calendar.calendar_months(first, last) if m not in done]
+    if not todo:
+        return read_scores(spark, table_path)
     model = model if model is not None else common.trained_model(spark, data_dir)
-    flags = common.lexicon_flags(spark, data_dir)
+    condensed = replay_articles(spark, data_dir, todo, delay_days)
+    companies = common.companies(spark, data_dir)
     for i in range(0, len(todo), months_per_run):
         group = todo[i : i + months_per_run]
-        write_months(replay_frame(spark, data_dir, group, model, delay_days, flags), table_path)
+        grid = scores.company_months(companies, group[0], group[-1]).where(F.col("time").isin(*group))
+        write_months(score_batches(condensed.where(F.col("time").isin(*group)), model, grid), table_path)
     return read_scores(spark, table_path)
 
 

@@ -81,7 +81,7 @@ def scored_summaries(news: DataFrame, margin: float, margins: list[float], flags
         "corp", F.unhex(F.sha2("summary", 256)).alias("digest"), "article_id", "time", valid.alias("valid"), text.tokens("summary").alias("tokens")
     )
     keys = ["corp", "digest", "article_id", "time", "valid", "prediction"]
-    terms = rows.withColumn("prediction", bayes.prediction(margin, F.lit(margins))).select(*keys, F.posexplode_outer("tokens").alias("pos", "term"))
+    terms = rows.withColumn("prediction", bayes.prediction(margin, F.lit(margins), text.token_buckets(rows.columns))).select(*keys, F.posexplode_outer("tokens").alias("pos", "term"))
     found = terms.join(flags, "term", "left")
     copies = F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0)
     counted = found.groupBy(*keys).agg(*[(F.coalesce(F.sum(p), F.lit(0)) / copies).cast("long").alias(p) for p in PILLARS])
