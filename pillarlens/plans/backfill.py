@@ -22,12 +22,17 @@ def backfill_frame(
     idf_scope: tuple[str, ...] | None = ("corp",),
     first: str = calendar.FIRST_MONTH,
     last: str = calendar.LAST_MONTH,
+    condensed: DataFrame | None = None,
 ) -> DataFrame:
-    """The score rows (corp, year, month, eg, eb, sg, sb, gg, gb) as a lazy plan."""
+    """The score rows (corp, year, month, eg, eb, sg, sb, gg, gb) as a lazy plan.
+
+    condensed holds the articles to score where they are already split and counted; otherwise the news is read."""
     model = model if model is not None else common.trained_model(spark, data_dir)
+    grid = scores.company_months(common.companies(spark, data_dir), first, last)
+    if condensed is not None:
+        return scores.monthly_counters(bayes.classify(condensed, model, idf_scope=idf_scope, groups=condensed), None, grid)
     news = read_table(spark, data_dir, "news_nouns")
     classified = bayes.classify(common.scoring_tokens(news), model, idf_scope=idf_scope, groups=news)
-    grid = scores.company_months(common.companies(spark, data_dir), first, last)
     return scores.monthly_counters(classified, common.lexicon_flags(spark, data_dir), grid)
 
 

@@ -155,7 +155,8 @@ def rescore_late_months(spark: SparkSession, data_dir: str, delay_days: int = 7)
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company months where the full backfill and the monthly replay disagree, with the differences."""
     model = common.trained_model(spark, data_dir)
-    full = backfill.backfill_frame(spark, data_dir, model=model)
+    condensed = common.condensed_articles(read_table(spark, data_dir, "news_nouns"), common.lexicon_flags(spark, data_dir))
+    full = backfill.backfill_frame(spark, data_dir, model=model, condensed=condensed)
     replay = run_monthly_replay(spark, data_dir, session.work_path(spark, "drift_replay"), model=model)
     r = replay.select("corp", "year", "month", *[F.col(c).alias(f"r_{c}") for c in COUNTERS])
     joined = full.join(r, ["corp", "year", "month"])
