@@ -44,12 +44,12 @@ def refresh(spark: SparkSession, news: DataFrame, model: DataFrame, lexicon_flag
     changed = common.write_and_read(now, session.work_path(spark, "changed_companies"))
     # At most one row per company.
     touched = F.broadcast(changed.select("corp"))
-    own = common.scoring_tokens(news.join(touched, "corp", "left_semi"))
     grid = scores.company_months(companies.select("corp").distinct().join(touched, "corp", "left_semi"), calendar.FIRST_MONTH, calendar.LAST_MONTH)
     columns = [f.name for f in schemas.SCORES]
     if changed.isEmpty():
         return spark.createDataFrame([], schemas.SCORES)
-    frame = scores.monthly_counters(bayes.classify(own, model, groups=changed), lexicon_flags, grid)
+    own = common.condensed_articles(news.join(touched, "corp", "left_semi"), lexicon_flags)
+    frame = scores.monthly_counters(bayes.classify(own, model, groups=changed), None, grid)
     for rows, name in ((frame, "scores"), (changed, "inputs")):
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("corp").parquet(f"{path}/{name}")
     return spark.read.schema(schemas.SCORES).parquet(f"{path}/scores").join(touched, "corp", "left_semi").select(*columns)

@@ -1,7 +1,7 @@
 """Texts are split once, however often their articles are scored, and what is kept of them scores the same."""
 
 from pillarlens.operators import bayes, scores, tokens
-from pillarlens.plans import common, monthly
+from pillarlens.plans import common, monthly, refresh
 from pillarlens.sources.tables import read_table
 
 
@@ -18,6 +18,14 @@ def test_replay_splits_all_months_once(spark, small_dir, scratch, monkeypatch):
     assert len(calls) == 1
 
 
+def test_refresh_scores_without_text(spark, small_dir, scratch, monkeypatch):
+    seen, count = [], scores.monthly_counters
+    monkeypatch.setattr(scores, "monthly_counters", lambda rows, *rest: seen.append(rows.columns) or count(rows, *rest))
+    news, flags = read_table(spark, small_dir, "news_nouns"), common.lexicon_flags(spark, small_dir)
+    refresh.refresh(spark, news, common.trained_model(spark, small_dir), flags, common.companies(spark, small_dir), scratch)
+    assert len(seen) == 1 and "tokens" not in seen[0]
+
+
 def test_keyword_hits_by_hand(spark):
     rows = spark.createDataFrame([(["x", "q", "x", "y"],), ([],)], "tokens array<string>")
     hits = tokens.keyword_hits("tokens", {"E": ["x"], "other": ["x", "y"], "none": []})
