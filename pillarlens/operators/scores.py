@@ -24,9 +24,11 @@ def condensed(tokenized: DataFrame, flags: DataFrame) -> DataFrame:
 
     Text is split and hashed once here, however often the articles are then scored."""
     rows = flags.collect()
-    hits = tokens.keyword_hits("tokens", {p: [r["term"] for r in rows if r[p]] for p in PILLAR_FLAGS})
+    listed = {p: [r["term"] for r in rows if r[p]] for p in PILLAR_FLAGS}
     buckets = F.transform("tokens", lambda t: text.bucket(t).cast("tinyint"))
-    return tokenized.withColumns({"buckets": buckets, **hits}).drop("tokens")
+    # All tokens are looked up once; each pillar then goes through the few that are keywords.
+    keywords = F.filter("tokens", lambda t: t.isin(sorted({term for terms in listed.values() for term in terms})))
+    return tokenized.withColumns({"buckets": buckets, "tokens": keywords}).withColumns(tokens.keyword_hits("tokens", listed)).drop("tokens")
 
 
 def keyword_counts(classified: DataFrame, flags: DataFrame | None, copies: str | None = None) -> DataFrame:

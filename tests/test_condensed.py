@@ -26,6 +26,13 @@ def test_refresh_scores_without_text(spark, small_dir, scratch, monkeypatch):
     assert len(seen) == 1 and "tokens" not in seen[0]
 
 
+def test_both_refreshes_split_texts_once(spark, small_dir, monkeypatch):
+    calls, condense = [], scores.condensed
+    monkeypatch.setattr(scores, "condensed", lambda *args: calls.append(args) or condense(*args))
+    assert refresh.refresh_scores(spark, small_dir).count() > 0
+    assert len(calls) == 1
+
+
 def test_keyword_hits_by_hand(spark):
     rows = spark.createDataFrame([(["x", "q", "x", "y"],), ([],)], "tokens array<string>")
     hits = tokens.keyword_hits("tokens", {"E": ["x"], "other": ["x", "y"], "none": []})
