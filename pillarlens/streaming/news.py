@@ -74,11 +74,15 @@ SCORE_SNAPSHOT = "corp string, time string, " + ", ".join(f"{c} long" for c in C
 def scored_summaries(news: DataFrame, margin: float, margins: list[float], flags: DataFrame) -> DataFrame:
     """Per company and summary of news: its smallest article_id, with the prediction and keyword counts of its text.
 
-    Texts are read where they lie and only their counts move. A row delivered several times adds up to a multiple of its
-    counts, which its number of copies divides out."""
+    A delivered file is often a single block, which one task reads. So articles are dealt out by id before their texts are
+    split, and all cores share that work. A row delivered several times adds up to a multiple of its counts, which its
+    number of copies divides out."""
     valid = F.col("time").isNotNull() & F.col("news").isNotNull() & F.col("title").isNotNull() & (F.col("summary") != "")
-    rows = news.where(F.col("summary").isNotNull() & F.col("corp").isNotNull()).select(
-        "corp", F.unhex(F.sha2("summary", 256)).alias("digest"), "article_id", "time", valid.alias("valid"), text.tokens("summary").alias("tokens")
+    dealt = news.where(F.col("summary").isNotNull() & F.col("corp").isNotNull()).select(
+        "corp", "article_id", "time", valid.alias("valid"), "summary"
+    ).repartition("article_id")
+    rows = dealt.select(
+        "corp", F.unhex(F.sha2("summary", 256)).alias("digest"), "article_id", "time", "valid", text.tokens("summary").alias("tokens")
     )
     keys = ["corp", "digest", "article_id", "time", "valid", "prediction"]
     terms = rows.withColumn("prediction", bayes.prediction(margin, F.lit(margins), text.token_buckets(rows.columns))).select(*keys, F.posexplode_outer("tokens").alias("pos", "term"))

@@ -136,3 +136,17 @@ def test_merging_news_needs_no_python_worker(spark, small_dir):
     moved = news_stream.counter_changes(changes)
     assert {(r.time, r.eg) for r in moved.collect()} == {("201912", 2), ("202001", -2), ("202003", 1)}
     assert "Python" not in moved._jdf.queryExecution().toString() and "Pandas" not in moved._jdf.queryExecution().toString()
+
+
+def test_all_tasks_share_the_texts_of_one_file(spark, small_dir, monkeypatch):
+    """Each text is made to read as the number of the task that splits it; one keyword is such a number."""
+    monkeypatch.setattr(news_stream.text, "tokens", lambda column: F.array(F.spark_partition_id().cast("string")))
+    monkeypatch.setitem(news_stream.__dict__, "PILLARS", ["e"])
+    flags = spark.createDataFrame([("0", 1)], "term string, e int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        one_file = read_table(spark, small_dir, "news_nouns").coalesce(1)
+        first_task = {r.e for r in news_stream.scored_summaries(one_file, 1.0, [0.0] * 100, flags).select("e").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert first_task == {0, 1}
