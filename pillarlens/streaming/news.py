@@ -24,6 +24,13 @@ def run_news_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
 COUNTS_SCHEMA = "corp string, time string, pillar string, n bigint"
 
 
+def larger_totals(previous: DataFrame, changed: DataFrame) -> DataFrame:
+    """previous with the totals of changed in place of its own: running totals only grow, so the larger one is the later.
+
+    changed is read once, which matters where it is a micro-batch: each reading repeats the work on its state."""
+    return previous.unionByName(changed).groupBy("corp", "time", "pillar").agg(F.max("n").alias("n"))
+
+
 def run_pillar_term_counts(
     spark: SparkSession, landing: str, lexicon: DataFrame, out: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
@@ -34,7 +41,7 @@ def run_pillar_term_counts(
     runner.use_rocksdb_state(spark)
     terms = sizing.broadcast_if_small(tokens.lexicon_terms(lexicon))
     stream = runner.file_stream(spark, landing, schemas.NEWS_NOUNS, files_per_batch)
-    arts = stream.where(F.col("summary").isNotNull()).dropDuplicates(["article_id"])
+    arts = stream.where(F.col("summary").isNotNull()).select("article_id", "corp", "time", "summary").dropDuplicates(["article_id"])
     occ = arts.select("corp", "time", F.explode(text.tokens("summary")).alias("term"))
     counts = occ.join(terms, "term").groupBy("corp", "time", "pillar").agg(F.count("*").alias("n"))
     snapshots = runner.Snapshots(out, COUNTS_SCHEMA)
@@ -42,16 +49,7 @@ def run_pillar_term_counts(
     def merge(batch: DataFrame, batch_id: int) -> None:
         def update(previous: DataFrame | None) -> DataFrame:
             changed = batch.select("corp", "time", "pillar", "n")
-            if previous is None:
-                return changed
-            keep = previous.join(
-                changed,
-                (previous["corp"].eqNullSafe(changed["corp"]))
-                & (previous["time"].eqNullSafe(changed["time"]))
-                & (previous["pillar"] == changed["pillar"]),
-                "left_anti",
-            )
-            return keep.unionByName(changed)
+            return changed if previous is None else larger_totals(previous, changed)
 
         snapshots.write(batch.sparkSession, batch_id, update)
 

@@ -12,8 +12,12 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state that grows with the data belongs in RocksDB, off the JVM heap."""
+    """Keyed state that grows with the data belongs in RocksDB, off the JVM heap.
+
+    A micro-batch saves its changes instead of the whole state, and writes keys without looking them up to count rows."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType | str, files_per_batch: int = 1) -> DataFrame:

@@ -150,3 +150,12 @@ def test_all_tasks_share_the_texts_of_one_file(spark, small_dir, monkeypatch):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert first_task == {0, 1}
+
+
+def test_running_totals_read_a_batch_once(spark):
+    kinds = news_stream.COUNTS_SCHEMA
+    previous = spark.createDataFrame([("a", "202001", "E", 2), ("a", None, "E", 1), ("b", "202001", "S", 7)], kinds)
+    changed = spark.range(1).select(F.inline(F.expr("array(('a', '202001', 'E', 5L), ('a', string(null), 'E', 4L), ('c', '202001', 'G', 1L))")).alias("corp", "time", "pillar", "n"))
+    got = news_stream.larger_totals(previous, changed)
+    assert {tuple(r) for r in got.collect()} == {("a", "202001", "E", 5), ("a", None, "E", 4), ("b", "202001", "S", 7), ("c", "202001", "G", 1)}
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
